@@ -79,3 +79,19 @@ def python_literal_to_json(c: Column) -> Column:
         ),
     )
     return F.when(c.isNotNull(), F.array_join(fixed, ""))
+
+
+CORRUPT = "_corrupt_record"
+
+
+def parse_json_object(c: Column, schema: str) -> Column:
+    """Parse JSON text with a declared struct schema in one pass, plus a
+    ``_corrupt_record`` field that holds the raw text when the value is not
+    a strict JSON object (malformed, single-quoted, an array or a scalar)."""
+    opts = {**STRICT, "columnNameOfCorruptRecord": CORRUPT}
+    return F.from_json(c, f"{schema}, {CORRUPT} string", opts)
+
+
+def parsed_ok(parsed: Column) -> Column:
+    """True when :func:`parse_json_object` read a JSON object."""
+    return parsed.isNotNull() & parsed.getField(CORRUPT).isNull()

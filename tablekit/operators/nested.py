@@ -89,15 +89,20 @@ def json_normalize(df: DataFrame, record_path: str, meta: Sequence[str], sep: st
     return flatten_structs(exploded, sep)
 
 
-def flatten_to_text(df: DataFrame, sep: str = "_", join: str = " | ", lower: bool = True) -> DataFrame:
+def _field_getter(name: str):
+    return lambda x: x.getField(name)
+
+
+def flatten_to_text(df: DataFrame, sep: str = "_", join: str = " | ", lower: bool = True,
+                    keep: Sequence[str] = ()) -> DataFrame:
     """Flatten through structs *and* arrays of structs without adding rows;
     every leaf becomes one text column named by its (lower-cased) path.
 
     A leaf under an array of structs is the element values joined with
     ``join`` in list order, nulls skipped; scalars are their text; null and
-    empty lists become ``''``.
+    empty lists become ``''``. ``keep`` columns pass through unchanged.
     """
-    out: list[Column] = []
+    out: list[Column] = [F.col(k) for k in keep]
 
     def walk(col: Column, dtype, path: list[str], in_array: bool):
         name = sep.join(path)
@@ -105,7 +110,7 @@ def flatten_to_text(df: DataFrame, sep: str = "_", join: str = " | ", lower: boo
             name = name.lower()
         if isinstance(dtype, StructType):
             for f in dtype.fields:
-                child = F.transform(col, lambda x, n=f.name: x.getField(n)) if in_array else col.getField(f.name)
+                child = F.transform(col, _field_getter(f.name)) if in_array else col.getField(f.name)
                 walk(child, f.dataType, [*path, f.name], in_array)
         elif isinstance(dtype, ArrayType) and isinstance(dtype.elementType, StructType):
             walk(col, dtype.elementType, path, True) if not in_array else walk(
@@ -118,7 +123,8 @@ def flatten_to_text(df: DataFrame, sep: str = "_", join: str = " | ", lower: boo
             out.append(F.coalesce(col.cast("string"), F.lit("")).alias(name))
 
     for f in df.schema.fields:
-        walk(F.col(f"`{f.name}`"), f.dataType, [f.name], False)
+        if f.name not in keep:
+            walk(F.col(f"`{f.name}`"), f.dataType, [f.name], False)
     return df.select(*out)
 
 
