@@ -70,7 +70,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], update_col
 def delete_where(df: DataFrame, condition: Column | None = None, keys: DataFrame | None = None,
                  on: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Delete rows by predicate (a null predicate keeps the row) or by a key
-    set (``left_anti`` for kept rows, ``left_semi`` for deleted ones).
+    set: rows whose ``on`` columns match a row of ``keys`` are deleted
+    (``left_semi``), the others kept (``left_anti``). To delete rows that
+    match *no* key (orphans), swap the two results.
     Returns ``(kept, deleted)``."""
     if keys is not None:
         on = list(on or keys.columns)
