@@ -95,10 +95,15 @@ def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], fmt: str =
 
 
 def table_size_bytes(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
-    """Total size of the table's data files, from file metadata only."""
-    files = spark.read.format(fmt).load(path).select("_metadata.file_path", "_metadata.file_size").distinct()
-    total = files.agg(F.sum("file_size")).first()[0]
-    return int(total or 0)
+    """Total size of the table's data files, from the file listing Spark
+    already makes to plan a scan (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in spark.read.format(fmt).load(path).inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
 
 
 def partitions_for_size(total_bytes: int, target_bytes: int) -> int:
@@ -166,3 +171,99 @@ def compact_partition(spark: SparkSession, folder: str, fmt: str = "parquet", fi
         fs.delete(jvm.org.apache.hadoop.fs.Path(f), False)
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
     return True
+
+
+# ---------------------------------------------------------------------------
+# Hour-partitioned archives
+# ---------------------------------------------------------------------------
+
+HOUR_COLUMNS = ["year", "month", "day", "hour"]
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _leaf_files(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """``(relative folder, file path)`` for data files under ``root``."""
+    jvm, p, fs = _fs(spark, root)
+    out = []
+    if not fs.exists(p):
+        return out
+    it = fs.listFiles(p, True)
+    base = p.toUri().getPath().rstrip("/")
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        folder = st.getPath().getParent().toUri().getPath()[len(base):].lstrip("/")
+        out.append((folder, st.getPath().toString()))
+    return out
+
+
+def land_batch(batch: DataFrame, batch_id: int, root: str, by: Sequence[str] = HOUR_COLUMNS) -> bool:
+    """Append one batch to a partitioned archive, exactly once per ``batch_id``.
+
+    The batch is written to ``<root>/_staging/batch=<id>`` (replaced on a
+    retry), its files are moved into the partition folders under names
+    prefixed ``b<id>-``, and ``<root>/_landed/batch=<id>`` records that the
+    batch is in. A replayed batch that already landed is skipped; one that
+    landed partly has its moved files removed first. Returns True when the
+    batch was written now.
+    """
+    spark = batch.sparkSession
+    jvm, marker, fs = _fs(spark, f"{root}/_landed/batch={batch_id}")
+    if fs.exists(marker):
+        return False
+    prefix = f"b{batch_id}-"
+    for _, f in _leaf_files(spark, root):
+        name = jvm.org.apache.hadoop.fs.Path(f).getName()
+        if name.startswith(prefix):
+            fs.delete(jvm.org.apache.hadoop.fs.Path(f), False)
+    staging = f"{root}/_staging/batch={batch_id}"
+    batch.repartition(*[F.col(c) for c in by]).write.mode("overwrite").partitionBy(*by).parquet(staging)
+    for folder, f in _leaf_files(spark, staging):
+        src = jvm.org.apache.hadoop.fs.Path(f)
+        dst_dir = jvm.org.apache.hadoop.fs.Path(f"{root}/{folder}")
+        fs.mkdirs(dst_dir)
+        fs.rename(src, jvm.org.apache.hadoop.fs.Path(dst_dir, prefix + src.getName()))
+    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+    fs.create(marker, True).close()
+    return True
+
+
+def hour_folders(spark: SparkSession, root: str) -> dict[str, int]:
+    """``year=/month=/day=/hour=`` folders under ``root`` with their data file counts."""
+    counts: dict[str, int] = {}
+    for folder, _ in _leaf_files(spark, root):
+        if folder:
+            counts[folder] = counts.get(folder, 0) + 1
+    return counts
+
+
+def _folder_hour_end(folder: str):
+    import datetime as dt
+
+    parts = dict(p.split("=", 1) for p in folder.split("/"))
+    start = dt.datetime(int(parts["year"]), int(parts["month"]), int(parts["day"]), int(parts["hour"]),
+                        tzinfo=dt.timezone.utc)
+    return start + dt.timedelta(hours=1)
+
+
+def compact_closed_hours(spark: SparkSession, root: str, newest, grace_minutes: int = 5) -> list[str]:
+    """Compact every hour folder that is closed: its end plus ``grace_minutes``
+    is at or before ``newest`` (the latest event time seen). Every closed
+    hour with more than one file is handled on each call, so an empty or
+    skipped hour never holds back later ones. Returns the folders compacted.
+    """
+    import datetime as dt
+
+    done = []
+    for folder, n in sorted(hour_folders(spark, root).items()):
+        if n > 1 and _folder_hour_end(folder) + dt.timedelta(minutes=grace_minutes) <= newest:
+            if compact_partition(spark, f"{root}/{folder}"):
+                done.append(folder)
+    return done
