@@ -126,3 +126,10 @@ def kafka_sink(servers: str, topic: str) -> Callable[[DataStreamWriter], DataStr
 def files(path: str, fmt: str = "json", **opts) -> Callable[[DataStreamWriter], DataStreamWriter]:
     """Sink configurator appending files (exactly once through the sink's log)."""
     return lambda w: w.format(fmt).options(**opts).option("path", path)
+
+
+def latest_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The last batch of a snapshot log (complete-mode output written per batch)."""
+    log = read_changelog(spark, path, fmt)
+    last = log.agg(F.max("batch_id")).first()[0]
+    return log.filter(F.col("batch_id") == last).drop("batch_id")
