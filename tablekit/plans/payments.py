@@ -20,13 +20,18 @@ from pyspark.sql import functions as F
 from tablekit.functions.text import parse_csv_line, split_outside_quotes
 from tablekit.operators.cleaning import title_case
 from tablekit.session import work_path
-from tablekit.sources.files import csv_read
+from tablekit.sources.files import NULL_TOKEN, csv_read
 from tablekit.sources.tables import load_table
 from tablekit.streaming.sinks import fan_out, files, foreach_batch
 from tablekit.streaming.sources import stream_file_source, table_stream
 
 PAYMENT_FIELDS = ["sender", "receiver", "amount"]
 
+# CSV layout of the cleaned output: a header, RFC-style doubled quotes, and
+# values written exactly as they are (no trimming).
+CSV_SINK_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+                    "ignoreTrailingWhiteSpace": "false", "nullValue": NULL_TOKEN}
+
 # The output of the cleaning stream, as written to and read from its CSV sink.
 CLEAN_SCHEMA = (
     "file_name string, line_no int, sender string, receiver string, amount string, processed_at string, "
@@ -166,8 +171,8 @@ def run_payment_stream(lines: DataFrame, out_root: str, trigger=None) -> str:
     restart skip files already processed). Returns the output folder."""
     cleaned = clean_transactions(parse_payment_lines(lines))
     out = f"{out_root}/clean"
-    fan_out(cleaned, {"payments_clean": files(out, "csv", header="true", escape='"')},
-            f"{out_root}/checkpoints", "append", trigger)
+    fan_out(cleaned, {"payments_clean": files(out, "csv", **CSV_SINK_OPTIONS)}, f"{out_root}/checkpoints", "append",
+            trigger)
     return out
 
 
@@ -203,8 +208,7 @@ def run_payment_folder_stream(spark: SparkSession, landing: str, out_root: str,
             cleaned.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .option("header", "true")
-            .option("escape", '"')
+            .options(**CSV_SINK_OPTIONS)
             .partitionBy("batch_id")
             .csv(out)
         )
@@ -218,4 +222,4 @@ def payment_stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     returns the folder read back."""
     root = work_path(spark, "payment_stream_clean")
     out = run_payment_stream(table_stream(spark, data_dir, "payment_files"), root)
-    return csv_read(spark, out, CLEAN_SCHEMA, header=True)
+    return csv_read(spark, out, CLEAN_SCHEMA, header=True, null_value=NULL_TOKEN, escape='"')

@@ -49,3 +49,9 @@ def mid_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return f"{data_root()}/odd"
+
+
+@pytest.fixture()
+def scratch() -> str:
+    """A fresh folder for one test's files (never reused, never removed)."""
+    return tempfile.mkdtemp(prefix="run-test-", dir="/tmp")

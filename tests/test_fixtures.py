@@ -143,8 +143,10 @@ def test_nested_delimited_read_maps_of_arrays(spark):
     assert out["sabu"] == {"key1": [1, 2, 3], "key2": [6, 7, 8]} and out["abu"] == ["a", "b"]
 
 
-def test_csv_read_null_token_and_fail_fast(spark, tmp_path):
-    p = tmp_path / "people.csv"
+def test_csv_read_null_token_and_fail_fast(spark, scratch):
+    import pathlib
+
+    p = pathlib.Path(scratch) / "people.csv"
     p.write_text("name,age,when\nann,NA,2024-01-02 03:04:05\n\"b, c\",31,NA\n")
     df = files.csv_read(spark, str(p), "name string, age bigint, when timestamp", header=True, null_value="NA",
                         ts_format="yyyy-MM-dd HH:mm:ss")
