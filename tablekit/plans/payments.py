@@ -197,13 +197,14 @@ def run_payment_folder_stream(spark: SparkSession, landing: str, out_root: str,
     lines = raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
     out = f"{out_root}/clean"
 
     def clean_batch(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_transactions(parse_payment_lines(number_file_lines(batch)))
+        # The batch is a static scan of whole new files: the id below follows read order.
+        positioned = batch.withColumn("_pos", F.monotonically_increasing_id())
+        cleaned = clean_transactions(parse_payment_lines(number_file_lines(positioned)))
         (
             cleaned.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
                  fmt: str = "parquet") -> DataFrame:
-    """Stream the files of table ``name`` (``<name>.<fmt>``) landing in ``folder``.
+    """Stream the files of table ``name`` landing in ``folder``: ``<name>.<fmt>``
+    and later arrivals named ``<name>-<anything>.<fmt>``.
 
     The schema is taken from the files already there (footer metadata only);
-    new files matching the name are picked up in modification order.
+    new files are picked up in modification order.
     """
-    pattern = f"{name}.{fmt}"
+    pattern = f"{name}{{,-*}}.{fmt}"
     schema = spark.read.format(fmt).load(f"{folder.rstrip('/')}/{pattern}").schema
     r = spark.readStream.schema(schema).format(fmt).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
