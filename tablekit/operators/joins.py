@@ -13,9 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from tablekit.operators.windows import join_back
-from tablekit.session import cut_lineage, shuffle_partitions
+from tablekit.operators.windows import _SEG, _join_summary, _segmented, bucket
+from tablekit.session import cut_lineage
 
 # Largest lookup table (rows) that is broadcast to every task by hint.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -98,6 +99,38 @@ def distinct_count_after_join(
     )
 
 
+def _asof(both: DataFrame, by: list[str], left_cols: Sequence[str], right_cols: Sequence[str], prefix: str,
+          n_ranges: int | None, segment_width: int | None) -> DataFrame:
+    """As-of matching over one frame of left rows (``_side`` 1) and right rows
+    (``_side`` 0) with time ``_t``, tiebreak ``_tb`` and structs ``_l``/``_r``."""
+    order = [F.col("_t"), F.col("_side"), F.col("_tb")]
+    segment = None
+    if segment_width:
+        is_time = isinstance(both.schema["_t"].dataType, (TimestampType, TimestampNTZType))
+        segment = bucket(F.unix_seconds("_t") if is_time else F.col("_t"), segment_width)
+    seg, keys, materialise = _segmented(both, by, order, n_ranges, segment)
+    local = Window.partitionBy(_SEG, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    seg = seg.withColumn("_loc", F.last("_r", ignorenulls=True).over(local))
+    if materialise:
+        seg = cut_lineage(seg)
+    # The last right row of each segment, carried to the key's later segments.
+    summary = (
+        seg.filter(F.col("_side") == 0)
+        .groupBy(_SEG, *keys)
+        .agg(F.max_by("_r", F.struct("_t", "_tb")).alias("_seglast"))
+    )
+    left_segments = seg.filter(F.col("_side") == 1).select(_SEG, *keys).distinct()
+    carry = left_segments.unionByName(summary.select(_SEG, *keys)).distinct().join(summary, [_SEG, *keys], "left")
+    earlier = Window.partitionBy(*keys).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
+    carry = carry.select(_SEG, *keys, F.last("_seglast", ignorenulls=True).over(earlier).alias("_carry"))
+    joined = _join_summary(seg.filter(F.col("_side") == 1), carry, [_SEG, *keys])
+    match = F.coalesce(F.col("_loc"), F.col("_carry"))
+    return joined.select(
+        *[F.col(f"_l.{c}").alias(c) for c in left_cols],
+        *[match.getField(c).alias(f"{prefix}{c}") for c in right_cols],
+    )
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -108,6 +141,7 @@ def asof_join(
     right_order: str | None = None,
     prefix: str = "right_",
     n_ranges: int | None = None,
+    segment_width: int | None = 3600,
 ) -> DataFrame:
     """For each left row, the latest right row with the same ``by`` keys whose
     time is at or before the left time (a right row at the same instant
@@ -116,53 +150,53 @@ def asof_join(
 
     Both sides are unioned and ordered by (time, right-before-left,
     tiebreak); the latest right row is carried forward as one struct, so its
-    null fields are never filled from older rows. Evaluation is segmented by
-    range, so a key holding a large share of rows is split across tasks; each
-    segment's last right row is passed to later segments through a small
-    summary table (see ``tablekit.operators.windows`` for the scheme).
+    null fields are never filled from older rows. Evaluation is segmented
+    (see ``tablekit.operators.windows``): by ``segment_width`` of the time
+    (seconds for instants), or by sampled ranges when it is None, so a key
+    holding a large share of rows is split across tasks; each segment's last
+    right row reaches later segments through a small summary table.
     """
     by = [by] if isinstance(by, str) else list(by)
-    n = n_ranges or shuffle_partitions(left.sparkSession)
     right_struct = F.struct(*[F.col(c).alias(c) for c in right_cols])
-    rt = F.col(right_order) if right_order else F.lit(None).cast("string")
+    left_struct = F.struct(*[F.col(c) for c in left.columns])
+    r_type = right.select(right_struct.alias("s")).schema["s"].dataType
+    l_type = left.select(left_struct.alias("s")).schema["s"].dataType
+    tb_type = right.schema[right_order].dataType if right_order else "string"
     lhs = left.select(
-        *[F.col(b) for b in by],
-        F.col(left_time).alias("_t"),
-        F.lit(1).alias("_side"),
-        F.lit(None).cast(right.schema[right_order].dataType if right_order else "string").alias("_tb"),
-        F.struct(*[F.col(c) for c in left.columns]).alias("_l"),
-        F.lit(None).cast(right.select(right_struct.alias("s")).schema["s"].dataType).alias("_r"),
+        *[F.col(b) for b in by], F.col(left_time).alias("_t"), F.lit(1).alias("_side"),
+        F.lit(None).cast(tb_type).alias("_tb"), left_struct.alias("_l"), F.lit(None).cast(r_type).alias("_r"),
     )
     rhs = right.select(
-        *[F.col(b) for b in by],
-        F.col(right_time).alias("_t"),
-        F.lit(0).alias("_side"),
-        rt.alias("_tb"),
-        F.lit(None).cast(left.select(F.struct(*[F.col(c) for c in left.columns]).alias("s")).schema["s"].dataType).alias("_l"),
-        right_struct.alias("_r"),
-    )
-    both = lhs.unionByName(rhs)
-    order = [F.col("_t"), F.col("_side"), F.col("_tb")]
-    seg = both.repartitionByRange(n, *by, *order).withColumn("_seg", F.spark_partition_id())
-    local = Window.partitionBy("_seg", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # Materialise once so every branch below sees the same segments.
-    seg = cut_lineage(seg.withColumn("_loc", F.last("_r", ignorenulls=True).over(local)))
-    summary = (
-        seg.filter(F.col("_side") == 0)
-        .groupBy("_seg", *by)
-        .agg(F.max_by("_r", F.struct("_t", "_tb")).alias("_seglast"))
-    )
-    carry_w = Window.partitionBy(*by).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
-    # Segments without right rows still need the carry from earlier segments.
-    segs = seg.filter(F.col("_side") == 1).select("_seg", *by).distinct()
-    carry = join_back(segs.unionByName(summary.select("_seg", *by)).distinct(), summary, ["_seg", *by], "left")
-    carry = carry.withColumn("_carry", F.last("_seglast", ignorenulls=True).over(carry_w)).select(
-        "_seg", *by, "_carry"
-    )
-    lefts = seg.filter(F.col("_side") == 1)
-    joined = join_back(lefts, carry, ["_seg", *by], "left")
-    match = F.coalesce(F.col("_loc"), F.col("_carry"))
-    return joined.select(
-        *[F.col(f"_l.{c}").alias(c) for c in left.columns],
-        *[match.getField(c).alias(f"{prefix}{c}") for c in right_cols],
+        *[F.col(b) for b in by], F.col(right_time).alias("_t"), F.lit(0).alias("_side"),
+        (F.col(right_order) if right_order else F.lit(None).cast("string")).alias("_tb"),
+        F.lit(None).cast(l_type).alias("_l"), right_struct.alias("_r"),
     )
+    return _asof(lhs.unionByName(rhs), by, left.columns, right_cols, prefix, n_ranges, segment_width)
+
+
+def asof_join_within(
+    df: DataFrame,
+    is_left: Column,
+    by: str | Sequence[str],
+    time: str,
+    left_cols: Sequence[str],
+    right_cols: Sequence[str],
+    right_order: str | None = None,
+    prefix: str = "right_",
+    n_ranges: int | None = None,
+    segment_width: int | None = 3600,
+) -> DataFrame:
+    """The as-of join of one table's rows with its own rows: where
+    ``is_left`` is true a row is a left row, where false a right row, where
+    null neither. Reading one table once instead of twice."""
+    by = [by] if isinstance(by, str) else list(by)
+    side = F.when(is_left, F.lit(1)).when(~is_left, F.lit(0))
+    both = df.select(
+        *[F.col(b) for b in by],
+        F.col(time).alias("_t"),
+        side.alias("_side"),
+        F.when(side == 0, F.col(right_order) if right_order else F.lit(None).cast("string")).alias("_tb"),
+        F.when(side == 1, F.struct(*[F.col(c) for c in left_cols])).alias("_l"),
+        F.when(side == 0, F.struct(*[F.col(c).alias(c) for c in right_cols])).alias("_r"),
+    ).filter(F.col("_side").isNotNull())
+    return _asof(both, by, left_cols, right_cols, prefix, n_ranges, segment_width)

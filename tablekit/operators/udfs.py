@@ -91,9 +91,9 @@ def subtract_group_mean(col: str, out: str, truncate: bool = False) -> Callable[
 
 
 def following_match_count(df: DataFrame, col: str, order: str | Sequence[str], out: str = "following_matches",
-                          n_ranges: int | None = None) -> DataFrame:
+                          n_ranges: int | None = None, segment=None) -> DataFrame:
     """How many later rows (in ``order``) hold the same value of ``col``.
 
     Written as a skew-safe segmented window (no Python), since counting
     equal values ahead is a window aggregate Spark can express directly."""
-    return later_in_group(df, col, order, out, n_ranges)
+    return later_in_group(df, col, order, out, n_ranges, segment)

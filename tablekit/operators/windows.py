@@ -6,21 +6,22 @@ group key and spills large partitions. Where one group can hold a large share
 of all rows (a bot address, one hot page) or there is no group at all (a
 global row number), the operators here use *segmented* evaluation instead:
 
-1. range-partition the rows by ``(group, order)`` so that a hot group is cut
-   into several contiguous segments held by different tasks;
+1. cut each group into contiguous segments: for a time order, fixed buckets
+   of time (a deterministic id computed from the row); otherwise ranges of
+   ``(group, order)`` from a sampled range shuffle;
 2. evaluate the window inside each ``(segment, group)`` only;
 3. summarise every segment in one small row (count, first and last values)
    and combine the summaries of earlier segments with a window over that
    small table;
-4. join the corrections back on ``(segment, group)``; adaptive execution
-   broadcasts the summary when its measured size is small.
-
-The segmented rows are checkpointed to the shared checkpoint folder right
-after step 2. Segment ids come from the range shuffle, and that shuffle's
-sampled bounds are only guaranteed to agree within one materialisation; the
-checkpoint makes every later branch (summary and join) read the very same
-segments, and a lost executor recomputes nothing. No task ever holds more
-than one range partition of rows.
+4. join the corrections back on ``(segment, group)``.
+
+Group keys are replaced by non-null stand-ins, so steps 2 to 4 share one
+hash partitioning: with time buckets the big side is shuffled exactly once
+and only the small summary moves again (adaptive execution broadcasts it
+when its measured size is small). Range segments are checkpointed once after
+step 2, because their ids come from a sampled shuffle whose bounds are only
+guaranteed to agree within one materialisation. No task holds more than one
+segment of a group.
 """
 
 from __future__ import annotations
@@ -43,27 +44,51 @@ def _cols(cols: str | Column | Sequence[str | Column] | None) -> list:
     return list(cols)
 
 
-def join_back(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a small summary derived from ``big`` back onto it, null-safely on ``keys``.
+# Stand-in for a null segment (rows whose time is null sort first).
+_NULL_SEGMENT = -(2**63)
+
+
+def bucket(c: Column, width: int) -> Column:
+    """Whole ``width`` buckets of a timestamp (in seconds) or a number: a
+    deterministic segment id that never decreases along the value."""
+    return F.floor(c / width).cast("bigint")
+
+
+def time_bucket(c: Column, width_seconds: int) -> Column:
+    """Segment id of an instant: its ``width_seconds`` bucket since the epoch."""
+    return bucket(F.unix_seconds(c), width_seconds)
 
-    The summary's key columns are renamed first so the two sides never share
-    attribute ids (which Spark would treat as an ambiguous self-join).
-    """
-    renamed = small.select(
-        *[F.col(k).alias(f"_jk{i}") for i, k in enumerate(keys)],
-        *[c for c in small.columns if c not in keys],
-    )
-    cond = None
-    for i, k in enumerate(keys):
-        c = F.col(k).eqNullSafe(F.col(f"_jk{i}"))
-        cond = c if cond is None else cond & c
-    return big.join(renamed, cond, how).drop(*[f"_jk{i}" for i in range(len(keys))])
 
+def _proxy(c: Column) -> Column:
+    """A non-null stand-in for a key value (null has its own stand-in), so
+    joins on segments use plain equality and keep the existing partitioning."""
+    return F.when(c.isNull(), F.lit("\u0000")).otherwise(F.concat(F.lit("\u0001"), c.cast("string")))
 
-def _segmented(df: DataFrame, group: list[str], order: list, n_ranges: int | None) -> DataFrame:
+
+def _segmented(df: DataFrame, group: list[str], order: list, n_ranges: int | None,
+               segment: Column | None) -> tuple[DataFrame, list[str], bool]:
+    """Add ``_seg`` and key stand-ins ``_pk<i>``; return the frame, the key
+    columns to partition on, and whether the frame must be materialised
+    before it is read twice (range segments come from a sampled shuffle;
+    deterministic segments are recomputed identically)."""
+    keys = [f"_pk{i}" for i in range(len(group))]
+    with_keys = df.select("*", *[_proxy(F.col(g)).alias(k) for g, k in zip(group, keys)])
+    if segment is not None:
+        seg = with_keys.withColumn(_SEG, F.coalesce(segment, F.lit(_NULL_SEGMENT)))
+        return seg, keys, False
     n = n_ranges or shuffle_partitions(df.sparkSession)
-    sort_keys = [*group, *order]
-    return df.repartitionByRange(n, *sort_keys).withColumn(_SEG, F.spark_partition_id())
+    ranged = with_keys.repartitionByRange(n, *group, *order).withColumn(_SEG, F.spark_partition_id().cast("bigint"))
+    return ranged, keys, True
+
+
+def _join_summary(big: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    renamed = summary.select(*[F.col(k).alias(f"_jk{i}") for i, k in enumerate(keys)],
+                             *[c for c in summary.columns if c not in keys])
+    cond = None
+    for i, k in enumerate(keys):
+        c = F.col(k) == F.col(f"_jk{i}")
+        cond = c if cond is None else cond & c
+    return big.join(renamed, cond, "inner").drop(*[f"_jk{i}" for i in range(len(keys))])
 
 
 # ---------------------------------------------------------------------------
@@ -78,29 +103,35 @@ def ordered_positions(
     pos_col: str = "position",
     size_col: str = "group_size",
     n_ranges: int | None = None,
+    segment: Column | None = None,
 ) -> DataFrame:
     """Add the 1-based position of each row within its group, in ``order``,
     and the group's size. Skew-safe (see module notes); an empty ``group``
-    numbers the whole table. ``order`` should be a total order for
-    reproducible positions.
+    numbers the whole table. ``order`` should be a total order.
+
+    ``segment`` is a deterministic segment id that never decreases along
+    ``order`` (for a time order, :func:`time_bucket` of the time); without it
+    rows are cut into ``n_ranges`` sampled ranges.
     """
     group = [g for g in _cols(group)]
     order = _cols(order)
-    seg = _segmented(df, group, order, n_ranges)
-    local = Window.partitionBy(_SEG, *group)
-    numbered = cut_lineage(seg.withColumn("_lpos", F.row_number().over(local.orderBy(*order))))
-    summary = numbered.groupBy(_SEG, *group).agg(F.max("_lpos").alias("_cnt"))
-    by_group = Window.partitionBy(*group) if group else Window.partitionBy()
+    seg, keys, materialise = _segmented(df, group, order, n_ranges, segment)
+    local = Window.partitionBy(_SEG, *keys)
+    numbered = seg.withColumn("_lpos", F.row_number().over(local.orderBy(*order)))
+    if materialise:
+        numbered = cut_lineage(numbered)
+    summary = numbered.groupBy(_SEG, *keys).agg(F.max("_lpos").alias("_cnt"))
+    by_group = Window.partitionBy(*keys) if keys else Window.partitionBy()
     summary = summary.select(
         _SEG,
-        *group,
+        *keys,
         F.coalesce(
             F.sum("_cnt").over(by_group.orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_before"),
         F.sum("_cnt").over(by_group).alias("_size"),
     )
-    joined = join_back(numbered, summary, [_SEG, *group])
+    joined = _join_summary(numbered, summary, [_SEG, *keys])
     return joined.select(
         *df.columns,
         (F.col("_before") + F.col("_lpos")).cast("bigint").alias(pos_col),
@@ -123,13 +154,14 @@ def later_in_group(
     order: str | Column | Sequence[str | Column],
     out: str = "later_count",
     n_ranges: int | None = None,
+    segment: Column | None = None,
 ) -> DataFrame:
     """How many rows of the same group come strictly later in ``order``.
 
     With ``order`` a total order this is ``group size - position``; it is the
     window aggregate "count of later equal values" computed skew-safely.
     """
-    pos = ordered_positions(df, group, order, "_pos", "_size", n_ranges)
+    pos = ordered_positions(df, group, order, "_pos", "_size", n_ranges, segment)
     return pos.withColumn(out, (F.col("_size") - F.col("_pos")).cast("bigint")).drop("_pos", "_size")
 
 
@@ -146,31 +178,34 @@ def sessionize(
     gap_seconds: int = 1800,
     out: str = "session_id",
     n_ranges: int | None = None,
+    segment_seconds: int | None = 3600,
 ) -> DataFrame:
     """Number the sessions of each key: a row starts a new session when the
     gap from the previous row of the same key is strictly more than
     ``gap_seconds``; times are cut to whole seconds; ids start at 1 per key.
 
     Adds ``out`` and ``<ts>_s`` (the time cut to seconds, as a timestamp).
-    Skew-safe: one very active key is split across range segments and the
-    session counter is carried between segments through a small summary.
+    Skew-safe: a key's rows are cut into segments of ``segment_seconds`` of
+    time (or, with ``segment_seconds=None``, into sampled ranges), sessions
+    are numbered inside each segment, and the counter is carried between a
+    key's segments through a one-row-per-segment summary.
     """
     by = _cols(by)
-    secs = F.unix_seconds(F.col(ts))
-    base = df.withColumn("_t", secs)
+    base = df.withColumn("_t", F.unix_seconds(F.col(ts)))
     order = [F.col("_t"), *[F.col(c) for c in _cols(tiebreak)]]
-    seg = _segmented(base, by, order, n_ranges)
-    local = Window.partitionBy(_SEG, *by).orderBy(*order)
+    segment = bucket(F.col("_t"), segment_seconds) if segment_seconds else None
+    seg, keys, materialise = _segmented(base, by, order, n_ranges, segment)
+    local = Window.partitionBy(_SEG, *keys).orderBy(*order)
     prev = F.lag("_t").over(local)
-    flagged = cut_lineage(
-        seg.withColumn(
-            "_start", F.when(prev.isNull() | ((F.col("_t") - prev) > gap_seconds), 1).otherwise(0)
-        ).withColumn("_lcum", F.sum("_start").over(local.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    summary = flagged.groupBy(_SEG, *by).agg(
+    flagged = seg.withColumn(
+        "_start", F.when(prev.isNull() | ((F.col("_t") - prev) > gap_seconds), 1).otherwise(0)
+    ).withColumn("_lcum", F.sum("_start").over(local.rowsBetween(Window.unboundedPreceding, 0)))
+    if materialise:
+        flagged = cut_lineage(flagged)
+    summary = flagged.groupBy(_SEG, *keys).agg(
         F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.sum("_start").alias("_lstarts")
     )
-    by_key = Window.partitionBy(*by).orderBy(_SEG)
+    by_key = Window.partitionBy(*keys).orderBy(_SEG)
     prev_last = F.lag("_last").over(by_key)
     summary = summary.withColumn(
         "_fix", F.when(prev_last.isNull() | ((F.col("_first") - prev_last) > gap_seconds), 0).otherwise(-1)
@@ -183,8 +218,8 @@ def sessionize(
             ),
             F.lit(0),
         ),
-    ).select(_SEG, *by, "_fix", "_before")
-    joined = join_back(flagged, summary, [_SEG, *by])
+    ).select(_SEG, *keys, "_fix", "_before")
+    joined = _join_summary(flagged, summary, [_SEG, *keys])
     return joined.select(
         *df.columns,
         F.timestamp_seconds(F.col("_t")).alias(f"{ts}_s"),
@@ -199,10 +234,12 @@ def session_summary(
     tiebreak: str | Sequence[str] | None = None,
     gap_seconds: int = 1800,
     count_col: str = "n_events",
+    segment_seconds: int | None = 3600,
 ) -> DataFrame:
     """One row per (key, session): start, end (whole seconds) and row count."""
     by = _cols(by)
-    s = sessionize(df.select(*by, ts, *_cols(tiebreak)), by, ts, tiebreak, gap_seconds)
+    s = sessionize(df.select(*by, ts, *_cols(tiebreak)), by, ts, tiebreak, gap_seconds,
+                   segment_seconds=segment_seconds)
     return s.groupBy(*by, "session_id").agg(
         F.min(f"{ts}_s").alias("session_start"),
         F.max(f"{ts}_s").alias("session_end"),

@@ -377,3 +377,29 @@ def rsvp_message_details(spark: SparkSession, data_dir: str) -> DataFrame:
     batch_schema = message_details(decode_messages(rsvp_stream(spark, data_dir))).schema
     stored = read_changelog(spark, docs, fmt="json", schema=batch_schema)
     return stored.select(*batch_schema.fieldNames())
+
+
+RSVP_TOPICS_NORMALIZE_SQL = f"""
+WITH m AS (
+  SELECT kafka_partition, kafka_offset, {_x('$.rsvp_id')} AS rsvp_id, {_x('$.group.group_id')} AS group_id,
+         CASE WHEN json_type(js, '$.group.group_topics') = 'ARRAY'
+              THEN json_transform(json_extract(js, '$.group.group_topics'),
+                                  '[{{"urlkey": "VARCHAR", "topic_name": "VARCHAR"}}]') END AS topics
+  FROM {_MESSAGES}
+)
+SELECT kafka_partition, kafka_offset, rsvp_id, group_id, t.urlkey, t.topic_name
+FROM m, LATERAL (SELECT unnest(CASE WHEN len(topics) > 0 THEN topics ELSE [NULL] END) AS t)
+"""
+
+
+def rsvp_topics_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per group topic of each message, with the message keys kept;
+    messages without topics keep one row with null topic fields."""
+    from tablekit.operators.nested import json_normalize
+
+    d = decode_messages(rsvp_stream(spark, data_dir), keep=("kafka_partition", "kafka_offset"))
+    base = d.select("kafka_partition", "kafka_offset", F.col("m.rsvp_id").alias("rsvp_id"),
+                    F.col("m.group.group_id").alias("group_id"), F.col("m.group.group_topics").alias("topics"))
+    flat = json_normalize(base, "topics", ["kafka_partition", "kafka_offset", "rsvp_id", "group_id"], sep="_")
+    return flat.select("kafka_partition", "kafka_offset", "rsvp_id", "group_id",
+                       F.col("topics_urlkey").alias("urlkey"), F.col("topics_topic_name").alias("topic_name"))

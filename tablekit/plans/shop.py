@@ -248,3 +248,21 @@ def shoppers_per_language_from_files(spark: SparkSession, folder: str, table: st
     shoppers per language with SQL."""
     external_text_table(spark, table, "id bigint, email string, language string, location string", folder, sep="\t")
     return spark.sql(f"SELECT language, count(*) AS n_shoppers FROM {table} GROUP BY language")
+
+
+SHOPPERS_COUNT_NON_EMPTY_SQL = """
+SELECT 'id' AS name, CAST(count(id) AS BIGINT) AS count FROM shoppers
+UNION ALL SELECT 'email', CAST(count_if(length(email) > 0) AS BIGINT) FROM shoppers
+UNION ALL SELECT 'language', CAST(count_if(length(language) > 0) AS BIGINT) FROM shoppers
+UNION ALL SELECT 'location', CAST(count_if(length(location) > 0) AS BIGINT) FROM shoppers
+"""
+
+
+def shoppers_count_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shopper column, values that are not null and not empty (spaces
+    count as content), from one aggregation."""
+    from tablekit.operators.quality import count_non_empty
+
+    return count_non_empty(shoppers(spark, data_dir).select(*SHOPPER_COLUMNS)).select(
+        "name", F.col("count").cast("bigint")
+    )

@@ -167,3 +167,41 @@ def employee_salary_update(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "employees_next")
     nxt.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Hire dates are d-MMM-yy; two-digit years from 70 are 19xx, below 70 20xx.
+HIRE_CENTURY_PIVOT = 70
+
+EMPLOYEE_RUNNING_PAYROLL_SQL = """
+WITH e AS (
+  SELECT empno, deptno, sal, string_split(hiredate, '-') AS p FROM employees
+), d AS (
+  SELECT empno, deptno, sal,
+         try_strptime(p[1] || '-' || p[2] || '-' ||
+           CAST(CASE WHEN TRY_CAST(p[3] AS INTEGER) >= 70 THEN 1900 ELSE 2000 END + TRY_CAST(p[3] AS INTEGER) AS VARCHAR),
+           '%d-%b-%Y')::DATE AS hire_date
+  FROM e
+)
+SELECT empno, deptno, hire_date, sal,
+       CAST(sum(sal) OVER (PARTITION BY deptno ORDER BY hire_date NULLS FIRST
+                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_payroll
+FROM d
+"""
+
+
+def hire_date(c) -> F.Column:
+    """A ``d-MMM-yy`` hire date as a date (two-digit years from 70 are 19xx)."""
+    parts = F.split(c, "-")
+    yy = F.get(parts, 2).try_cast("int")
+    year = F.when(yy >= HIRE_CENTURY_PIVOT, yy + 1900).otherwise(yy + 2000)
+    return F.try_to_date(F.concat_ws("-", F.get(parts, 0), F.get(parts, 1), year.cast("string")), F.lit("d-MMM-yyyy"))
+
+
+def employee_running_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running salary total per department in hire-date order; employees
+    hired on the same day share one total."""
+    from tablekit.operators.windows import running_sum
+
+    e = employees(spark, data_dir).select("empno", "deptno", hire_date(F.col("hiredate")).alias("hire_date"), "sal")
+    out = running_sum(e, "sal", F.col("hire_date").asc_nulls_first(), "deptno", "running_payroll")
+    return out.withColumn("running_payroll", F.col("running_payroll").cast("bigint"))

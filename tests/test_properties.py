@@ -30,9 +30,17 @@ def as_dict(df, k, v):
     return {r[k]: r[v] for r in df.select(k, v).collect()}
 
 
-@pytest.mark.parametrize("n", [1, 3, 8])
-def test_positions_match_row_number(spark, events, n):
-    got = as_dict(windows.ordered_positions(events, "key", ["ts", "id"], "pos", "size", n_ranges=n), "id", "pos")
+SEGMENTS = [("ranges", 1), ("ranges", 3), ("ranges", 8), ("time", 60), ("time", 3600), ("time", 86400)]
+
+
+def segment_args(mode, value):
+    return {"n_ranges": value} if mode == "ranges" else {"segment": windows.time_bucket(F.col("ts"), value)}
+
+
+@pytest.mark.parametrize("mode,value", SEGMENTS)
+def test_positions_match_row_number(spark, events, mode, value):
+    got = as_dict(windows.ordered_positions(events, "key", ["ts", "id"], "pos", "size", **segment_args(mode, value)),
+                  "id", "pos")
     w = Window.partitionBy("key").orderBy("ts", "id")
     exp = as_dict(events.withColumn("pos", F.row_number().over(w)), "id", "pos")
     assert got == exp
@@ -44,9 +52,10 @@ def test_global_row_number_is_a_permutation_in_order(spark, events, n):
     assert got == {i: i + 1 for i in range(3000)}
 
 
-@pytest.mark.parametrize("n", [1, 4, 8])
-def test_sessionize_matches_lag_and_running_sum(spark, events, n):
-    got = as_dict(windows.sessionize(events, "key", "ts", "id", 3600, n_ranges=n), "id", "session_id")
+@pytest.mark.parametrize("mode,value", SEGMENTS)
+def test_sessionize_matches_lag_and_running_sum(spark, events, mode, value):
+    args = {"n_ranges": value, "segment_seconds": None} if mode == "ranges" else {"segment_seconds": value}
+    got = as_dict(windows.sessionize(events, "key", "ts", "id", 3600, **args), "id", "session_id")
     w = Window.partitionBy("key").orderBy("ts", "id")
     secs = F.unix_seconds("ts")
     prev = F.lag(secs).over(w)
@@ -55,11 +64,12 @@ def test_sessionize_matches_lag_and_running_sum(spark, events, n):
     assert got == exp
 
 
-@pytest.mark.parametrize("n", [1, 3, 8])
-def test_asof_join_matches_brute_force(spark, events, n):
+@pytest.mark.parametrize("mode,value", SEGMENTS)
+def test_asof_join_matches_brute_force(spark, events, mode, value):
     left = events.filter(F.col("id") % 2 == 0)
     right = events.filter(F.col("id") % 2 == 1).withColumnRenamed("id", "rid")
-    got = as_dict(joins.asof_join(left, right, "key", "ts", "ts", ["rid"], right_order="rid", n_ranges=n),
+    args = {"n_ranges": value, "segment_width": None} if mode == "ranges" else {"segment_width": value}
+    got = as_dict(joins.asof_join(left, right, "key", "ts", "ts", ["rid"], right_order="rid", **args),
                   "id", "right_rid")
     cand = left.alias("l").join(right.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("r.ts") <= F.col("l.ts")), "left")
     best = cand.groupBy("l.id").agg(F.max_by("r.rid", F.struct("r.ts", "r.rid")).alias("rid"))
@@ -86,6 +96,13 @@ def test_upsert_twice_is_the_same_and_duplicates_are_rejected(spark):
         maintenance.upsert(target, dup, ["id"], ["loc"])
 
 
+def test_one_table_asof_matches_two_table_asof(spark, events):
+    is_left = (F.col("id") % 2 == 0)
+    one = joins.asof_join_within(events, is_left, "key", "ts", ["id", "key", "ts"], ["id"], right_order="id")
+    two = joins.asof_join(events.filter(is_left), events.filter(~is_left), "key", "ts", "ts", ["id"], right_order="id")
+    assert as_dict(one, "id", "right_id") == as_dict(two, "id", "right_id")
+
+
 def test_results_do_not_depend_on_partition_count(spark, events):
     a = as_dict(windows.later_in_group(events.repartition(1), "key", ["ts", "id"], "later"), "id", "later")
     b = as_dict(windows.later_in_group(events.repartition(13), "key", ["ts", "id"], "later"), "id", "later")
