@@ -196,11 +196,10 @@ def _leaf_files(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     base = p.toUri().getPath().rstrip("/")
     while it.hasNext():
         st = it.next()
-        name = st.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
         folder = st.getPath().getParent().toUri().getPath()[len(base):].lstrip("/")
-        out.append((folder, st.getPath().toString()))
+        hidden = [part for part in [*folder.split("/"), st.getPath().getName()] if part.startswith(("_", "."))]
+        if not hidden:
+            out.append((folder, st.getPath().toString()))
     return out
 
 

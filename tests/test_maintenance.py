@@ -54,8 +54,10 @@ def test_repartition_by_size_sets_the_file_count(spark, scratch):
     src, dst = f"{scratch}/src", f"{scratch}/dst"
     spark.range(200_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("h")).write.parquet(src)
     total = maintenance.table_size_bytes(spark, src)
-    n = maintenance.repartition_by_size(spark, src, dst, total // 3)
-    assert n == 4 and len(data_files(dst)) == 4
+    target = total // 3 + 1
+    n = maintenance.repartition_by_size(spark, src, dst, target)
+    assert n == 3 and len(data_files(dst)) == 3
+    assert maintenance.partitions_for_size(total, total) == 1 and maintenance.partitions_for_size(0, 10) == 1
     assert spark.read.parquet(dst).count() == 200_000
 
 
