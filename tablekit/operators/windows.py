@@ -253,11 +253,29 @@ def session_summary(
 
 
 def window_group_stat(df: DataFrame, by, col: str, fn: str = "avg", out: str | None = None) -> DataFrame:
-    """Put a group statistic (``avg``, ``max``, ``min``, ``sum``, ``count``) on every row."""
+    """Put a group statistic (``avg``, ``max``, ``min``, ``sum``, ``count``) on every row
+    with a window over the group (the whole group is held by one task)."""
     agg = getattr(F, fn)
     return df.withColumn(out or f"{fn}_{col}", agg(col).over(Window.partitionBy(*_cols(by))))
 
 
+def group_stats_on_rows(df: DataFrame, by, stats: dict[str, Column]) -> DataFrame:
+    """Put group statistics on every row through a grouped aggregate joined
+    back (null group keys match each other). Unlike a window, each group is
+    reduced map-side first, so a very large group never sits in one task;
+    adaptive execution broadcasts the per-group table when it is small."""
+    by = _cols(by)
+    keys = [f"_g{i}" for i in range(len(by))]
+    per_group = df.groupBy(*[F.col(b).alias(k) for b, k in zip(by, keys)]).agg(
+        *[c.alias(n) for n, c in stats.items()]
+    )
+    cond = None
+    for b, k in zip(by, keys):
+        c = F.col(b).eqNullSafe(F.col(k))
+        cond = c if cond is None else cond & c
+    return df.join(per_group, cond, "left").drop(*keys)
+
+
 def rows_at_group_max(df: DataFrame, by, col: str) -> DataFrame:
     """Rows whose ``col`` equals the group maximum; ties all kept."""
     w = Window.partitionBy(*_cols(by))

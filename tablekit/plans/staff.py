@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablekit.operators.aggregates import group_agg
 from tablekit.operators.hierarchy import ancestor_paths, children_of_reachable, leaf_nodes, tree_to_json
 from tablekit.operators.maintenance import update_where
-from tablekit.operators.windows import top_k_per_group, window_group_stat
+from tablekit.operators.windows import group_stats_on_rows, top_k_per_group
 from tablekit.session import work_path
 from tablekit.sources.tables import load_table
 
@@ -118,9 +118,9 @@ def department_salary_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee with the department mean and maximum salary, and whether
     they earn the maximum (ties all true)."""
     e = employees(spark, data_dir).select("empno", "deptno", "sal")
-    e = window_group_stat(e, "deptno", "sal", "avg", "dept_avg_sal")
-    e = window_group_stat(e, "deptno", "sal", "max", "dept_max_sal")
-    return e.withColumn("is_top", F.col("sal") == F.col("dept_max_sal"))
+    e = group_stats_on_rows(e, "deptno", {"dept_avg_sal": F.avg("sal"), "dept_max_sal": F.max("sal")})
+    return e.select("empno", "deptno", "sal", "dept_avg_sal", "dept_max_sal",
+                    (F.col("sal") == F.col("dept_max_sal")).alias("is_top"))
 
 
 def salary_centered_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,11 +129,10 @@ def salary_centered_by_department(spark: SparkSession, data_dir: str) -> DataFra
     The mean is a grouped aggregate joined back, so a large department is
     reduced map-side instead of being loaded into one task.
     """
-    e = employees(spark, data_dir).select("empno", "deptno", "sal")
-    means = e.groupBy(F.col("deptno").alias("_d")).agg(F.avg("sal").alias("_mean"))
-    j = e.join(means, e["deptno"].eqNullSafe(means["_d"]))
+    e = group_stats_on_rows(employees(spark, data_dir).select("empno", "deptno", "sal"), "deptno",
+                            {"_mean": F.avg("sal")})
     centered = F.col("sal") - F.col("_mean")
-    return j.select("empno", "deptno", centered.alias("centered_sal"), centered.cast("bigint").alias("centered_trunc"))
+    return e.select("empno", "deptno", centered.alias("centered_sal"), centered.cast("bigint").alias("centered_trunc"))
 
 
 def employee_chain_of_command(spark: SparkSession, data_dir: str) -> DataFrame:
