@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.functions.logs import PARSED_LOG_COLUMNS, parse_log_records
+from tablekit.functions.logs import parse_log_records
 from tablekit.functions.times import format_utc, utc_hour_fields
 from tablekit.operators.maintenance import (
     HOUR_COLUMNS,
@@ -29,7 +29,7 @@ from tablekit.operators.maintenance import (
 )
 from tablekit.plans.logs import ACCESS_LOG_PARSE_SQL, parsed_logs
 from tablekit.session import work_path
-from tablekit.sources.tables import load_table, table_path
+from tablekit.sources.tables import table_path
 from tablekit.streaming.sinks import changelog_writer, fan_out, files, foreach_batch, latest_per_key, read_changelog
 from tablekit.streaming.sources import table_stream
 

@@ -3,8 +3,6 @@ task, and scalar, vectorised and SQL-registered functions."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession

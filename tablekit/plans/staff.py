@@ -193,7 +193,7 @@ def hire_date(c) -> F.Column:
     parts = F.split(c, "-")
     yy = F.get(parts, 2).try_cast("int")
     year = F.when(yy >= HIRE_CENTURY_PIVOT, yy + 1900).otherwise(yy + 2000)
-    return F.try_to_date(F.concat_ws("-", F.get(parts, 0), F.get(parts, 1), year.cast("string")), F.lit("d-MMM-yyyy"))
+    return F.try_to_date(F.concat_ws("-", F.get(parts, 0), F.get(parts, 1), year.cast("string")), "d-MMM-yyyy")
 
 
 def employee_running_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
