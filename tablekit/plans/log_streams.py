@@ -157,6 +157,13 @@ def archive_rows(parsed: DataFrame) -> DataFrame:
     return parsed.select(*ARCHIVE_COLUMNS, *utc_hour_fields(F.col("time_stamp"), spark))
 
 
+def newest_instant(rows: DataFrame, col: str = "time_stamp") -> dt.datetime | None:
+    """The latest ``col`` as an aware UTC datetime (independent of the
+    session and driver time zones)."""
+    micros = rows.agg(F.max(F.unix_micros(col))).first()[0]
+    return None if micros is None else dt.datetime.fromtimestamp(micros / 1_000_000, dt.timezone.utc)
+
+
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root).select(*ARCHIVE_COLUMNS, *[F.col(c).cast("int") for c in HOUR_COLUMNS])
 
@@ -166,12 +173,11 @@ def access_log_hourly_archive(spark: SparkSession, data_dir: str, grace_minutes:
     closed hour (older than the newest hour plus the grace) into one file;
     returns the archive read back."""
     root = work_path(spark, "access_log_hourly_archive")
-    rows = archive_rows(parsed_logs(spark, data_dir))
-    land_batch(rows, 0, root)
-    newest = rows.agg(F.max("time_stamp")).first()[0]
+    land_batch(archive_rows(parsed_logs(spark, data_dir)), 0, root)
+    # The newest event time comes from the landed files (one column), not a second parse.
+    newest = newest_instant(spark.read.parquet(root))
     if newest is not None:
-        compact_closed_hours(spark, root, newest.replace(tzinfo=dt.timezone.utc) if newest.tzinfo is None else newest,
-                             grace_minutes)
+        compact_closed_hours(spark, root, newest, grace_minutes)
     return read_archive(spark, root)
 
 
@@ -184,12 +190,14 @@ def run_archive_stream(spark: SparkSession, data_dir: str, root: str, grace_minu
     each batch lands exactly once even when replayed after a restart."""
 
     def land_and_compact(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*ARCHIVE_COLUMNS, *HOUR_COLUMNS)
-        land_batch(rows, batch_id, root)
-        newest = rows.agg(F.max("time_stamp")).first()[0]
+        # The micro-batch is read twice (landing, newest time): keep it for this batch only.
+        rows = batch.select(*ARCHIVE_COLUMNS, *HOUR_COLUMNS).persist()
+        try:
+            land_batch(rows, batch_id, root)
+            newest = newest_instant(rows)
+        finally:
+            rows.unpersist()
         if newest is not None:
-            if newest.tzinfo is None:
-                newest = newest.replace(tzinfo=dt.timezone.utc)
             compact_closed_hours(spark, root, newest, grace_minutes)
 
     parsed = archive_rows(parsed_log_stream(spark, data_dir).filter("parse_ok"))
