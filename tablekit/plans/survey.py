@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.functions.times import format_date, utc_date
 from tablekit.operators.aggregates import conditional_agg
 from tablekit.operators.cleaning import canonicalize
 from tablekit.operators.joins import broadcast_lookup
@@ -159,14 +160,13 @@ def survey_parse_times(spark: SparkSession, data_dir: str) -> DataFrame:
     label and a 30-day due date. Independent of the session time zone."""
     s = survey_answers(spark, data_dir).select("Timestamp")
     ts = F.try_to_timestamp(F.concat(F.col("Timestamp"), F.lit(" +0000")), F.lit(SURVEY_TIME_FORMAT + " Z"))
-    epoch = F.unix_seconds(ts)
-    day = F.date_from_unix_date(F.floor(epoch / 86400).cast("int"))
+    day = utc_date(ts)
     return s.select(
         "Timestamp",
         ts.alias("ts"),
         day.alias("day"),
-        epoch.alias("epoch_s"),
-        F.date_format(day, "dd/MM/yyyy").alias("label"),
+        F.unix_seconds(ts).alias("epoch_s"),
+        format_date(day, "dd/MM/yyyy").alias("label"),
         F.date_add(day, 30).alias("due"),
         F.datediff(F.date_add(day, 30), day).alias("days_to_due"),
     )
