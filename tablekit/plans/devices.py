@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.functions.json import json_path_text, parse_json
+from tablekit.functions import compute_once
+from tablekit.functions.json import is_json_object, parse_json
 from tablekit.operators.aggregates import value_counts
 from tablekit.operators.nested import (
     explode_array,
@@ -127,20 +128,24 @@ def device_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "device_feed")
 
 
-def _fields(df: DataFrame, names) -> list:
-    return [json_path_text(F.col("json_string"), f"$.{n}").alias(n) for n in names]
+def checked_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed with ``valid``: whether the record is a strict JSON object,
+    decided once per record however many fields are read from it."""
+    return compute_once(device_feed(spark, data_dir), ["id", "json_string"], valid=is_json_object(F.col("json_string")))
+
+
+def _field(name: str) -> F.Column:
+    return F.when(F.col("valid"), F.get_json_object("json_string", f"$.{name}")).alias(name)
 
 
 def device_fields_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """device_type, ip and cca3 of every record (null for invalid JSON)."""
-    d = device_feed(spark, data_dir)
-    return d.select("id", *_fields(d, ["device_type", "ip", "cca3"]))
+    return checked_feed(spark, data_dir).select("id", *[_field(n) for n in ["device_type", "ip", "cca3"]])
 
 
 def device_ip_octets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per dot-separated part of each device IP, with its position."""
-    d = device_feed(spark, data_dir)
-    ips = d.select("id", F.split(json_path_text(F.col("json_string"), "$.ip"), r"\.").alias("parts"))
+    ips = checked_feed(spark, data_dir).select("id", F.split(_field("ip"), r"\.").alias("parts"))
     return explode_array(ips, "parts", pos="pos", out="octet").select(
         "id", F.col("pos").cast("int"), "octet"
     )
@@ -148,13 +153,12 @@ def device_ip_octets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_type_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency of device types, ordered by type descending, null last."""
-    d = device_feed(spark, data_dir)
-    return value_counts(d.select(*_fields(d, ["device_type"])), "device_type", out="n")
+    return value_counts(checked_feed(spark, data_dir).select(_field("device_type")), "device_type", out="n")
 
 
 def device_readings_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings (wrong-typed or missing fields null) with temp > 10 and signal > 15."""
-    d = device_feed(spark, data_dir).select("id", parse_json(F.col("json_string"), DEVICE_READING_SCHEMA).alias("r"))
+    d = compute_once(device_feed(spark, data_dir), ["id"], r=parse_json(F.col("json_string"), DEVICE_READING_SCHEMA))
     flat = d.select("id", "r.*").withColumn("timestamp", F.timestamp_seconds("timestamp"))
     return flat.filter((F.col("temp") > 10) & (F.col("signal") > 15)).select(
         "id", "battery_level", "c02_level", "cca3", "cn", "device_id", "device_type", "signal", "ip", "temp",
@@ -177,8 +181,5 @@ def device_normalize_to_mapping(spark: SparkSession, data_dir: str) -> DataFrame
 
 def device_pack_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """device_type, ip, cca3 and cn folded into a name-value array per record."""
-    d = device_feed(spark, data_dir)
-    js = F.col("json_string")
-    return pack_attributes(
-        d, "attrs", [(n, json_path_text(js, f"$.{n}")) for n in ["device_type", "ip", "cca3", "cn"]], keep=["id"]
-    )
+    names = ["device_type", "ip", "cca3", "cn"]
+    return pack_attributes(checked_feed(spark, data_dir), "attrs", [(n, _field(n)) for n in names], keep=["id"])

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.functions import compute_once
 from tablekit.functions.json import parse_json_object, parsed_ok
 from tablekit.operators.aggregates import pivot_counts
 from tablekit.operators.nested import flatten_structs, flatten_to_text, project_json_paths
@@ -21,9 +22,9 @@ from tablekit.sources.files import json_read, text_write
 from tablekit.sources.tables import load_table
 from tablekit.streaming.sinks import (
     changelog_writer,
-    console,
     fan_out,
     foreach_batch,
+    jdbc_changelog_writer,
     kafka_sink,
     latest_per_key,
     read_changelog,
@@ -150,7 +151,7 @@ def rsvp_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_messages(df: DataFrame, keep=("kafka_partition", "kafka_offset", "kafka_ts")) -> DataFrame:
     """Parse ``value`` with the all-text message schema into column ``m``;
     values that are not JSON objects are dropped."""
-    parsed = df.select(*keep, "value", parse_json_object(F.col("value"), RSVP_MESSAGE_SCHEMA).alias("m"))
+    parsed = compute_once(df, [*keep, "value"], m=parse_json_object(F.col("value"), RSVP_MESSAGE_SCHEMA))
     return parsed.filter(parsed_ok(F.col("m")))
 
 
@@ -296,27 +297,32 @@ def group_response_counts(decoded: DataFrame) -> DataFrame:
 
 
 def run_group_response_counts(spark: SparkSession, data_dir: str, out_root: str, trigger=None,
-                              echo_rows: int = 0) -> str:
+                              echo_rows: int = 0, jdbc_url: str | None = None, jdbc_table: str | None = None) -> str:
     """Stream the topic, keep running counts in update mode and append each
-    micro-batch's changed counts with its batch id to a changelog table (and,
-    with ``echo_rows``, print them). The checkpoint under ``out_root`` lets a
-    restart continue without losing or double-counting messages. Returns the
-    changelog path. Pass ``trigger={"processingTime": "20 seconds"}`` to run
-    continuously."""
+    micro-batch's changed counts with its batch id to a changelog table: a
+    database table when ``jdbc_url`` and ``jdbc_table`` are given, otherwise
+    a changelog folder under ``out_root``. With ``echo_rows`` the changed
+    counts are also printed. The checkpoint under ``out_root`` lets a restart
+    continue without losing or double-counting messages. Returns the
+    changelog path (or table). For a live topic pass
+    ``trigger={"processingTime": "20 seconds"}``."""
     stream = table_stream(spark, data_dir, "rsvp_stream")
     counts = group_response_counts(decode_messages(stream))
-    log = f"{out_root}/changelog"
-    sinks = {"rsvp_counts_changelog": foreach_batch(changelog_writer(log))}
-    if echo_rows:
-        sinks["rsvp_counts_console"] = console(echo_rows)
-    fan_out(counts, sinks, f"{out_root}/checkpoints", output_mode="update", trigger=trigger)
-    return log
+    if jdbc_url and jdbc_table:
+        writer = jdbc_changelog_writer(jdbc_url, jdbc_table)
+        target = jdbc_table
+    else:
+        target = f"{out_root}/changelog"
+        writer = changelog_writer(target, echo_rows=echo_rows)
+    fan_out(counts, {"rsvp_counts_changelog": foreach_batch(writer)}, f"{out_root}/checkpoints", output_mode="update",
+            trigger=trigger)
+    return target
 
 
 def rsvp_group_response_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running RSVP counts per group location and response, read back as the
     latest value per key of the published changelog."""
-    log = run_group_response_counts(spark, data_dir, work_path(spark, "rsvp_group_response_counts"))
+    log = run_group_response_counts(spark, data_dir, work_path(spark, "rsvp_group_response_counts"), echo_rows=5)
     return latest_per_key(read_changelog(spark, log), GROUP_LOCATION_KEYS).select(
         *GROUP_LOCATION_KEYS, "response_count"
     )
