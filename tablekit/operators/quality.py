@@ -149,13 +149,17 @@ def table_diff(left: DataFrame, right: DataFrame, normalize=None) -> DataFrame:
 
 def column_diff(left: DataFrame, right: DataFrame) -> DataFrame:
     """Per column, the distinct values (as text; null is a value) found on one
-    side only: ``(column_name, side, value)``."""
+    side only: ``(column_name, side, value)``. Both sides' values are tagged
+    and grouped once (one shuffle, reduced map-side), instead of two set
+    differences."""
     cols = [c for c in left.columns if c in right.columns]
-    lp = _as_pairs(left, cols).select("column_name", "value")
-    rp = _as_pairs(right, cols).select("column_name", "value")
-    only_l = lp.subtract(rp).withColumn("side", F.lit("left"))
-    only_r = rp.subtract(lp).withColumn("side", F.lit("right"))
-    return only_l.unionByName(only_r).select("column_name", "side", "value")
+    tagged = (
+        _as_pairs(left, cols).select("column_name", "value", F.lit(1).alias("_l"), F.lit(0).alias("_r"))
+        .unionByName(_as_pairs(right, cols).select("column_name", "value", F.lit(0).alias("_l"), F.lit(1).alias("_r")))
+    )
+    sides = tagged.groupBy("column_name", "value").agg(F.max("_l").alias("_l"), F.max("_r").alias("_r"))
+    side = F.when(F.col("_r") == 0, F.lit("left")).when(F.col("_l") == 0, F.lit("right"))
+    return sides.select("column_name", side.alias("side"), "value").filter(F.col("side").isNotNull())
 
 
 def partition_profile(df: DataFrame) -> DataFrame:
