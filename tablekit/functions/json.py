@@ -47,38 +47,26 @@ def python_literal_to_json(c: Column) -> Column:
     """Repair a Python ``repr`` of a list of dicts into JSON text.
 
     Single-quoted strings become double-quoted JSON strings (inner double
-    quotes escaped), double-quoted strings are kept, and ``None`` becomes
-    ``null`` only where it stands as a value (after ``:``, ``[`` or ``,``),
-    so text such as a name containing ``None`` is left alone. ``True`` and
-    ``False`` likewise become ``true`` and ``false``.
+    quotes escaped), double-quoted strings are kept, and ``None``, ``True``
+    and ``False`` outside strings become ``null``, ``true`` and ``false``;
+    text inside strings (a name containing "None") is left alone.
+
+    The text is cut into string tokens and the runs between them; outside
+    strings a Python literal holds only punctuation, numbers and those three
+    words, so plain (non-regex) replacements suffice there.
     """
-    # Tokenise: double-quoted strings, single-quoted strings, or other runs.
     token = r'"(?:[^"\\]|\\.)*"|' + _PY_SQ_STRING + r"|[^'\"]+"
     toks = F.regexp_extract_all(c, F.lit(f"({token})"), 1)
-    fixed = F.transform(
-        toks,
-        lambda t: F.when(
-            t.startswith("'"),
-            F.concat(
-                F.lit('"'),
-                F.regexp_replace(
-                    F.regexp_replace(F.substring(t, F.lit(2), F.length(t) - 2), r"\\'", "'"),
-                    '"',
-                    '\\\\"',
-                ),
-                F.lit('"'),
-            ),
-        )
-        .when(t.startswith('"'), t)
-        .otherwise(
-            F.regexp_replace(
-                F.regexp_replace(F.regexp_replace(t, r"(?<=[:\[,]\s{0,8})None\b", "null"), r"(?<=[:\[,]\s{0,8})True\b", "true"),
-                r"(?<=[:\[,]\s{0,8})False\b",
-                "false",
-            )
-        ),
-    )
-    return F.when(c.isNotNull(), F.array_join(fixed, ""))
+
+    def fix(t: Column) -> Column:
+        inner = F.substring(t, F.lit(2), F.length(t) - 2)
+        quoted = F.concat(F.lit('"'), F.replace(F.replace(inner, F.lit("\\'"), F.lit("'")), F.lit('"'), F.lit('\\"')),
+                          F.lit('"'))
+        words = F.replace(F.replace(F.replace(t, F.lit("None"), F.lit("null")), F.lit("True"), F.lit("true")),
+                          F.lit("False"), F.lit("false"))
+        return F.when(t.startswith("'"), quoted).when(t.startswith('"'), t).otherwise(words)
+
+    return F.when(c.isNotNull(), F.array_join(F.transform(toks, fix), ""))
 
 
 CORRUPT = "_corrupt_record"
