@@ -30,6 +30,7 @@ from tablekit.operators.maintenance import (
 from tablekit.plans.logs import ACCESS_LOG_PARSE_SQL, parsed_logs
 from tablekit.session import work_path
 from tablekit.sources.tables import table_path
+from tablekit.streaming.aggregates import tumbling_counts
 from tablekit.streaming.sinks import changelog_writer, fan_out, files, foreach_batch, latest_per_key, read_changelog
 from tablekit.streaming.sources import table_stream
 
@@ -80,11 +81,7 @@ def parsed_log_stream(spark: SparkSession, data_dir: str, keep=("sequence_number
 
 def minute_counts(parsed: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
     """Rows per page and one-minute tumbling window of ``time_stamp``."""
-    if allowed_lateness:
-        parsed = parsed.withWatermark("time_stamp", allowed_lateness)
-    return parsed.groupBy(F.window("time_stamp", "1 minute").alias("w"), "page").agg(
-        F.count(F.lit(1)).alias("n")
-    ).select("page", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
+    return tumbling_counts(parsed, "time_stamp", ["page"], "1 minute", allowed_lateness)
 
 
 def run_tumbling_counts(spark: SparkSession, data_dir: str, out_root: str, allowed_lateness: str | None = None,

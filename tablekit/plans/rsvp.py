@@ -20,6 +20,7 @@ from tablekit.operators.nested import flatten_structs, flatten_to_text, project_
 from tablekit.session import work_path
 from tablekit.sources.files import json_read, text_write
 from tablekit.sources.tables import load_table
+from tablekit.streaming.aggregates import running_counts
 from tablekit.streaming.sinks import (
     changelog_writer,
     fan_out,
@@ -291,9 +292,10 @@ def rsvp_json_infer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_response_counts(decoded: DataFrame) -> DataFrame:
     """Running count of non-null responses per group location and response."""
-    return decoded.select(
+    located = decoded.select(
         *[F.col(f"m.group.{c}").alias(c) for c in GROUP_LOCATION_KEYS[:-1]], F.col("m.response").alias("response")
-    ).groupBy(*GROUP_LOCATION_KEYS).agg(F.count("response").alias("response_count"))
+    )
+    return running_counts(located, GROUP_LOCATION_KEYS, "response", "response_count")
 
 
 def run_group_response_counts(spark: SparkSession, data_dir: str, out_root: str, trigger=None,
