@@ -84,3 +84,24 @@ def test_changelog_replay_replaces_its_batch(spark, scratch):
     log = read_changelog(spark, f"{scratch}/log")
     assert log.count() == 4
     assert sorted(map(tuple, latest_per_key(log, ["k"]).collect())) == [("a", 11), ("b", 12)]
+
+
+def test_rsvp_counts_restart_without_losing_or_double_counting(spark, scratch, small_dir):
+    from tablekit.plans import rsvp
+
+    landing, root = f"{scratch}/landing", f"{scratch}/out"
+    os.makedirs(landing)
+    messages = spark.read.parquet(f"{small_dir}/rsvp_stream.parquet")
+    first = messages.filter(F.col("kafka_offset") % 2 == 0)
+    second = messages.filter(F.col("kafka_offset") % 2 == 1)
+    for name, part in [("rsvp_stream.parquet", first), ("rsvp_stream-2.parquet", second)]:
+        staged = f"{scratch}/staged_{name}"
+        part.coalesce(1).write.parquet(staged)
+        src = [f for f in os.listdir(staged) if f.endswith(".parquet")][0]
+        os.rename(f"{staged}/{src}", f"{landing}/{name}")
+        log = rsvp.run_group_response_counts(spark, landing, root)
+    latest = latest_per_key(read_changelog(spark, log), rsvp.GROUP_LOCATION_KEYS)
+    expected = rsvp.group_response_counts(rsvp.decode_messages(messages))
+    got = sorted(map(tuple, latest.select(*rsvp.GROUP_LOCATION_KEYS, "response_count").collect()), key=str)
+    assert got == sorted(map(tuple, expected.collect()), key=str)
+    assert read_changelog(spark, log).select("batch_id").distinct().count() == 2
