@@ -83,9 +83,11 @@ def delete_where(df: DataFrame, condition: Column | None = None, keys: DataFrame
 
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> None:
     """Replace only the partitions of ``path`` present in ``df`` (dynamic
-    partition overwrite); every other partition is left untouched."""
+    partition overwrite); every other partition is left untouched. Rows are
+    grouped by partition with Spark's ``rebalance``: one file per ordinary
+    partition, while adaptive execution splits a very large one across tasks."""
     (
-        df.repartition(*[F.col(c) for c in by])
+        df.hint("rebalance", *by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .format(fmt)
@@ -223,7 +225,8 @@ def land_batch(batch: DataFrame, batch_id: int, root: str, by: Sequence[str] = H
         if name.startswith(prefix):
             fs.delete(jvm.org.apache.hadoop.fs.Path(f), False)
     staging = f"{root}/_staging/batch={batch_id}"
-    batch.repartition(*[F.col(c) for c in by]).write.mode("overwrite").partitionBy(*by).parquet(staging)
+    # One file per ordinary partition; a very large (hot) one is split across tasks.
+    batch.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(staging)
     for folder, f in _leaf_files(spark, staging):
         src = jvm.org.apache.hadoop.fs.Path(f)
         dst_dir = jvm.org.apache.hadoop.fs.Path(f"{root}/{folder}")
