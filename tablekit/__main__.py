@@ -4,7 +4,8 @@
     python -m tablekit run JOB DATA_DIR OUTPUT [--format parquet]
 
 ``DATA_DIR`` is the folder holding the job's tables (one Parquet file per
-table); ``OUTPUT`` receives the job's result, replacing what was there. Run it
+table); ``OUTPUT`` receives the job's result (``--overwrite`` replaces an
+existing one). Run it
 with ``spark-submit`` on a cluster so the session gets the cluster's settings.
 """
 
@@ -43,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("output")
     run.add_argument("--format", default="parquet")
+    run.add_argument("--overwrite", action="store_true", help="replace existing output")
     args = parser.parse_args(argv)
     available = jobs()
     if args.command == "list":
@@ -55,7 +57,8 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tablekit-{args.job}").getOrCreate()
-    available[args.job](spark, args.data_dir).write.mode("overwrite").format(args.format).save(args.output)
+    mode = "overwrite" if args.overwrite else "errorifexists"
+    available[args.job](spark, args.data_dir).write.mode(mode).format(args.format).save(args.output)
     return 0
 
 

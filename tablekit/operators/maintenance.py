@@ -10,6 +10,7 @@ a failed job never leaves a half-written table behind.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,15 @@ from pyspark.sql import functions as F
 from tablekit.session import work_path
 
 
+# Data files this process has landed or compacted. Upkeep deletes or
+# replaces only files listed here, never files it did not write itself.
+_WRITTEN: set[str] = set()
+
+
+def _key(spark: SparkSession, path: str) -> str:
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).toUri().getPath()
+
+
 class DuplicateKeyError(ValueError):
     """A merge source holds the same key more than once."""
 
@@ -122,7 +132,7 @@ def repartition_by_size(spark: SparkSession, src: str, dst: str, target_bytes: i
     equal size whatever the input layout.
     """
     n = partitions_for_size(table_size_bytes(spark, src, fmt), target_bytes)
-    spark.read.format(fmt).load(src).repartition(n).write.mode("overwrite").format(fmt).save(dst)
+    spark.read.format(fmt).load(src).repartition(n).write.mode("errorifexists").format(fmt).save(dst)
     return n
 
 
@@ -142,8 +152,9 @@ def _data_files(spark: SparkSession, folder: str) -> list[str]:
 def compact_partition(spark: SparkSession, folder: str, fmt: str = "parquet", files: int = 1) -> bool:
     """Rewrite one partition folder's many small files as ``files`` files.
 
-    Meant for folders the calling job wrote itself in the same run (an
-    archive it lands and then tidies). The rows are copied to a fresh staging
+    Only folders whose data files this process wrote (through
+    :func:`land_batch` or an earlier compaction) are touched; any other folder
+    is left as it is and False is returned. The rows are copied to a fresh staging
     folder this call creates under the checkpoint root, the staged row count
     is checked against the original, and only then are the original data
     files replaced: the staged files are moved in and the old ones deleted.
@@ -153,7 +164,7 @@ def compact_partition(spark: SparkSession, folder: str, fmt: str = "parquet", fi
     """
     staging = work_path(spark, "compaction-staging")
     old = _data_files(spark, folder)
-    if len(old) <= 1:
+    if len(old) <= 1 or any(_key(spark, f) not in _WRITTEN for f in old):
         return False
     src = spark.read.format(fmt).load(old)
     expected = src.count()
@@ -168,9 +179,12 @@ def compact_partition(spark: SparkSession, folder: str, fmt: str = "parquet", fi
     fs = dst_dir.getFileSystem(conf)
     for f in _data_files(spark, staging):
         p = jvm.org.apache.hadoop.fs.Path(f)
-        fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst_dir, "compacted-" + p.getName()))
+        dst = jvm.org.apache.hadoop.fs.Path(dst_dir, "compacted-" + p.getName())
+        fs.rename(p, dst)
+        _WRITTEN.add(_key(spark, dst.toString()))
     for f in old:
         fs.delete(jvm.org.apache.hadoop.fs.Path(f), False)
+        _WRITTEN.discard(_key(spark, f))
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
     return True
 
@@ -208,11 +222,13 @@ def _leaf_files(spark: SparkSession, root: str) -> list[tuple[str, str]]:
 def land_batch(batch: DataFrame, batch_id: int, root: str, by: Sequence[str] = HOUR_COLUMNS) -> bool:
     """Append one batch to a partitioned archive, exactly once per ``batch_id``.
 
-    The batch is written to ``<root>/_staging/batch=<id>`` (replaced on a
-    retry), its files are moved into the partition folders under names
-    prefixed ``b<id>-``, and ``<root>/_landed/batch=<id>`` records that the
-    batch is in. A replayed batch that already landed is skipped; one that
-    landed partly has its moved files removed first. Returns True when the
+    The batch is written to a fresh staging folder under ``<root>/_staging``,
+    its files are moved into the partition folders under names prefixed
+    ``b<id>-``, and ``<root>/_landed/batch=<id>`` records that the batch is
+    in. A replayed batch that already landed is skipped. A batch that this
+    process landed only partly has its moved files removed first; partial
+    files left by another process are never deleted here: the call raises
+    instead, so a replay cannot silently add duplicates. Returns True when the
     batch was written now.
     """
     spark = batch.sparkSession
@@ -220,20 +236,28 @@ def land_batch(batch: DataFrame, batch_id: int, root: str, by: Sequence[str] = H
     if fs.exists(marker):
         return False
     prefix = f"b{batch_id}-"
-    for _, f in _leaf_files(spark, root):
-        name = jvm.org.apache.hadoop.fs.Path(f).getName()
-        if name.startswith(prefix):
-            fs.delete(jvm.org.apache.hadoop.fs.Path(f), False)
-    staging = f"{root}/_staging/batch={batch_id}"
+    stale = [f for _, f in _leaf_files(spark, root) if jvm.org.apache.hadoop.fs.Path(f).getName().startswith(prefix)]
+    foreign = [f for f in stale if _key(spark, f) not in _WRITTEN]
+    if foreign:
+        raise RuntimeError(
+            f"batch {batch_id} landed partly in an earlier run ({len(foreign)} files such as {foreign[0]}); "
+            "remove them before replaying it"
+        )
+    for f in stale:
+        fs.delete(jvm.org.apache.hadoop.fs.Path(f), False)
+        _WRITTEN.discard(_key(spark, f))
+    staging = f"{root}/_staging/batch={batch_id}-{uuid.uuid4().hex[:12]}"
     # One file per ordinary partition; a very large (hot) one is split across tasks.
-    batch.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(staging)
+    batch.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by).parquet(staging)
     for folder, f in _leaf_files(spark, staging):
         src = jvm.org.apache.hadoop.fs.Path(f)
         dst_dir = jvm.org.apache.hadoop.fs.Path(f"{root}/{folder}")
         fs.mkdirs(dst_dir)
-        fs.rename(src, jvm.org.apache.hadoop.fs.Path(dst_dir, prefix + src.getName()))
+        dst = jvm.org.apache.hadoop.fs.Path(dst_dir, prefix + src.getName())
+        fs.rename(src, dst)
+        _WRITTEN.add(_key(spark, dst.toString()))
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-    fs.create(marker, True).close()
+    fs.create(marker, False).close()
     return True
 
 

@@ -147,7 +147,7 @@ def payment_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(~F.col("ok"), F.col("line")).alias("bad_line"),
     )
     path = work_path(spark, "payment_csv_quarantine")
-    out.write.mode("overwrite").partitionBy("is_bad").parquet(path)
+    out.write.mode("errorifexists").partitionBy("is_bad").parquet(path)
     back = spark.read.parquet(path)
     return back.select(
         "file_name", "line_no", F.col("is_bad").cast("boolean").alias("is_bad"), "sender", "receiver", "amount",

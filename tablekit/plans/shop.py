@@ -9,6 +9,7 @@ work is reduced map-side before any shuffle.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,7 +168,7 @@ def purchases_delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
     known = shoppers(spark, data_dir).select(F.col("id").alias("user_id")).distinct()
     deleted, kept = delete_where(p, keys=known, on=["user_id"])
     path = work_path(spark, "purchases_next")
-    kept.select(*PURCHASE_COLUMNS).write.mode("overwrite").parquet(path)
+    kept.select(*PURCHASE_COLUMNS).write.mode("errorifexists").parquet(path)
     n_deleted = deleted.count()
     return spark.read.parquet(path).withColumn("n_deleted", F.lit(n_deleted).cast("bigint"))
 
@@ -193,7 +194,7 @@ def buyer_locations(spark: SparkSession, purchases_tsv: str, shoppers_tsv: str,
     p = csv_read(spark, purchases_tsv, PURCHASE_SCHEMA, sep="\t", null_value=null_value)
     s = csv_read(spark, shoppers_tsv, SHOPPER_SCHEMA, sep="\t", null_value=null_value)
     counts = distinct_count_after_join(p, s, "user_id", "id", "product_id", "location", out="n_locations")
-    counts.select(F.concat_ws("\t", "product_id", "n_locations").alias("value")).write.mode("overwrite").text(out_dir)
+    counts.select(F.concat_ws("\t", "product_id", "n_locations").alias("value")).write.mode("errorifexists").text(out_dir)
     back = spark.read.text(out_dir)
     parts = F.split("value", "\t")
     return back.select(F.get(parts, 0).cast("bigint").alias("product_id"),
@@ -216,7 +217,7 @@ def merge_shoppers(target: DataFrame, changes: DataFrame, out_dir: str, update_c
     """Upsert a batch of shopper changes (rejecting repeated ids), write the
     new table state to ``out_dir`` and return it."""
     nxt = upsert(target.select(*SHOPPER_COLUMNS), changes.select(*SHOPPER_COLUMNS), ["id"], list(update_cols))
-    nxt.write.mode("overwrite").parquet(out_dir)
+    nxt.write.mode("errorifexists").parquet(out_dir)
     return target.sparkSession.read.parquet(out_dir)
 
 
@@ -243,9 +244,10 @@ def shopper_union_except(first: DataFrame, second: DataFrame) -> DataFrame:
     return except_rows(a, b).crossJoin(n_union)
 
 
-def shoppers_per_language_from_files(spark: SparkSession, folder: str, table: str = "shoppers_export") -> DataFrame:
-    """Declare a catalog table over tab-separated shopper files and count
-    shoppers per language with SQL."""
+def shoppers_per_language_from_files(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Declare a catalog table over tab-separated shopper files (a new table
+    per run unless ``table`` names it) and count shoppers per language with SQL."""
+    table = table or f"shoppers_export_{uuid.uuid4().hex[:12]}"
     external_text_table(spark, table, "id bigint, email string, language string, location string", folder, sep="\t")
     return spark.sql(f"SELECT language, count(*) AS n_shoppers FROM {table} GROUP BY language")
 

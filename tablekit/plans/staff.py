@@ -164,7 +164,7 @@ def employee_salary_update(spark: SparkSession, data_dir: str) -> DataFrame:
     raised = F.round(F.col("sal").cast("decimal(18,2)") * F.lit(1.1).cast("decimal(2,1)"), 0).cast("int")
     nxt = update_where(e, F.col("job") == "CLERK", {"sal": raised})
     path = work_path(spark, "employees_next")
-    nxt.write.mode("overwrite").parquet(path)
+    nxt.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

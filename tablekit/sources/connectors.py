@@ -31,7 +31,7 @@ def cassandra_read(spark: SparkSession, keyspace: str, table: str) -> DataFrame:
 
 def cassandra_export(spark: SparkSession, keyspace: str, table: str, path: str) -> None:
     """Copy a Cassandra table to snappy-compressed ORC files."""
-    cassandra_read(spark, keyspace, table).write.mode("overwrite").option("compression", "snappy").orc(path)
+    cassandra_read(spark, keyspace, table).write.mode("errorifexists").option("compression", "snappy").orc(path)
 
 
 def delta_read(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:

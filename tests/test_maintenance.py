@@ -67,3 +67,12 @@ def test_update_where_and_delete_where(spark):
     assert sorted(map(tuple, up.collect())) == [(1, "CLERK", 200), (2, "BOSS", 900), (3, None, 50)]
     kept, deleted = maintenance.delete_where(df, F.col("job") == "BOSS")
     assert sorted(r[0] for r in kept.collect()) == [1, 3] and [r[0] for r in deleted.collect()] == [2]
+
+
+def test_files_not_written_by_the_library_are_never_compacted(spark, scratch):
+    folder = f"{scratch}/year=2026/month=3/day=2/hour=1"
+    spark.range(10).repartition(3).write.parquet(folder)
+    before = sorted(p.name for p in data_files(folder))
+    assert len(before) > 1
+    assert not maintenance.compact_partition(spark, folder)
+    assert sorted(p.name for p in data_files(folder)) == before
