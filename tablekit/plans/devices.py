@@ -183,3 +183,32 @@ def device_pack_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """device_type, ip, cca3 and cn folded into a name-value array per record."""
     names = ["device_type", "ip", "cca3", "cn"]
     return pack_attributes(checked_feed(spark, data_dir), "attrs", [(n, _field(n)) for n in names], keep=["id"])
+
+
+DEVICE_LATEST_READING_SQL = f"""
+SELECT device_id, id, to_timestamp(ts) AS reading_time, temp, signal, battery_level, c02_level FROM (
+  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts DESC, id DESC) AS r FROM (
+    SELECT id, {_int_field('device_id')} AS device_id, {_int_field('timestamp')} AS ts, {_int_field('temp')} AS temp,
+           {_int_field('signal')} AS signal, {_int_field('battery_level')} AS battery_level,
+           {_int_field('c02_level')} AS c02_level
+    FROM {_FEED}
+  ) WHERE device_id IS NOT NULL AND ts IS NOT NULL
+) WHERE r = 1
+"""
+
+
+def device_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's latest reading (largest time, then largest record id).
+
+    A grouped ``max_by`` rather than a window: a device that sends a large
+    share of all records is reduced map-side before the shuffle."""
+    d = compute_once(device_feed(spark, data_dir), ["id"], r=parse_json(F.col("json_string"), DEVICE_READING_SCHEMA))
+    readings = d.select("id", "r.*").filter(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
+    fields = ["id", "timestamp", "temp", "signal", "battery_level", "c02_level"]
+    latest = readings.groupBy("device_id").agg(
+        F.max_by(F.struct(*fields), F.struct("timestamp", "id")).alias("_r")
+    )
+    return latest.select(
+        "device_id", F.col("_r.id").alias("id"), F.timestamp_seconds("_r.timestamp").alias("reading_time"),
+        *[F.col(f"_r.{c}").alias(c) for c in ["temp", "signal", "battery_level", "c02_level"]],
+    )
