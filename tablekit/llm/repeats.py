@@ -4,17 +4,18 @@ A window is a fixed number of consecutive elements (words or bytes) of one
 document. Every window has an anchor, the run of a few elements in it with the
 smallest hash, so equal windows have equal anchors wherever they stand. The
 consecutive windows of one anchor form a unit. Units that occur as a whole
-more than once are repeats throughout; only one of them is kept for what
+more than once are repeats throughout, and one of them stands for all in what
 follows. Where one anchor has different units, their text is fetched, grouped
 by anchor, and compared window by window.
 
-So the rows that move are one per anchor, large groups of copies shrink to one
-row before they meet, and no pairs of documents are formed.
+So the rows that move are one per anchor, and no pairs of documents are
+formed. Copies that lie in one task are settled there and are dealt out by
+document, so that a large group of copies doesn't gather in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import numpy as np
@@ -29,6 +30,7 @@ from tablekit.llm.tables import stored
 
 MIXER = 0x9E3779B97F4A7C15
 BLOCK_BYTES = 1 << 20
+BLOCK_ROWS = 100_000
 
 
 class Reading(Protocol):
@@ -88,6 +90,24 @@ def units(elements: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, n
     return hashes[at], first, np.diff(np.r_[first, len(least)])
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], share: Callable[[pa.RecordBatch], float]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by ``anchor`` in blocks that hold each anchor whole; a block ends when its shares reach one."""
+    held, full = [], 0.0
+    for batch in batches:
+        for at in range(0, batch.num_rows, 512):
+            held.append(batch.slice(at, 512))
+            full += share(held[-1])
+            if full >= 1:
+                block = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                keys = block.column("anchor").to_numpy()
+                last = int(np.searchsorted(keys, keys[-1]))
+                if last:
+                    yield block.slice(0, last)
+                held, full = [block.slice(last)], 0.0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
 def repeated_spans(docs: DataFrame, reading: Reading) -> DataFrame:
     """``(id, sum, spans)`` for documents with repeats: ``spans`` are starts and ends of elements, in turn, and may overlap.
 
@@ -104,16 +124,39 @@ def repeated_spans(docs: DataFrame, reading: Reading) -> DataFrame:
                 hashes, first, count = units(elements, window, anchor)
                 whole = [xxhash.xxh64_intdigest(elements[f : f + n + window - 1].tobytes()) for f, n in zip(first.tolist(), count.tolist())]
                 rows.append((np.full(len(first), k), hashes.view(np.int64), np.array(whole, np.uint64).view(np.int64), first.astype(np.int32), count.astype(np.int32)))
-            owner, *columns = (np.concatenate(x) for x in zip(*rows))
-            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owner)), part.column("sum").take(pa.array(owner)), *map(pa.array, columns)], ["id", "sum", "anchor", "unit", "first", "windows"])
-
-    found = stored(docs.mapInArrow(find, f"id {id_type}, sum long, anchor long, unit long, first int, windows int"), "units")
-    place = F.struct("id", "sum", "first", "windows")
-    distinct = stored(found.groupBy("anchor", "unit").agg(F.count("*").alias("times"), F.min(place).alias("place")), "distinct-units")
-    whole = found.join(distinct.where("times > 1").select("anchor", "unit"), ["anchor", "unit"]).select("id", "sum", F.col("first").alias("start"), (F.col("first") + F.col("windows") + window - 1).alias("end"))
-
-    several = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    asked = distinct.join(several, "anchor").select("place.id", "place.sum", F.struct("anchor", "place.first", "place.windows", (F.col("times") == 1).alias("open")).alias("unit"))
+            owner, anchors, whole, first, count = (np.concatenate(x) for x in zip(*rows))
+            _, one, place, times = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+            settled = times[place] > 1
+            sent = ~settled
+            sent[one] = True
+            # A settled unit keeps one row that stands for it; the others only report themselves.
+            deal = np.where(sent, anchors, np.int64(MIXER >> 1) * (owner + part.num_rows) ^ first)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(deal), pa.array(whole), part.column("id").take(pa.array(owner)), part.column("sum").take(pa.array(owner)),
+                pa.array(first), pa.array(count), pa.array(np.where(sent, np.where(settled, 2, 1), 0).astype(np.int8)),
+            ], ["anchor", "unit", "id", "sum", "first", "windows", "times"])
+
+    dealt = docs.mapInArrow(find, f"anchor long, unit long, id {id_type}, sum long, first int, windows int, times byte").repartition("anchor").sortWithinPartitions("anchor", "unit")
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_groups(batches, lambda b: b.num_rows / BLOCK_ROWS):
+            anchors, kinds, times = (block.column(c).to_numpy() for c in ("anchor", "unit", "times"))
+            compared = np.flatnonzero(times)
+            new_anchor = np.r_[True, np.diff(anchors[compared]) != 0][: len(compared)]
+            new_unit = new_anchor | np.r_[True, np.diff(kinds[compared]) != 0][: len(compared)]
+            unit, group = np.cumsum(new_unit) - 1, np.cumsum(new_anchor) - 1
+            copied = np.bincount(unit, times[compared])[unit] > 1
+            mixed = np.bincount(group, new_unit)[group] > 1
+            copies = np.sort(np.r_[np.flatnonzero(times == 0), compared[copied]])
+            asked = compared[mixed & new_unit]
+            rows = pa.array(np.r_[copies, asked])
+            some = block.select(["anchor", "id", "sum", "first", "windows"]).take(rows)
+            marks = np.r_[np.zeros(len(copies), bool), np.ones(len(asked), bool)], np.r_[np.zeros(len(copies), bool), ~copied[mixed & new_unit]]
+            yield pa.RecordBatch.from_arrays([*some.columns, *map(pa.array, marks)], [*some.schema.names, "asked", "open"])
+
+    judged = stored(dealt.mapInArrow(judge, f"anchor long, id {id_type}, sum long, first int, windows int, asked boolean, open boolean"), "units")
+    whole = judged.where("not asked").select("id", "sum", F.col("first").alias("start"), (F.col("first") + F.col("windows") + window - 1).alias("end"))
+    asked = judged.where("asked").select("id", "sum", F.struct("anchor", "first", "windows", "open").alias("unit"))
     asked = asked.groupBy("id", "sum").agg(F.collect_list("unit").alias("units")).withColumnsRenamed({"id": "asked_id", "sum": "asked_sum"})
     texts = docs.join(asked, docs.id.eqNullSafe(asked.asked_id) & (docs["sum"] == asked.asked_sum)).select("id", "sum", "text", "units")
 
@@ -133,18 +176,7 @@ def repeated_spans(docs: DataFrame, reading: Reading) -> DataFrame:
     met = texts.mapInArrow(fetch, f"anchor long, id {id_type}, sum long, first int, open boolean, content binary").repartition("anchor").sortWithinPartitions("anchor")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                held.append(batch.slice(at, 512))
-                if sum(b.column("content").nbytes for b in held) > BLOCK_BYTES:
-                    block = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-                    last = int(np.searchsorted(keys := block.column("anchor").to_numpy(), keys[-1]))
-                    if last:
-                        yield spans(block.slice(0, last))
-                    held = [block.slice(last)]
-        if held:
-            yield spans(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
+        return map(spans, whole_groups(batches, lambda b: b.column("content").nbytes / BLOCK_BYTES))
 
     def spans(block: pa.RecordBatch) -> pa.RecordBatch:
         flags = reading.repeated(block.column("content").to_pylist())
@@ -183,7 +215,8 @@ def with_repeats(docs: DataFrame, reading: Reading, cut, result: str, id_col: st
     def kept(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([cut(t, merged(s)) for t, s in zip(texts, spans)], columns=["n", "n_removed", "n_spans", "kept"])
 
-    whole = docs.select(F.struct("*").alias("doc"), docs[id_col].alias("id"), F.coalesce(docs[text_col].cast("binary"), F.lit(b"")).alias("text"))
+    whole = docs.select(F.struct("*").alias("doc"), F.crc32(F.coalesce(docs[text_col].cast("binary"), F.lit(b""))).alias("sum"))
     found = found.withColumnsRenamed({"id": "found_id", "sum": "found_sum"})
-    both = whole.join(found, whole.id.eqNullSafe(found.found_id) & (F.crc32("text") == found.found_sum), "left")
-    return both.select("doc", kept("text", "spans").alias("made")).select(*(F.col("doc")[c].alias(c) for c in docs.columns if c != result), F.col("made").alias(result))
+    both = whole.join(found, F.col("doc")[id_col].eqNullSafe(found.found_id) & (whole["sum"] == found.found_sum), "left")
+    made = kept(F.coalesce(F.col("doc")[text_col].cast("binary"), F.lit(b"")), "spans")
+    return both.select("doc", made.alias("made")).select(*(F.col("doc")[c].alias(c) for c in docs.columns if c != result), F.col("made").alias(result))

@@ -17,7 +17,7 @@ from tablekit.llm.repeats import rolling, with_repeats
 class WordReading:
     """Texts as words between ASCII white space."""
 
-    def __init__(self, window: int, anchor: int = 8):
+    def __init__(self, window: int, anchor: int = 6):
         self.window, self.anchor = window, min(anchor, window)
 
     def elements(self, text: bytes) -> np.ndarray:
