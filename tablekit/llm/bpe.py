@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -39,8 +39,8 @@ NEW_LETTERS = (
     r"\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e"
     r"\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f"
 )
-CACHED_WORDS = 250_000
-CACHED_PAIRS = 1_000_000
+CACHED_WORDS = 100_000
+CACHED_PAIRS = 200_000
 
 
 def byte_letters() -> list[str]:
@@ -79,8 +79,8 @@ class _Cache(dict):
         return value
 
 
-class BytePairCodec:
-    """Encodes texts to token ids and back with one vocabulary file's content."""
+class BytePairEncoder:
+    """Encodes texts to token ids with one vocabulary file's content."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
@@ -91,8 +91,6 @@ class BytePairCodec:
             raise ValueError("added tokens that take white space or word edges are not supported")
         vocab: dict[str, int] = model["vocab"]
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.pieces = {i: piece for piece, i in vocabulary_pieces(definition)}
-        self.pieces |= {i: t.encode() for t, i in self.added.items()}
         self.at_added = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self.split = pre_token_splitter()
 
@@ -106,22 +104,22 @@ class BytePairCodec:
             if whole not in self.made_at:
                 self.made_at[whole], self.halves[whole] = rank, pair
         self.endings = ahocorasick.Automaton()
-        for token, i in vocab.items():
-            if i in self.made_at or len(token) == 1:
-                self.endings.add_word(self.pieces[i].decode("latin-1"), (i, len(self.pieces[i])))
+        for piece, i in vocabulary_pieces(definition):
+            if i in self.made_at or len(piece) == 1:
+                self.endings.add_word(piece.decode("latin-1"), (i, len(piece)))
         self.endings.make_automaton()
         self.fits = _Cache(self._fits, CACHED_PAIRS)
         self.words = _Cache(self._encode_word, CACHED_WORDS)
         self.chunks = _Cache(self._encode_chunk, CACHED_WORDS // 2)
 
-    def _fits(self, pair: tuple[int, int]) -> bool:
-        """Whether two tokens stay apart when their joined bytes are encoded.
+    def _fits(self, pair: int) -> bool:
+        """Whether two tokens (the upper and lower 32 bits) stay apart when their joined bytes are encoded.
 
         The merges are undone from the latest to the first along the border.
         The tokens stay apart unless two neighbours on the border have a merge
         that comes before the merge that took one of them up.
         """
-        left, right = pair
+        left, right = pair >> 32, pair & 0xFFFFFFFF
         left_taken = right_taken = len(self.merge_rank) + 1
         while True:
             rank = self.merge_rank.get((left, right))
@@ -141,7 +139,7 @@ class BytePairCodec:
         data = word if word.isascii() else word.encode("utf-8").decode("latin-1")
         last, sizes, fits = [-1] * len(data), [0] * len(data), self.fits
         for end, (token, size) in self.endings.iter(data):
-            if size > end or last[end] < 0 <= last[end - size] and fits[last[end - size], token]:
+            if size > end or last[end] < 0 <= last[end - size] and fits[last[end - size] << 32 | token]:
                 last[end], sizes[end] = token, size
         ids, at = [], len(data) - 1
         while at >= 0:
@@ -170,10 +168,6 @@ class BytePairCodec:
         parts = self.at_added.split(text)
         return b"".join(array("i", [self.added[part]]).tobytes() if k % 2 else self._encode_plain(part) for k, part in enumerate(parts))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of token ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
-
 
 def vocabulary_pieces(definition: str) -> list[tuple[bytes, int]]:
     """The byte strings of a byte-level vocabulary with their ids, without added tokens."""
@@ -184,8 +178,19 @@ def vocabulary_pieces(definition: str) -> list[tuple[bytes, int]]:
 
 
 @lru_cache(maxsize=1)
-def _codec(definition: str) -> BytePairCodec:
-    return BytePairCodec(definition)
+def _encoder(definition: str) -> BytePairEncoder:
+    return BytePairEncoder(definition)
+
+
+@lru_cache(maxsize=1)
+def _bytes_of(definition: str) -> dict[int, bytes]:
+    added = {t["id"]: t["content"].encode() for t in json.loads(definition)["added_tokens"]}
+    return {i: piece for piece, i in vocabulary_pieces(definition)} | added
+
+
+def decode_ids(ids: Iterable[int], definition: str) -> str:
+    """The text of token ids; bytes that are no UTF-8 become replacement characters."""
+    return b"".join(map(_bytes_of(definition).__getitem__, ids)).decode("utf-8", "replace")
 
 
 def read_definition(path: str) -> str:
@@ -204,9 +209,9 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
     content = docs.sparkSession.sparkContext.broadcast(read_definition(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(content.value)
+        encoder = _encoder(content.value)
         for part, texts in slices(batches):
-            found = [codec.encode(t.decode("utf-8", "replace")) for t in texts]
+            found = [encoder.encode(t.decode("utf-8", "replace")) for t in texts]
             ends = np.cumsum([0, *map(len, found)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
             yield pa.RecordBatch.from_arrays([part.column("id"), ids], ["id", "ids"])
@@ -225,7 +230,6 @@ def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids", text_col:
 
     @F.pandas_udf("string")
     def text_of(ids: pd.Series) -> pd.Series:
-        codec = _codec(content.value)
-        return pd.Series([codec.decode([] if x is None else x.tolist()) for x in ids], dtype=object)
+        return pd.Series([decode_ids([] if x is None else x.tolist(), content.value) for x in ids], dtype=object)
 
     return encoded.withColumn(text_col, text_of(ids_col))

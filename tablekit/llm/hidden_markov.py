@@ -119,8 +119,9 @@ def _shares(counts: np.ndarray, least: np.ndarray | float) -> np.ndarray:
 
 
 def _update(start: np.ndarray, moves: np.ndarray, emissions: np.ndarray, overall: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Parameters from expected counts; each state keeps a little of the overall emissions."""
-    return _shares(start, 0.1), _shares(moves, 0.1), _shares(emissions.T, 10 * overall).T.copy()
+    """Parameters from expected counts; a state takes up the overall emissions in proportion to how many different words it has shown (Witten-Bell)."""
+    kinds = 1 + np.minimum(emissions, 1).sum(axis=0)
+    return _shares(start, 0.1), _shares(moves, 0.1), _shares(emissions.T, kinds[:, None] * overall).T.copy()
 
 
 def count_words(docs: DataFrame) -> DataFrame:

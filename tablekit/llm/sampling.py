@@ -20,7 +20,7 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int, most_labels: in
         return known
     share = F.create_map(*(F.lit(x) for r in counts for x in (r[label], min(1.0, per_label / r["count"]))))
     place = F.pmod(F.xxhash64(F.col("id").cast("string"), F.lit("sample")), F.lit(1_000_003)) / 1_000_003
-    return known.where(place < share[F.col(label)]).limit(2 * per_label * len(counts))
+    return known.where(place < share[F.col(label)])
 
 
 def fold(id_col: str, folds: int = 5):
