@@ -42,7 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, with the text they decode to."""
-    return bpe.decode(bpe.encode(docs, jobs.vocabulary_path()), jobs.vocabulary_path(), text_col="text")
+    return bpe.encode(docs, jobs.vocabulary_path(), decoded=True)
 
 
 STAGES = [

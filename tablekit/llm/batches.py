@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def id_and_bytes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -22,7 +22,7 @@ def id_and_bytes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Cut Arrow batches into slices of a few megabytes of text, to bound a task's memory.
+    """Cut Arrow batches into slices of about two megabytes of text, to bound a task's memory.
 
     One text is never cut, so a slice holds at least one whole text.
     """

@@ -199,26 +199,31 @@ def read_definition(path: str) -> str:
         return f.read()
 
 
-def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """Token ids of every whole text: one row ``(id_col, ids array<int>)`` per row of ``docs``.
 
     ``vocabulary`` is the path of a byte-level BPE file that the driver can
     open; its content is sent to the executors. A null or empty text has no
-    ids. Repeated rows and null ids each keep their own row.
+    ids. Repeated rows and null ids each keep their own row. ``decoded`` adds a
+    column of that name, the text that the ids decode to; this needs one Python
+    process per task where ``decode`` on the result would take a second.
     """
     content = docs.sparkSession.sparkContext.broadcast(read_definition(vocabulary))
+    columns = ["id", "ids", *["decoded"] * decoded]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(content.value)
         for part, texts in slices(batches):
             found = [encoder.encode(t.decode("utf-8", "replace")) for t in texts]
             ends = np.cumsum([0, *map(len, found)]) // 4
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
-            yield pa.RecordBatch.from_arrays([part.column("id"), ids], ["id", "ids"])
+            made = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))]
+            if decoded:
+                made.append(pa.array([decode_ids(np.frombuffer(ids, np.int32).tolist(), content.value) for ids in found], pa.string()))
+            yield pa.RecordBatch.from_arrays([part.column("id"), *made], columns)
 
     rows = id_and_bytes(docs, id_col, text_col)
-    found = rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>")
-    return found.select(F.col("id").alias(id_col), "ids")
+    found = rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>" + ", decoded string" * decoded)
+    return found.select(F.col("id").alias(id_col), *columns[1:])
 
 
 def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:

@@ -21,9 +21,8 @@ def vocabulary_path() -> str:
 
 def document_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests of ids and text allow comparing corpora cheaply."""
-    encoded = bpe.encode(load_table(spark, data_dir, "documents"), vocabulary_path())
-    decoded = bpe.decode(encoded, vocabulary_path())
-    return decoded.select(
+    encoded = bpe.encode(load_table(spark, data_dir, "documents"), vocabulary_path(), decoded=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -40,6 +40,7 @@ def test_round_trip_of_odd_rows(spark, library):
     rows = bpe.decode(bpe.encode(docs, PATH), PATH).collect()
     assert [r.decoded for r in rows] == [t or "" for t in texts]
     assert [r.ids for r in rows] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [r.decoded for r in bpe.encode(docs, PATH, decoded=True).collect()] == [t or "" for t in texts]
     assert bpe.encode(docs.limit(0), PATH).count() == 0
 
 
