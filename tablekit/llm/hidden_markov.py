@@ -156,7 +156,7 @@ def _pieces(texts: list[bytes], number: dict[bytes, int]) -> list[np.ndarray]:
 def train(docs: DataFrame, word_counts: DataFrame, passes: int = 2, first_texts: int = 1000, first_passes: int = 15) -> MarkovModel:
     """Train on every text of ``docs`` (columns ``id`` and ``text``), whose ``count_words`` are ``word_counts``.
 
-    ``first_texts`` texts, taken by a hash of their id, give the states a
+    About ``first_texts`` texts (20,000 bytes of each), taken by a hash of their id, give the states a
     beginning on the driver; each of the ``passes`` then counts over all texts.
     """
     spark = docs.sparkSession
@@ -177,7 +177,9 @@ def train(docs: DataFrame, word_counts: DataFrame, passes: int = 2, first_texts:
     rng = np.random.default_rng(17)
     start, move = np.full(STATES, 1 / STATES), _shares(np.eye(STATES) * 20, 1.0)
     emit = _shares((overall[:, None] * rng.gamma(2.0, 0.5, (len(overall), STATES))).T, 1e-12).T.copy()
-    sample = [bytes(r.text) for r in docs.orderBy(F.xxhash64("id"), "id").limit(first_texts).select(F.substring("text", 1, 20_000).alias("text")).collect()]
+    n_texts = max(1, int(counts[words[END]]))
+    place = F.pmod(F.xxhash64(F.col("id").cast("string"), F.lit("first")), F.lit(1_000_003)) / 1_000_003
+    sample = sorted(bytes(r.text) for r in docs.where(place < first_texts / n_texts).select(F.substring("text", 1, 20_000).alias("text")).collect())
     if sample:
         pieces = _pieces(sample, words)
         for _ in range(first_passes):
