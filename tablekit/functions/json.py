@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 STRICT = {"allowSingleQuotes": "false"}
 LENIENT = {"allowSingleQuotes": "true"}
@@ -40,7 +41,8 @@ def parse_json(c: Column, schema: str, allow_single_quotes: bool = False) -> Col
 
 
 # A Python-literal single-quoted string (with backslash escapes).
-_PY_SQ_STRING = r"'((?:[^'\\]|\\.)*)'"
+# Possessive, so that very long strings don't exhaust the stack.
+_PY_SQ_STRING = r"'([^'\\]*+(?:\\.[^'\\]*+)*+)'"
 
 
 def python_literal_to_json(c: Column) -> Column:
@@ -55,7 +57,7 @@ def python_literal_to_json(c: Column) -> Column:
     strings a Python literal holds only punctuation, numbers and those three
     words, so plain (non-regex) replacements suffice there.
     """
-    token = r'"(?:[^"\\]|\\.)*"|' + _PY_SQ_STRING + r"|[^'\"]+"
+    token = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|' + _PY_SQ_STRING + r"|[^'\"]+"
     toks = F.regexp_extract_all(c, F.lit(f"({token})"), 1)
 
     def fix(t: Column) -> Column:
@@ -72,12 +74,13 @@ def python_literal_to_json(c: Column) -> Column:
 CORRUPT = "_corrupt_record"
 
 
-def parse_json_object(c: Column, schema: str) -> Column:
+def parse_json_object(c: Column, schema: str | StructType) -> Column:
     """Parse JSON text with a declared struct schema in one pass, plus a
     ``_corrupt_record`` field that holds the raw text when the value is not
     a strict JSON object (malformed, single-quoted, an array or a scalar)."""
     opts = {**STRICT, "columnNameOfCorruptRecord": CORRUPT}
-    return F.from_json(c, f"{schema}, {CORRUPT} string", opts)
+    whole = StructType([*schema.fields]).add(CORRUPT, "string") if isinstance(schema, StructType) else f"{schema}, {CORRUPT} string"
+    return F.from_json(c, whole, opts)
 
 
 def parsed_ok(parsed: Column) -> Column:

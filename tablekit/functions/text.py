@@ -17,7 +17,7 @@ def split_outside_quotes(text: Column, sep: str = ",") -> Column:
     are kept in the pieces): a separator counts when an even number of quote
     characters follows it up to the end of the text. An empty text gives one
     empty piece."""
-    return F.split(text, f'{_quote_re(sep)}(?=(?:[^"]*"[^"]*")*[^"]*$)')
+    return F.split(text, f'{_quote_re(sep)}(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)')
 
 
 def parse_csv_line(line: Column, fields: Sequence[str], sep: str = ",") -> Column:

@@ -32,13 +32,13 @@ def resolve_parents(nodes: DataFrame, id: str, parent: str, root_values: Sequenc
     return joined.select("id", F.col("_pid").alias("parent"), "is_true_root")
 
 
-def ancestor_paths(nodes: DataFrame, id: str, parent: str, root_values: Sequence = (0,),
-                   max_depth: int = 10_000) -> DataFrame:
+def ancestor_paths(nodes: DataFrame, id: str, parent: str, root_values: Sequence = (0,)) -> DataFrame:
     """Root-first array of each node's ancestors (without itself), its depth,
     and ``root`` (the topmost ancestor, the node itself for a root).
 
-    Roots are nodes whose parent is null, in ``root_values`` or unknown. The
-    data must be acyclic; ``max_depth`` guards against a cycle.
+    Roots are nodes whose parent is null, in ``root_values`` or unknown. Trees
+    may be of any depth; a node on or below a cycle has no root and raises an
+    error.
     """
     edges = cut_lineage(resolve_parents(nodes, id, parent, root_values))
     level = edges.filter(F.col("parent").isNull()).select(
@@ -49,7 +49,7 @@ def ancestor_paths(nodes: DataFrame, id: str, parent: str, root_values: Sequence
     children = edges.filter(F.col("parent").isNotNull()).select(
         F.col("id").alias("_cid"), F.col("parent").alias("_cp")
     )
-    for _ in range(max_depth):
+    while True:
         nxt = children.join(level, children["_cp"] == level["id"]).select(
             F.col("_cid").alias("id"),
             F.concat(F.col("ancestors"), F.array(F.col("id").cast("bigint"))).alias("ancestors"),
@@ -63,6 +63,9 @@ def ancestor_paths(nodes: DataFrame, id: str, parent: str, root_values: Sequence
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
+    lost = children.join(out, children["_cid"] == out["id"], "left_anti").select("_cid").head()
+    if lost:
+        raise ValueError(f"node {lost[0]} is on or below a cycle")
     return out.select(
         F.col("id").alias(id), "ancestors", F.size("ancestors").alias("depth"), "root"
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablekit.functions import compute_once
 from tablekit.functions.json import parse_json_object, parsed_ok
@@ -279,8 +280,7 @@ def rsvp_json_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = rsvp_stream(spark, data_dir)
     schema = infer_json_schema(msgs, "value", work_path(spark, "rsvp_json_infer"))
     fields = [f for f in schema.fields if f.name != "_corrupt_record"]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    parsed = msgs.select("kafka_partition", "kafka_offset", parse_json_object(F.col("value"), ddl).alias("m"))
+    parsed = msgs.select("kafka_partition", "kafka_offset", parse_json_object(F.col("value"), StructType(fields)).alias("m"))
     parsed = parsed.filter(parsed_ok(F.col("m")))
     return flatten_structs(parsed.select("kafka_partition", "kafka_offset", *[F.col(f"m.`{f.name}`").alias(f.name) for f in fields]), sep="_")
 
