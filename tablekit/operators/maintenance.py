@@ -3,30 +3,18 @@ small-file compaction and size-based repartitioning.
 
 These take a table (a DataFrame or a folder) and return or write its next
 state. They add no transaction log and promise no isolation: a new state is
-written to a new folder (or staged and checked before it replaces files), so
+written to a new folder, so
 a failed job never leaves a half-written table behind.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.session import work_path
-
-
-# Data files this process has landed or compacted. Upkeep deletes or
-# replaces only files listed here, never files it did not write itself.
-_WRITTEN: set[str] = set()
-
-
-def _key(spark: SparkSession, path: str) -> str:
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).toUri().getPath()
-
 
 class DuplicateKeyError(ValueError):
     """A merge source holds the same key more than once."""
@@ -136,160 +124,17 @@ def repartition_by_size(spark: SparkSession, src: str, dst: str, target_bytes: i
     return n
 
 
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [
-        st.getPath().toString()
-        for st in fs.listStatus(hpath)
-        if st.isFile() and not st.getPath().getName().startswith(("_", "."))
-    ]
-
+def compact_partition(spark: SparkSession, src: str, dst: str, fmt: str = "parquet", files: int = 1) -> int:
+    """Copy one folder of many small files to the new folder ``dst`` as ``files`` files.
 
-def compact_partition(spark: SparkSession, folder: str, fmt: str = "parquet", files: int = 1) -> bool:
-    """Rewrite one partition folder's many small files as ``files`` files.
-
-    Only folders whose data files this process wrote (through
-    :func:`land_batch` or an earlier compaction) are touched; any other folder
-    is left as it is and False is returned. The rows are copied to a fresh staging
-    folder this call creates under the checkpoint root, the staged row count
-    is checked against the original, and only then are the original data
-    files replaced: the staged files are moved in and the old ones deleted.
-    Returns False when there was nothing to do (one file or none). Never
-    point this at a folder written by a streaming file sink, whose metadata
-    log would still list the old files.
+    The source is left as it is: readers move to ``dst`` once this returns.
+    Returns the row count, which is checked against the source. Archives that
+    grow batch by batch compact themselves (:mod:`tablekit.operators.archive`).
     """
-    staging = work_path(spark, "compaction-staging")
-    old = _data_files(spark, folder)
-    if len(old) <= 1 or any(_key(spark, f) not in _WRITTEN for f in old):
-        return False
-    src = spark.read.format(fmt).load(old)
-    expected = src.count()
-    src.repartition(files).write.mode("errorifexists").format(fmt).save(staging)
-    staged = spark.read.format(fmt).load(staging)
-    got = staged.count()
-    if got != expected:
-        raise RuntimeError(f"compaction of {folder}: staged {got} rows, expected {expected}")
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    dst_dir = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = dst_dir.getFileSystem(conf)
-    for f in _data_files(spark, staging):
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        dst = jvm.org.apache.hadoop.fs.Path(dst_dir, "compacted-" + p.getName())
-        fs.rename(p, dst)
-        _WRITTEN.add(_key(spark, dst.toString()))
-    for f in old:
-        fs.delete(jvm.org.apache.hadoop.fs.Path(f), False)
-        _WRITTEN.discard(_key(spark, f))
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-    return True
-
-
-# ---------------------------------------------------------------------------
-# Hour-partitioned archives
-# ---------------------------------------------------------------------------
-
-HOUR_COLUMNS = ["year", "month", "day", "hour"]
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _leaf_files(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """``(relative folder, file path)`` for data files under ``root``."""
-    jvm, p, fs = _fs(spark, root)
-    out = []
-    if not fs.exists(p):
-        return out
-    it = fs.listFiles(p, True)
-    base = p.toUri().getPath().rstrip("/")
-    while it.hasNext():
-        st = it.next()
-        folder = st.getPath().getParent().toUri().getPath()[len(base):].lstrip("/")
-        hidden = [part for part in [*folder.split("/"), st.getPath().getName()] if part.startswith(("_", "."))]
-        if not hidden:
-            out.append((folder, st.getPath().toString()))
-    return out
-
-
-def land_batch(batch: DataFrame, batch_id: int, root: str, by: Sequence[str] = HOUR_COLUMNS) -> bool:
-    """Append one batch to a partitioned archive, exactly once per ``batch_id``.
-
-    The batch is written to a fresh staging folder under ``<root>/_staging``,
-    its files are moved into the partition folders under names prefixed
-    ``b<id>-``, and ``<root>/_landed/batch=<id>`` records that the batch is
-    in. A replayed batch that already landed is skipped. A batch that this
-    process landed only partly has its moved files removed first; partial
-    files left by another process are never deleted here: the call raises
-    instead, so a replay cannot silently add duplicates. Returns True when the
-    batch was written now.
-    """
-    spark = batch.sparkSession
-    jvm, marker, fs = _fs(spark, f"{root}/_landed/batch={batch_id}")
-    if fs.exists(marker):
-        return False
-    prefix = f"b{batch_id}-"
-    stale = [f for _, f in _leaf_files(spark, root) if jvm.org.apache.hadoop.fs.Path(f).getName().startswith(prefix)]
-    foreign = [f for f in stale if _key(spark, f) not in _WRITTEN]
-    if foreign:
-        raise RuntimeError(
-            f"batch {batch_id} landed partly in an earlier run ({len(foreign)} files such as {foreign[0]}); "
-            "remove them before replaying it"
-        )
-    for f in stale:
-        fs.delete(jvm.org.apache.hadoop.fs.Path(f), False)
-        _WRITTEN.discard(_key(spark, f))
-    staging = f"{root}/_staging/batch={batch_id}-{uuid.uuid4().hex[:12]}"
-    # One file per ordinary partition; a very large (hot) one is split across tasks.
-    batch.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by).parquet(staging)
-    for folder, f in _leaf_files(spark, staging):
-        src = jvm.org.apache.hadoop.fs.Path(f)
-        dst_dir = jvm.org.apache.hadoop.fs.Path(f"{root}/{folder}")
-        fs.mkdirs(dst_dir)
-        dst = jvm.org.apache.hadoop.fs.Path(dst_dir, prefix + src.getName())
-        fs.rename(src, dst)
-        _WRITTEN.add(_key(spark, dst.toString()))
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-    fs.create(marker, False).close()
-    return True
-
-
-def hour_folders(spark: SparkSession, root: str) -> dict[str, int]:
-    """``year=/month=/day=/hour=`` folders under ``root`` with their data file counts."""
-    counts: dict[str, int] = {}
-    for folder, _ in _leaf_files(spark, root):
-        if folder:
-            counts[folder] = counts.get(folder, 0) + 1
-    return counts
-
-
-def _folder_hour_end(folder: str):
-    import datetime as dt
-
-    parts = dict(p.split("=", 1) for p in folder.split("/"))
-    start = dt.datetime(int(parts["year"]), int(parts["month"]), int(parts["day"]), int(parts["hour"]),
-                        tzinfo=dt.timezone.utc)
-    return start + dt.timedelta(hours=1)
-
-
-def compact_closed_hours(spark: SparkSession, root: str, newest, grace_minutes: int = 5) -> list[str]:
-    """Compact every hour folder that is closed: its end plus ``grace_minutes``
-    is at or before ``newest`` (the latest event time seen). Every closed
-    hour with more than one file is handled on each call, so an empty or
-    skipped hour never holds back later ones. Returns the folders compacted.
-    """
-    import datetime as dt
-
-    done = []
-    for folder, n in sorted(hour_folders(spark, root).items()):
-        if n > 1 and _folder_hour_end(folder) + dt.timedelta(minutes=grace_minutes) <= newest:
-            if compact_partition(spark, f"{root}/{folder}"):
-                done.append(folder)
-    return done
+    rows = spark.read.format(fmt).load(src)
+    expected = rows.count()
+    rows.repartition(files).write.mode("errorifexists").format(fmt).save(dst)
+    written = spark.read.format(fmt).schema(rows.schema).load(dst).count()
+    if written != expected:
+        raise RuntimeError(f"{dst} holds {written} rows, expected {expected}")
+    return written

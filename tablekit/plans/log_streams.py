@@ -14,19 +14,15 @@ watermark to bound state when a deployment can name its worst lateness.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.logs import parse_log_records
 from tablekit.functions.times import format_utc, utc_hour_fields
-from tablekit.operators.maintenance import (
-    HOUR_COLUMNS,
-    compact_closed_hours,
-    land_batch,
-    repartition_by_size,
-)
+from tablekit.operators import archive
+from tablekit.operators.archive import HOUR_COLUMNS
+from tablekit.operators.maintenance import repartition_by_size
 from tablekit.plans.logs import ACCESS_LOG_PARSE_SQL, parsed_logs
 from tablekit.session import work_path
 from tablekit.sources.tables import table_path
@@ -154,58 +150,41 @@ def archive_rows(parsed: DataFrame) -> DataFrame:
     return parsed.select(*ARCHIVE_COLUMNS, *utc_hour_fields(F.col("time_stamp"), spark))
 
 
-def newest_instant(rows: DataFrame, col: str = "time_stamp") -> dt.datetime | None:
-    """The latest ``col`` as an aware UTC datetime (independent of the
-    session and driver time zones)."""
-    micros = rows.agg(F.max(F.unix_micros(col))).first()[0]
-    return None if micros is None else dt.datetime.fromtimestamp(micros / 1_000_000, dt.timezone.utc)
-
-
-def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(root).select(*ARCHIVE_COLUMNS, *[F.col(c).cast("int") for c in HOUR_COLUMNS])
+def land_and_compact(rows: DataFrame, batch_id: int, root: str, grace_minutes: int = 5) -> None:
+    """Add a batch to the archive, then write closed hours with several files as one file each."""
+    spark = rows.sparkSession
+    archive.land_batch(rows, batch_id, root)
+    newest = archive.newest_time(spark, root, rows.schema, "time_stamp")
+    if newest is not None:
+        archive.compact_closed_hours(spark, root, rows.schema, newest, grace_minutes)
 
 
 def access_log_hourly_archive(spark: SparkSession, data_dir: str, grace_minutes: int = 5) -> DataFrame:
     """Land parsed rows in ``year/month/day/hour`` folders and compact every
-    closed hour (older than the newest hour plus the grace) into one file;
-    returns the archive read back."""
+    closed hour (older than the newest time by more than the grace) into one
+    file; returns the archive read back."""
     root = work_path(spark, "access_log_hourly_archive")
-    land_batch(archive_rows(parsed_logs(spark, data_dir)), 0, root)
-    # The newest event time comes from the landed files (one column), not a second parse.
-    newest = newest_instant(spark.read.parquet(root))
-    if newest is not None:
-        compact_closed_hours(spark, root, newest, grace_minutes)
-    return read_archive(spark, root)
+    rows = archive_rows(parsed_logs(spark, data_dir))
+    land_and_compact(rows, 0, root, grace_minutes)
+    return archive.read_archive(spark, root, rows.schema)
 
 
-def run_archive_stream(spark: SparkSession, data_dir: str, root: str, grace_minutes: int = 5, trigger=None) -> None:
-    """Stream parsed rows into hourly folders and compact closed hours from
-    within the running stream.
+def run_archive_stream(spark: SparkSession, data_dir: str, root: str, grace_minutes: int = 5, trigger=None) -> DataFrame:
+    """Stream parsed rows into hourly folders, compact closed hours from
+    within the running stream, and return the archive read back.
 
     Batches are landed through ``foreachBatch`` (not the file sink), so no
-    sink metadata log tracks the folders and compaction may rewrite them;
-    each batch lands exactly once even when replayed after a restart."""
-
-    def land_and_compact(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is read twice (landing, newest time): keep it for this batch only.
-        rows = batch.select(*ARCHIVE_COLUMNS, *HOUR_COLUMNS).persist()
-        try:
-            land_batch(rows, batch_id, root)
-            newest = newest_instant(rows)
-        finally:
-            rows.unpersist()
-        if newest is not None:
-            compact_closed_hours(spark, root, newest, grace_minutes)
-
+    sink metadata log tracks the folders; each batch lands exactly once even
+    when replayed after a restart."""
     parsed = archive_rows(parsed_log_stream(spark, data_dir).filter("parse_ok"))
-    fan_out(parsed, {"hourly_archive": foreach_batch(land_and_compact)}, f"{root}/_checkpoints", "append", trigger)
+    land = foreach_batch(lambda batch, batch_id: land_and_compact(batch, batch_id, root, grace_minutes))
+    fan_out(parsed, {"hourly_archive": land}, f"{root}/_checkpoints", "append", trigger)
+    return archive.read_archive(spark, root, parsed.schema)
 
 
 def access_log_stream_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed hourly archive read back after the stream consumed the table."""
-    root = work_path(spark, "access_log_stream_compaction")
-    run_archive_stream(spark, data_dir, root)
-    return read_archive(spark, root)
+    return run_archive_stream(spark, data_dir, work_path(spark, "access_log_stream_compaction"))
 
 
 def log_archive_repartition_by_size(spark: SparkSession, data_dir: str, target_bytes: int = 4 * 1024 * 1024) -> DataFrame:

@@ -8,7 +8,7 @@ import pathlib
 
 from pyspark.sql import functions as F
 
-from tablekit.operators import maintenance
+from tablekit.operators import archive, maintenance
 
 
 def data_files(folder: str) -> list[pathlib.Path]:
@@ -21,25 +21,67 @@ def hour_rows(spark, start: int, n: int, hour: int):
     )
 
 
+def ids(spark, root: str, schema) -> list[int]:
+    return sorted(r.id for r in archive.read_archive(spark, root, schema).collect())
+
+
+def current_files(spark, root: str, schema, hour: int) -> int:
+    return archive._current(spark, root, schema).where(F.col("hour") == hour).select("_data_file").distinct().count()
+
+
+def at(hour: int, minute: int) -> dt.datetime:
+    return dt.datetime(2026, 3, 2, hour, minute, tzinfo=dt.timezone.utc)
+
+
 def test_landing_is_exactly_once_and_closed_hours_compact(spark, scratch):
-    root = f"{scratch}/archive"
-    assert maintenance.land_batch(hour_rows(spark, 0, 10, 1), 0, root)
-    assert maintenance.land_batch(hour_rows(spark, 10, 5, 1).unionByName(hour_rows(spark, 15, 3, 2)), 1, root)
-    assert not maintenance.land_batch(hour_rows(spark, 10, 5, 1), 1, root)
-    assert len(data_files(f"{root}/year=2026/month=3/day=2/hour=1")) == 2
-    newest = dt.datetime(2026, 3, 2, 2, 30, tzinfo=dt.timezone.utc)
-    assert maintenance.compact_closed_hours(spark, root, newest, 5) == ["year=2026/month=3/day=2/hour=1"]
-    assert len(data_files(f"{root}/year=2026/month=3/day=2/hour=1")) == 1
-    back = spark.read.parquet(root)
-    assert back.count() == 18 and back.select("id").distinct().count() == 18
+    root, first = f"{scratch}/archive", hour_rows(spark, 0, 10, 1)
+    assert archive.land_batch(first, 0, root)
+    assert archive.land_batch(hour_rows(spark, 10, 5, 1).unionByName(hour_rows(spark, 15, 3, 2)), 1, root)
+    assert not archive.land_batch(hour_rows(spark, 10, 5, 1), 1, root)
+    assert current_files(spark, root, first.schema, 1) == 2
+    assert archive.compact_closed_hours(spark, root, first.schema, at(2, 30)) == 1
+    assert current_files(spark, root, first.schema, 1) == 1
+    assert archive.compact_closed_hours(spark, root, first.schema, at(2, 30)) == 0
+    assert ids(spark, root, first.schema) == list(range(18))
+
+
+def test_late_rows_of_a_closed_hour_are_compacted_by_another_session(spark, scratch):
+    root, first = f"{scratch}/archive", hour_rows(spark, 0, 4, 1)
+    archive.land_batch(first, 0, root)
+    archive.land_batch(hour_rows(spark, 4, 4, 1), 1, root)
+    archive.compact_closed_hours(spark, root, first.schema, at(5, 0))
+    archive.land_batch(hour_rows(spark, 8, 2, 1), 2, root)
+    assert current_files(spark, root, first.schema, 1) == 2
+    assert archive.compact_closed_hours(spark.newSession(), root, first.schema, at(5, 0)) == 1
+    assert current_files(spark, root, first.schema, 1) == 1
+    assert ids(spark, root, first.schema) == list(range(10))
+
+
+def test_a_crash_between_steps_neither_loses_nor_repeats_rows(spark, scratch):
+    root, first = f"{scratch}/archive", hour_rows(spark, 0, 4, 1)
+    archive.land_batch(first, 0, root)
+    archive.land_batch(hour_rows(spark, 4, 4, 1), 1, root)
+    # Files as a crash leaves them: written, but not yet marked as checked.
+    for table, batch in (("landed", 2), ("hourly", 1)):
+        hour_rows(spark, 0, 3, 1).write.partitionBy(*archive.HOUR_COLUMNS).parquet(f"{root}/{table}/landing_batch={batch}/attempt=acrashed")
+    assert ids(spark, root, first.schema) == list(range(8))
+    assert archive.land_batch(hour_rows(spark, 8, 2, 1), 2, root)
+    assert archive.compact_closed_hours(spark, root, first.schema, at(5, 0)) == 1
+    assert ids(spark, root, first.schema) == list(range(10))
 
 
 def test_open_hour_is_left_alone(spark, scratch):
-    root = f"{scratch}/archive"
-    maintenance.land_batch(hour_rows(spark, 0, 2, 3), 0, root)
-    maintenance.land_batch(hour_rows(spark, 2, 2, 3), 1, root)
-    newest = dt.datetime(2026, 3, 2, 4, 4, tzinfo=dt.timezone.utc)
-    assert maintenance.compact_closed_hours(spark, root, newest, 5) == []
+    root, first = f"{scratch}/archive", hour_rows(spark, 0, 2, 3)
+    archive.land_batch(first, 0, root)
+    archive.land_batch(hour_rows(spark, 2, 2, 3), 1, root)
+    assert archive.compact_closed_hours(spark, root, first.schema, at(4, 5)) == 0
+
+
+def test_empty_archive_and_empty_batch(spark, scratch):
+    root, none = f"{scratch}/archive", hour_rows(spark, 0, 2, 3).limit(0)
+    assert ids(spark, root, none.schema) == []
+    archive.land_batch(none, 0, root)
+    assert ids(spark, root, none.schema) == []
 
 
 def test_overwrite_partitions_replaces_only_present_days(spark, scratch):
@@ -69,10 +111,12 @@ def test_update_where_and_delete_where(spark):
     assert sorted(r[0] for r in kept.collect()) == [1, 3] and [r[0] for r in deleted.collect()] == [2]
 
 
-def test_files_not_written_by_the_library_are_never_compacted(spark, scratch):
+def test_compaction_of_a_folder_leaves_its_files_alone(spark, scratch):
     folder = f"{scratch}/year=2026/month=3/day=2/hour=1"
     spark.range(10).repartition(3).write.parquet(folder)
     before = sorted(p.name for p in data_files(folder))
     assert len(before) > 1
-    assert not maintenance.compact_partition(spark, folder)
+    assert maintenance.compact_partition(spark, folder, f"{scratch}/compacted") == 10
     assert sorted(p.name for p in data_files(folder)) == before
+    assert len(data_files(f"{scratch}/compacted")) == 1
+    assert spark.read.parquet(f"{scratch}/compacted").distinct().count() == 10
