@@ -199,36 +199,33 @@ def json_text_columns(df: DataFrame, col: str, keep: Sequence[str] = (), nested:
     """Turn a JSON-object text column into one text column per key, the
     union of keys over all records (missing is null); with ``nested``, keys
     of object values are flattened as ``parent<sep>child``. Names are
-    lower-cased. Records that are not strict JSON objects give nulls.
+    lower-cased; of keys that differ in case only, the first non-null value
+    in sorted order counts. Records that are not strict JSON objects give nulls.
 
     The key union is found with one distinct-keys aggregation (the schema of
     the data, a handful of names), like schema inference.
     """
     m = df.select(*keep, json_object_map(F.col(col)).alias("_m"))
-    m = m.withColumn("_m", F.transform_keys("_m", lambda k, v: F.lower(k)))
     key_rows = (
         m.select(F.explode("_m").alias("k", "v"))
-        .groupBy("k")
-        .agg(F.max(F.coalesce(F.trim("v").startswith("{"), F.lit(False))).alias("is_obj"))
+        .groupBy(F.lower("k").alias("k"))
+        .agg(F.max(F.coalesce(F.trim("v").startswith("{"), F.lit(False))).alias("is_obj"), F.sort_array(F.collect_set("k")).alias("spellings"))
         .collect()
     )
-    cols = []
-    for r in sorted(key_rows, key=lambda r: r["k"]):
-        cols.append(F.col("_m").getItem(r["k"]).alias(r["k"]))
-    out = m.select(*keep, "_m", *cols)
-    if nested:
-        obj_keys = [r["k"] for r in key_rows if r["is_obj"]]
-        for k in obj_keys:
-            sub = json_object_map(F.col("_m").getItem(k))
-            sub_keys = [
-                r[0]
-                for r in out.select(F.explode(F.map_keys(sub))).distinct().collect()
-            ]
-            out = out.select(
-                "*", *[F.transform_keys(sub, lambda a, b: F.lower(a)).getItem(s.lower()).alias(f"{k}{sep}{s.lower()}")
-                       for s in sorted(sub_keys)]
-            )
-    return out.drop("_m")
+    texts = {r["k"]: _any_spelling(F.col("_m"), r["spellings"]) for r in sorted(key_rows, key=lambda r: r["k"])}
+    out = [c.alias(k) for k, c in texts.items()]
+    for k in [r["k"] for r in key_rows if r["is_obj"]] if nested else []:
+        sub = json_object_map(texts[k])
+        spellings: dict[str, list[str]] = {}
+        for r in sorted(m.select(F.explode(F.map_keys(sub))).distinct().collect()):
+            spellings.setdefault(r[0].lower(), []).append(r[0])
+        out += [_any_spelling(sub, names).alias(f"{k}{sep}{name}") for name, names in sorted(spellings.items())]
+    return m.select(*keep, *out)
+
+
+def _any_spelling(m: Column, names: Sequence[str]) -> Column:
+    """The first non-null value of a map under keys that differ in case only."""
+    return F.coalesce(*(m.getItem(name) for name in names))
 
 
 def project_json_paths(df: DataFrame, json_col: Column, mapping: Sequence[tuple[str, str]],

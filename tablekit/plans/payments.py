@@ -27,6 +27,9 @@ from tablekit.streaming.sources import stream_file_source, table_stream
 
 PAYMENT_FIELDS = ["sender", "receiver", "amount"]
 
+# A decimal number, with an exponent or without; Spark's casts also take "12d" and "NaN".
+AMOUNT_PATTERN = r"^\s*[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\s*$"
+
 # CSV layout of the cleaned output: a header, RFC-style doubled quotes, and
 # values written exactly as they are (no trimming).
 CSV_SINK_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
@@ -97,7 +100,8 @@ def parse_payment_lines(lines: DataFrame, keep=("file_name", "line_no")) -> Data
     Fields of bad lines are null; ``amount`` is a double, ``amount_text`` the
     field as read."""
     p = lines.filter(F.col("line") != "").select(*keep, "line", parse_csv_line(F.col("line"), PAYMENT_FIELDS).alias("p"))
-    ok = (F.col("p.n_fields") == 3) & F.col("p.amount").try_cast("double").isNotNull()
+    number = F.coalesce(F.col("p.amount").rlike(AMOUNT_PATTERN) & (F.abs(F.col("p.amount").try_cast("double")) < float("inf")), F.lit(False))
+    ok = (F.col("p.n_fields") == 3) & number
     return p.select(
         *keep, "line", ok.alias("ok"),
         F.when(ok, F.col("p.sender")).alias("sender"),
@@ -109,8 +113,10 @@ def parse_payment_lines(lines: DataFrame, keep=("file_name", "line_no")) -> Data
 
 def format_amount(amount_text) -> F.Column:
     """Money text rounded half up to 2 places (as a decimal, so 1.005 gives
-    1.01) with thousands commas and exactly two decimals."""
-    return F.format_number(F.round(amount_text.try_cast("decimal(38,18)"), 2), 2)
+    1.01) with thousands commas and exactly two decimals. Numbers too large
+    for that many decimals are read with fewer, or as doubles."""
+    exact = [F.format_number(F.round(amount_text.try_cast(f"decimal(38,{scale})"), 2), 2) for scale in (18, 3)]
+    return F.coalesce(*exact, F.format_number(amount_text.try_cast("double"), 2))
 
 
 def clean_transactions(parsed: DataFrame, keep=("file_name", "line_no")) -> DataFrame:

@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablekit.functions.json import python_literal_to_json
+from tablekit.functions.logs import parse_log_records
 from tablekit.functions.text import split_outside_quotes
 from tablekit.operators.hierarchy import ancestor_paths
+from tablekit.operators.nested import json_text_columns
+from tablekit.plans import payments
 from tablekit.plans.rsvp import rsvp_json_infer
 from tablekit.plans.words import document_word_count
 from tablekit.sources.files import bucketed_write
@@ -41,3 +44,26 @@ def test_inferred_keys_with_hyphens(spark, tmp_path):
     spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, value string").write.parquet(f"{tmp_path}/rsvp_stream.parquet")
     found = rsvp_json_infer(spark, str(tmp_path)).collect()
     assert [(r["venue_zip-code"], r.guests) for r in found] == [("12", 2)]
+
+
+def test_envelopes_must_be_one_strict_json_object(spark):
+    line = '1.2.3.4 - - [02/Mar/2026:01:00:00 +0000] \\"GET /a HTTP/1.1\\" 200 5 \\"-\\" \\"x\\"'
+    good = '{"message": "' + line + '"}'
+    # Made-up damaged records: text after the object, a line end inside the message, single quotes.
+    bad = [good + " junk", '{"message": "' + line + '\\n"}', "{'message': '" + line.replace("\\", "") + "'}", None, "[1]"]
+    rows = spark.createDataFrame([(str(i), x) for i, x in enumerate([good, *bad])], "sequence_number string, data string")
+    assert {r.sequence_number for r in parse_log_records(rows).where("parse_ok").collect()} == {"0"}
+
+
+def test_every_payment_has_an_amount_or_is_corrupt(spark):
+    amounts = ["12d", "NaN", "Infinity", "1e999", "1e25", "1e60", "-3.005", ".5", "7."]
+    lines = spark.createDataFrame([("f", i, f"a,b,{x}") for i, x in enumerate(amounts)], "file_name string, line_no int, line string")
+    found = payments.clean_transactions(payments.parse_payment_lines(lines)).orderBy("line_no").collect()
+    assert [r.amount is None for r in found] == [r.corrupt_record is not None for r in found] == [True] * 4 + [False] * 5
+    assert [found[6].amount, found[7].amount, found[8].amount] == ["-3.01", "0.50", "7.00"]
+
+
+def test_json_keys_that_differ_in_case_only(spark):
+    rows = spark.createDataFrame([(1, '{"Temp": 1, "temp": 2, "At": {"X": 3, "x": 4}}'), (2, '{"temp": 5}')], "id int, j string")
+    found = json_text_columns(rows, "j", ["id"]).orderBy("id").collect()
+    assert [(r.temp, r.at_x) for r in found] == [("1", "3"), ("5", None)]
