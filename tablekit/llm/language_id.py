@@ -82,18 +82,22 @@ class ByteLanguageNetwork:
         grads["out"], grads["bias"] = np.einsum("tlb,thb->lh", wrong, states, optimize=True), wrong.sum(axis=(0, 2))[:, None]
         on_states = np.einsum("lh,tlb->thb", w["out"], wrong, optimize=True)
         for way, part in (("ahead", on_states[:, :n]), ("back", on_states[::-1, n:])):
-            flow = np.zeros_like(part[0])
+            rows, state, update, reset, fresh = (np.stack(x) for x in zip(*tapes[way]))
+            to_fresh, to_update, to_reset, stays = update * (1 - fresh**2), (fresh - state) * update * (1 - update), state * reset * (1 - reset), 1 - update
+            back_new, back_gates = w[f"{way}_new"].T.copy(), w[f"{way}_gates"].T.copy()
+            flow, on_inputs = np.zeros_like(state[0]), np.empty((steps, 3 * n, data.shape[1]), np.float32)
             for t in range(steps - 1, -1, -1):
-                row, state, update, reset, fresh = tapes[way][t]
-                flow = flow + part[t]
-                on_fresh = flow * update * (1 - fresh**2)
-                on_reset_state = w[f"{way}_new"].T @ on_fresh
-                on_gates = np.concatenate([flow * (fresh - state) * update * (1 - update), on_reset_state * state * reset * (1 - reset)])
-                grads[f"{way}_new"] += on_fresh @ (reset * state).T
-                grads[f"{way}_gates"] += on_gates @ state.T
-                for k, x in enumerate(np.concatenate([on_gates, on_fresh])):
-                    grads[f"{way}_in"][k] += np.bincount(row, x, 257).astype(np.float32)
-                flow = flow * (1 - update) + on_reset_state * reset + w[f"{way}_gates"].T @ on_gates
+                on_update, on_reset, on_fresh = on_inputs[t].reshape(3, n, -1)
+                flow += part[t]
+                np.multiply(flow, to_fresh[t], out=on_fresh)
+                on_reset_state = back_new @ on_fresh
+                np.multiply(flow, to_update[t], out=on_update)
+                np.multiply(on_reset_state, to_reset[t], out=on_reset)
+                flow = flow * stays[t] + on_reset_state * reset[t] + back_gates @ on_inputs[t, : 2 * n]
+            grads[f"{way}_new"] = np.tensordot(on_inputs[:, 2 * n :], reset * state, ((0, 2), (0, 2)))
+            grads[f"{way}_gates"] = np.tensordot(on_inputs[:, : 2 * n], state, ((0, 2), (0, 2)))
+            for k in range(3 * n):
+                grads[f"{way}_in"][k] = np.bincount(rows.ravel(), on_inputs[:, k].ravel(), 257)
         return grads
 
     def train(self, data: np.ndarray, labels: np.ndarray, steps: int, batch: int = 256, rate: float = 0.02) -> None:
