@@ -224,9 +224,10 @@ def run_payment_folder_stream(spark: SparkSession, landing: str, out_root: str,
     return out
 
 
-def payment_stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed payment lines, tidy them and append to a CSV folder;
+def payment_stream_clean(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Stream the landed payment lines, oldest file first and a bounded number
+    of files in each micro-batch, tidy them and append to a CSV folder;
     returns the folder read back."""
     root = work_path(spark, "payment_stream_clean")
-    out = run_payment_stream(table_stream(spark, data_dir, "payment_files"), root)
+    out = run_payment_stream(table_stream(spark, data_dir, "payment_files", max_files_per_trigger=max_files_per_trigger), root)
     return csv_read(spark, out, CLEAN_SCHEMA, header=True, null_value=NULL_TOKEN, escape='"')

@@ -17,11 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, registering one if unset."""
+    """Return the session's shared checkpoint folder.
+
+    If none is set, a local session gets a temporary one; on a cluster, whose
+    machines do not share their disks, that is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="tablekit-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
