@@ -8,7 +8,7 @@ records count as invalid rather than half-read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions import compute_once
@@ -212,3 +212,42 @@ def device_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
         "device_id", F.col("_r.id").alias("id"), F.timestamp_seconds("_r.timestamp").alias("reading_time"),
         *[F.col(f"_r.{c}").alias(c) for c in ["temp", "signal", "battery_level", "c02_level"]],
     )
+
+
+DEVICE_READING_GAPS_SQL = f"""
+SELECT device_id, to_timestamp(prev) AS gap_start, to_timestamp(ts) AS gap_end, ts - prev AS gap_seconds FROM (
+  SELECT device_id, ts, lag(ts) OVER (PARTITION BY device_id ORDER BY ts) AS prev FROM (
+    SELECT DISTINCT {_int_field('device_id')} AS device_id, {_int_field('timestamp')} AS ts FROM {_FEED}
+  ) WHERE device_id IS NOT NULL AND ts BETWEEN 0 AND 253402300799
+) WHERE ts - prev > 1800
+"""
+
+
+def reading_gaps(times: DataFrame, limit: int) -> DataFrame:
+    """Pairs of neighbouring ``timestamp`` seconds of a ``device_id`` that lie
+    more than ``limit`` seconds apart.
+
+    Times are first gathered per device and day. A day has 86,400 seconds, so
+    no task holds more than that of one device however often it reports; only
+    each day's first and last time and its gaps go on to be ordered by device.
+    """
+    t, last = F.col("t"), F.element_at("t", -1)
+    pairs = F.zip_with(F.slice(t, 1, F.size(t) - 1), F.slice(t, 2, F.size(t)), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    days = (
+        times.groupBy("device_id", F.floor(F.col("timestamp") / 86400).alias("day"))
+        .agg(F.sort_array(F.collect_set("timestamp")).alias("t"))
+        .select("device_id", "day", t[0].alias("first"), last.alias("last"), F.filter(pairs, lambda p: p.b - p.a > limit).alias("within"))
+    )
+    before = F.lag("last").over(Window.partitionBy("device_id").orderBy("day"))
+    overnight = F.array(F.struct(F.col("before").alias("a"), F.col("first").alias("b")))
+    gaps = days.withColumn("before", before).select("device_id", F.explode(F.concat("within", overnight)).alias("gap"))
+    return gaps.filter(F.col("gap.b") - F.col("gap.a") > limit).select("device_id", "gap.a", "gap.b")
+
+
+def device_reading_gaps(spark: SparkSession, data_dir: str, limit: int = 1800) -> DataFrame:
+    """The times at which each device fell silent for more than ``limit`` seconds."""
+    d = compute_once(device_feed(spark, data_dir), ["id"], r=parse_json(F.col("json_string"), "device_id bigint, timestamp bigint"))
+    times = d.select("r.*").filter(F.col("device_id").isNotNull() & F.col("timestamp").between(0, 253402300799))
+    return reading_gaps(times, limit).select(
+        "device_id", F.timestamp_seconds("a").alias("gap_start"), F.timestamp_seconds("b").alias("gap_end"), (F.col("b") - F.col("a")).alias("gap_seconds")
+    )

@@ -299,11 +299,11 @@ def group_response_counts(decoded: DataFrame) -> DataFrame:
 
 
 def run_group_response_counts(spark: SparkSession, data_dir: str, out_root: str, trigger=None,
-                              echo_rows: int = 0, jdbc_url: str | None = None, jdbc_table: str | None = None) -> str:
+                              echo: bool = False, jdbc_url: str | None = None, jdbc_table: str | None = None) -> str:
     """Stream the topic, keep running counts in update mode and append each
     micro-batch's changed counts with its batch id to a changelog table: a
     database table when ``jdbc_url`` and ``jdbc_table`` are given, otherwise
-    a changelog folder under ``out_root``. With ``echo_rows`` the changed
+    a changelog folder under ``out_root``. With ``echo`` the changed
     counts are also printed. The checkpoint under ``out_root`` lets a restart
     continue without losing or double-counting messages. Returns the
     changelog path (or table). For a live topic pass
@@ -315,7 +315,7 @@ def run_group_response_counts(spark: SparkSession, data_dir: str, out_root: str,
         target = jdbc_table
     else:
         target = f"{out_root}/changelog"
-        writer = changelog_writer(target, echo_rows=echo_rows)
+        writer = changelog_writer(target, echo=echo)
     fan_out(counts, {"rsvp_counts_changelog": foreach_batch(writer)}, f"{out_root}/checkpoints", output_mode="update",
             trigger=trigger)
     return target
@@ -324,7 +324,7 @@ def run_group_response_counts(spark: SparkSession, data_dir: str, out_root: str,
 def rsvp_group_response_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running RSVP counts per group location and response, read back as the
     latest value per key of the published changelog."""
-    log = run_group_response_counts(spark, data_dir, work_path(spark, "rsvp_group_response_counts"), echo_rows=5)
+    log = run_group_response_counts(spark, data_dir, work_path(spark, "rsvp_group_response_counts"), echo=True)
     return latest_per_key(read_changelog(spark, log), GROUP_LOCATION_KEYS).select(
         *GROUP_LOCATION_KEYS, "response_count"
     )
@@ -411,3 +411,44 @@ def rsvp_topics_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     flat = json_normalize(base, "topics", ["kafka_partition", "kafka_offset", "rsvp_id", "group_id"], sep="_")
     return flat.select("kafka_partition", "kafka_offset", "rsvp_id", "group_id",
                        F.col("topics_urlkey").alias("urlkey"), F.col("topics_topic_name").alias("topic_name"))
+
+
+RSVP_TWO_STORE_STREAM_SQL = f"""
+SELECT {_x('$.group.group_id')} AS group_id, {_x('$.response')} AS response,
+       CAST(count({_x('$.response')}) AS BIGINT) AS response_count, count(*) AS detail_count,
+       max(kafka_ts) AS last_kafka_ts
+FROM {_MESSAGES} GROUP BY 1, 2
+"""
+
+
+def run_two_store_stream(spark: SparkSession, data_dir: str, out_root: str, trigger=None) -> tuple[str, str]:
+    """Feed a store of message details and a store of running counts from the
+    same stream; returns both folders.
+
+    Each store has its own checkpoint and replaces a batch that is replayed,
+    so one may fail or restart without losing or repeating rows in the other.
+    """
+    decoded = decode_messages(table_stream(spark, data_dir, "rsvp_stream"))
+    details = decoded.select(F.col("m.group.group_id").alias("group_id"), "kafka_partition", "kafka_offset", "kafka_ts", F.col("m").alias("message"))
+    counts = running_counts(
+        decoded.select(F.col("m.group.group_id").alias("group_id"), F.col("m.response").alias("response")), ["group_id", "response"], "response", "response_count"
+    )
+    stores = f"{out_root}/details", f"{out_root}/counts"
+    started = fan_out(details, {"rsvp_detail_store": foreach_batch(changelog_writer(stores[0]))}, f"{out_root}/checkpoints", "append", trigger, wait=False)
+    started += fan_out(counts, {"rsvp_count_store": foreach_batch(changelog_writer(stores[1], echo=True))}, f"{out_root}/checkpoints", "update", trigger, wait=False)
+    if not trigger:
+        for query in started:
+            query.awaitTermination()
+    return stores
+
+
+def rsvp_two_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group and response, what the detail store and the count store hold
+    after one stream has fed both."""
+    details, counts = run_two_store_stream(spark, data_dir, work_path(spark, "rsvp_two_store_stream"))
+    keys = ["group_id", "response"]
+    held = read_changelog(spark, details).groupBy("group_id", F.col("message.response").alias("response")).agg(
+        F.count("*").alias("detail_count"), F.max("kafka_ts").alias("last_kafka_ts")
+    )
+    both = latest_per_key(read_changelog(spark, counts), keys).unionByName(held, allowMissingColumns=True)
+    return both.groupBy(*keys).agg(*[F.max(c).alias(c) for c in ["response_count", "detail_count", "last_kafka_ts"]])

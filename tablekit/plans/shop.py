@@ -21,7 +21,7 @@ from tablekit.operators.nested import explode_delimited, nest_children
 from tablekit.operators.quality import column_diff, quality_report, table_diff
 from tablekit.operators.setops import except_rows, union_tagged
 from tablekit.session import work_path
-from tablekit.sources.files import NULL_TOKEN, csv_read, external_text_table, lines_to_table
+from tablekit.sources.files import NULL_TOKEN, csv_read, external_text_table, lines_to_table, partitioned_table
 from tablekit.sources.tables import load_table
 
 SHOPPER_COLUMNS = ["id", "email", "language", "location"]
@@ -268,3 +268,85 @@ def shoppers_count_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_non_empty(shoppers(spark, data_dir).select(*SHOPPER_COLUMNS)).select(
         "name", F.col("count").cast("bigint")
     )
+
+
+PURCHASES_PRODUCT_CATALOGUE_SQL = r"""
+WITH b AS (
+  SELECT product_id, description AS d,
+         CASE WHEN contains(description, chr(9))
+              THEN trim(substr(description, strpos(description, chr(9)) + 1), E' \t\r\n') ELSE '' END AS brand
+  FROM purchases
+),
+i AS (
+  SELECT product_id, brand,
+         lower(trim(regexp_replace(CASE WHEN brand = '' THEN d ELSE replace(trim(d, E' \t\r\n'), brand, '') END,
+                                   '[ \t\r\n]+', ' ', 'g'))) AS item
+  FROM b
+),
+n AS (
+  SELECT product_id, item, row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, item) AS r
+  FROM i WHERE regexp_matches(item, '[\p{L}\p{N}]') GROUP BY product_id, item
+)
+SELECT i.product_id, any_value(n.item) AS item,
+       count(DISTINCT CASE WHEN regexp_matches(i.item, '[\p{L}\p{N}]') THEN i.item END) AS n_items,
+       count(DISTINCT nullif(i.brand, '')) AS n_brands, count(*) AS n_purchases
+FROM i LEFT JOIN n ON n.product_id = i.product_id AND n.r = 1 GROUP BY i.product_id
+"""
+
+
+def purchases_product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean item name per product, from descriptions such as
+    ``Tent<TAB>Brand``: the name most of its purchases have once the brand is
+    taken out, with the numbers of different names and brands.
+
+    Names and brands are counted in one aggregate, so a product with a large
+    share of all purchases is reduced before it meets in one task.
+    """
+    space = F.lit(" \t\r\n")
+    text, tab = F.coalesce("description", F.lit("")), F.instr(F.coalesce("description", F.lit("")), "\t")
+    brand = F.when(tab > 0, F.btrim(F.substring(text, tab + 1, F.length(text)), space)).otherwise("")
+    branded = purchases(spark, data_dir).select("product_id", F.btrim(text, space).alias("text"), brand.alias("brand"))
+    item = F.lower(F.trim(F.regexp_replace(F.replace("text", "brand", F.lit("")), "[ \t\r\n]+", " ")))
+    item = F.when(item.rlike(r"[\p{L}\p{N}]"), item).otherwise("")
+    words = branded.select("product_id", F.posexplode(F.array(item, "brand")).alias("is_brand", "word"))
+    counts = words.groupBy("product_id", "is_brand", "word").agg(F.count("*").alias("n"))
+    named = (F.col("is_brand") == 0) & (F.col("word") != "")
+    return counts.groupBy("product_id").agg(
+        F.min(F.when(named, F.struct((-F.col("n")).alias("n"), "word")))["word"].alias("item"),
+        F.count_if(named).alias("n_items"),
+        F.count_if((F.col("is_brand") == 1) & (F.col("word") != "")).alias("n_brands"),
+        F.sum(F.when(F.col("is_brand") == 0, F.col("n"))).alias("n_purchases"),
+    )
+
+
+SHOP_SALES_BY_COUNTRY_SQL = """
+WITH s AS (SELECT id, min(nullif(upper(trim(location)), '')) AS country FROM shoppers GROUP BY id)
+SELECT coalesce(s.country, 'UNKNOWN') AS country, count(*) AS n_purchases, count(DISTINCT p.user_id) AS n_buyers,
+       CAST(coalesce(sum(CASE WHEN trim(replace(replace(amount, '$', ''), ',', '')) <> ''
+                              THEN TRY_CAST(replace(replace(amount, '$', ''), ',', '') AS DECIMAL(18, 2)) END), 0)
+            AS DECIMAL(28, 2)) AS revenue
+FROM purchases p LEFT JOIN s ON s.id = p.user_id GROUP BY 1
+"""
+
+
+def shop_sales_by_country(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Save every purchase with its buyer's country as a catalog table
+    partitioned by country, and report purchases, buyers and revenue from it.
+
+    Buyers that are not on file or have no location count as ``UNKNOWN``. An
+    id on file more than once takes its first location in text order. Without
+    ``table`` each run makes a table of its own; an existing table is an error.
+    """
+    country = F.upper(F.trim("location"))
+    on_file = shoppers(spark, data_dir).groupBy(F.col("id").alias("user_id")).agg(F.min(F.when(country != "", country)).alias("country"))
+    sales = purchases(spark, data_dir).join(on_file, "user_id", "left").select(
+        "transaction_id", "product_id", "user_id", parse_money(F.col("amount")).alias("amount_value"),
+        F.coalesce("country", F.lit("UNKNOWN")).alias("country"),
+    )
+    table = table or f"sales_by_country_{uuid.uuid4().hex[:12]}"
+    partitioned_table(sales.hint("rebalance", "country"), table, ["country"])
+    return spark.table(table).groupBy("country").agg(
+        F.count("*").alias("n_purchases"),
+        F.count_distinct("user_id").alias("n_buyers"),
+        F.coalesce(F.sum("amount_value"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+    )

@@ -51,14 +51,23 @@ def write_batch(batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet"
     )
 
 
-def changelog_writer(path: str, fmt: str = "parquet", echo_rows: int = 0) -> Callable[[DataFrame, int], None]:
+def changelog_writer(path: str, fmt: str = "parquet", echo: bool = False) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function appending each batch's changed rows with its
-    ``batch_id``; with ``echo_rows`` the changed rows are also printed."""
+    ``batch_id``; with ``echo`` every changed row is also printed, as JSON.
+
+    Printed rows reach the console one partition at a time."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, path, fmt)
-        if echo_rows:
-            batch.show(echo_rows, truncate=False)
+        if not echo:
+            write_batch(batch, batch_id, path, fmt)
+            return
+        batch.persist()
+        try:
+            write_batch(batch, batch_id, path, fmt)
+            for row in batch.select(F.to_json(F.struct("*"))).toLocalIterator():
+                print(row[0])
+        finally:
+            batch.unpersist()
 
     return write
 

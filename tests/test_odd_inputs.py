@@ -8,10 +8,12 @@ from tablekit.functions.logs import parse_log_records
 from tablekit.functions.text import split_outside_quotes
 from tablekit.operators.hierarchy import ancestor_paths
 from tablekit.operators.nested import json_text_columns
-from tablekit.plans import payments
+from tablekit.plans import payments, rsvp
+from tablekit.plans.devices import reading_gaps
 from tablekit.plans.rsvp import rsvp_json_infer
 from tablekit.plans.words import document_word_count
 from tablekit.sources.files import bucketed_write
+from tablekit.streaming.sinks import latest_per_key, read_changelog
 
 
 def test_very_long_quoted_text(spark):
@@ -67,3 +69,19 @@ def test_json_keys_that_differ_in_case_only(spark):
     rows = spark.createDataFrame([(1, '{"Temp": 1, "temp": 2, "At": {"X": 3, "x": 4}}'), (2, '{"temp": 5}')], "id int, j string")
     found = json_text_columns(rows, "j", ["id"]).orderBy("id").collect()
     assert [(r.temp, r.at_x) for r in found] == [("1", "3"), ("5", None)]
+
+
+def test_reading_gaps_within_a_day_and_over_days(spark):
+    seconds = [0, 1800, 3601, 3601, 86399, 86400, 300000]
+    rows = [(1, s) for s in seconds] + [(2, 5)]
+    found = reading_gaps(spark.createDataFrame(rows, "device_id long, timestamp long"), 1800).collect()
+    assert sorted(map(tuple, found)) == [(1, 1800, 3601), (1, 3601, 86399), (1, 86400, 300000)]
+
+
+def test_two_stores_hold_each_message_once_after_a_restart(spark, small_dir, scratch):
+    for _ in range(2):
+        details, counts = rsvp.run_two_store_stream(spark, small_dir, scratch)
+    n = rsvp.decode_messages(rsvp.rsvp_stream(spark, small_dir)).count()
+    assert read_changelog(spark, details).count() == n
+    stored = latest_per_key(read_changelog(spark, counts), ["group_id", "response"])
+    assert stored.filter("response is not null").agg({"response_count": "sum"}).first()[0] == read_changelog(spark, details).filter("message.response is not null").count()
