@@ -48,8 +48,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_toxicity(spark: SparkSession, data_dir: str) -> toxicity.FactorizationMachine:
     """Fit the toxicity model to the labelled documents outside the held-out fifth."""
     docs, labels = load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels")
-    labelled = docs.where(fold("doc_id") != 0).select("doc_id", "text").join(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id")
-    return toxicity.train_toxicity(labelled)
+    return toxicity.train_toxicity(docs.where(fold("doc_id") != 0), labels.where(fold("doc_id") != 0))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

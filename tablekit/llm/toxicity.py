@@ -90,21 +90,22 @@ class FactorizationMachine:
                 self.table[used] -= (rate * slope / np.sqrt(seen[used])).astype(np.float32)
 
 
-def train_toxicity(labelled: DataFrame, per_label: int = 6000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> FactorizationMachine:
+def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 6000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> FactorizationMachine:
     """A machine fitted to about ``per_label`` texts labelled 1 and as many labelled 0.
 
-    Null labels are not used; a null text counts as empty. Without labels every text scores one half.
+    The sample is taken from ``labels`` before any text is read, so only its ids, a bounded
+    number, are sent to the tasks that read ``docs``. Null labels are not used; a null text
+    counts as empty. Without labels every text scores one half.
     """
-    rows = id_and_bytes(labelled, id_col, text_col).select("id", "text")
-    labels = labelled.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("label"))
-    sample = labelled_sample(labels.withColumn("text", F.coalesce("text", F.lit(b""))), "label", per_label)
+    known = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("label")).distinct()
+    sample = id_and_bytes(docs, id_col, text_col).join(F.broadcast(labelled_sample(known, "label", per_label)), "id").select("id", "text", "label")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches):
             slots, counts = term_slots(texts)
             yield pa.RecordBatch.from_arrays([part.column("id"), part.column("label"), pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), pa.array(slots))], ["id", "label", "slots"])
 
-    found = sample.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, label int, slots array<int>").toArrow().sort_by("id")
+    found = sample.mapInArrow(run, f"id {sample.schema['id'].dataType.simpleString()}, label int, slots array<int>").toArrow().sort_by("id")
     machine = FactorizationMachine()
     if len(found):
         machine.train([x.values.to_numpy() for x in found["slots"]], found["label"].to_numpy().astype(np.float64))
