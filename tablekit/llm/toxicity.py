@@ -1,13 +1,15 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-Terms are the beginnings of words, hashed to a fixed number of slots. Each
-slot has a weight and a small vector; the product of two terms' vectors scores
-their joint presence, which single weights cannot express. The machine is
-fitted to a bounded sample of labelled texts.
+Terms are whole words and their beginnings, which inflected forms share, hashed
+to a fixed number of slots; scripts written without spaces give character
+n-grams instead. Each slot has a weight and a small vector; the product of two
+terms' vectors scores their joint presence, which single weights cannot
+express. The machine is fitted to a bounded sample of labelled texts.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,30 +22,55 @@ from tablekit.llm.batches import id_and_bytes, slices
 from tablekit.llm.sampling import labelled_sample
 
 SLOT_BITS = 20
-TERM_BYTES = (4, 6)
-#: A-Z as a-z; every other ASCII byte that is no letter as 0.
-LETTERS = np.array([b | 32 if chr(b).isalpha() and b < 128 else b * (b > 127) for b in range(256)], np.uint8)
+#: Characters of a word's beginnings that are terms besides the whole word.
+BEGINNINGS = (4, 6)
+#: Characters of the n-grams of scripts without spaces.
+NGRAMS = (1, 2, 3)
+#: Scripts without spaces between words: Thai and Lao, Myanmar, Khmer, Tai and Balinese, kana and Han.
+UNSPACED = (
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F), (0x3005, 0x3007), (0x3040, 0x312F), (0x31A0, 0x31FF),
+    (0x3400, 0x4DBF), (0x4E00, 0xA4CF), (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF),
+)
+#: Letters, marks and digits in lower case; every other character as 0. None is assigned from 0x40000 on but selectors and private ones.
+LETTERS = np.array([ord(chr(c).lower()[0]) if unicodedata.category(chr(c))[0] in "LMN" else 0 for c in range(0x40000)], np.uint32)
+#: 0 for characters outside words, 2 for scripts without spaces, 1 for all others.
+KINDS = (LETTERS != 0).astype(np.int8)
+for _first, _last in UNSPACED:
+    KINDS[_first : _last + 1] *= 2
+STEP = 0x9E3779B97F4A7C15
+STEP_BACK = pow(STEP, -1, 1 << 64)
 
 
 def term_slots(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct term slots of each text, joined, and how many each text has.
 
-    A term is the first four or six bytes of a word (shorter words whole).
+    A word is a run of letters, marks and digits. It is a term, and so are its first four and
+    six characters. Where a script has no spaces, every one to three characters in a row are.
     """
-    ends = np.cumsum([len(t) + 1 for t in texts])
-    data = LETTERS[np.frombuffer(b"\0".join([*texts, b"\0" * 8]), np.uint8)]
-    begins = np.flatnonzero((data[1:] != 0) & (data[:-1] == 0)) + 1
-    if len(data) and data[0]:
-        begins = np.r_[0, begins]
-    owner = np.searchsorted(ends, begins, side="right").astype(np.int64)
-    term, alive, found = np.zeros(len(begins), np.uint64), np.ones(len(begins), bool), []
-    for k in range(max(TERM_BYTES)):
-        byte = data[begins + k]
-        alive &= byte != 0
-        term = term << np.uint64(8) | (byte * alive).astype(np.uint64)
-        if k + 1 in TERM_BYTES:
-            mixed = (term ^ term >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15 + 2 * k) >> np.uint64(64 - SLOT_BITS)
-            found.append(owner << SLOT_BITS | mixed.astype(np.int64))
+    read = [t.decode("utf-8", "replace") for t in texts]
+    ends = np.cumsum([len(t) + 1 for t in read])
+    data = np.minimum(np.frombuffer("\0".join([*read, ""]).encode("utf-32-le"), np.uint32), len(LETTERS) - 1)
+    kinds = KINDS[data]
+    edges = np.flatnonzero(np.diff(kinds, prepend=0, append=0))
+    begins, stops = edges[:-1], edges[1:]
+    spaced = kinds[begins] == 1
+    words, word_stops = begins[spaced], stops[spaced]
+    single = np.flatnonzero(kinds == 2)
+    run_stops = stops[np.searchsorted(begins, single, side="right") - 1]
+    spans = [(words, word_stops), *((words, np.minimum(words + n, word_stops)) for n in BEGINNINGS)]
+    for n in NGRAMS:
+        whole = single + n <= run_stops
+        spans.append((single[whole], single[whole] + n))
+
+    # Sums of characters times powers of an odd number; a span's difference, divided by the power at its start, is its hash wherever it stands.
+    powers = np.cumprod(np.r_[np.uint64(1), np.full(len(data), STEP, np.uint64)])
+    sums = np.r_[np.uint64(0), np.cumsum(LETTERS[data] * powers[:-1])]
+    back = np.cumprod(np.r_[np.uint64(1), np.full(len(data), STEP_BACK, np.uint64)])
+    found = []
+    for first, last in spans:
+        term = (sums[last] - sums[first]) * back[first]
+        slot = (term ^ term >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - SLOT_BITS)
+        found.append(np.searchsorted(ends, first, side="right") << SLOT_BITS | slot.astype(np.int64))
     keys = np.unique(np.concatenate(found))
     return (keys & (1 << SLOT_BITS) - 1).astype(np.int32), np.bincount(keys >> SLOT_BITS, minlength=len(texts))
 
@@ -70,8 +97,13 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self._sums(slots, counts)[0], -30, 30)))
 
     def train(self, texts: list[np.ndarray], labels: np.ndarray, epochs: int = 8, batch: int = 128, rate: float = 0.1, decay: float = 1e-3) -> None:
-        """Fit to texts, each an array of slots, by AdaGrad on the log loss."""
+        """Fit to texts, each an array of slots, by AdaGrad on the log loss.
+
+        Slots in few texts take smaller steps, or the machine would learn texts by their rare words.
+        """
         rng, seen = np.random.default_rng(5), np.full(self.table.shape, 1e-2, np.float32)
+        uses = np.bincount(np.concatenate(texts), minlength=len(self.table))
+        pace = (rate * uses / (uses + 0.01 * len(texts)))[:, None]
         share = np.clip(labels.mean(), 0.001, 0.999)
         self.bias = float(np.log(share / (1 - share)))
         for _ in range(epochs):
@@ -87,7 +119,7 @@ class FactorizationMachine:
                 used, place = np.unique(slots, return_inverse=True)
                 slope = np.stack([np.bincount(place, each[:, k]) for k in range(each.shape[1])], axis=1) / len(some) + decay * self.table[used]
                 seen[used] += slope**2
-                self.table[used] -= (rate * slope / np.sqrt(seen[used])).astype(np.float32)
+                self.table[used] -= (pace[used] * slope / np.sqrt(seen[used])).astype(np.float32)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 6000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> FactorizationMachine:

@@ -67,6 +67,18 @@ def test_interactions_that_weights_alone_miss():
     assert ((machine.probability(slots, counts) > 0.5) == labels).all()
 
 
+def test_terms_cover_whole_words_of_every_script():
+    """Made-up insults: each must give its own terms wherever it stands."""
+
+    def terms(text: str) -> set[int]:
+        return set(toxicity.term_slots([b"before", text.encode(), b""])[0][toxicity.term_slots([b"before"])[1][0] :].tolist())
+
+    for text, insult in (("you fool\u2014idiot", "IDIOT"), ("\u201cmoron\u201d", "moron"), ("Ты ДУРАК\u2026", "дурак"), ("你真是个白痴吗", "白痴"), ("你是idiot吗", "idiot"), ("คุณมันโง่มาก", "โง่")):
+        assert terms(insult) and terms(insult) <= terms(text), text
+    assert terms("incompetent") != terms("incomplete")
+    assert toxicity.term_slots([b"", b"\xff \xe4", b"a"])[1].tolist() == [0, 0, 1]
+
+
 def test_toxicity_scores(spark, small_dir):
     found = jobs.document_toxicity(spark, small_dir).join(jobs.load_table(spark, small_dir, "labels"), "doc_id").toPandas()
     assert found.score.between(0, 1).all() and (found.predicted == found.toxic).mean() > 0.9
