@@ -143,21 +143,27 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _pieces(texts: list[bytes], number: dict[bytes, int]) -> list[np.ndarray]:
-    """Texts as symbol sequences of at most ``PIECE`` tokens."""
-    found = []
-    for text in texts:
-        words = tokens(text)
-        symbols = np.fromiter(map(number.__getitem__, words), np.int32, len(words))
-        found += [symbols[k : k + PIECE] for k in range(0, len(symbols), PIECE)]
-    return found
+def _pieces(texts: list[np.ndarray]) -> list[np.ndarray]:
+    """Symbol sequences cut into pieces of at most ``PIECE`` tokens."""
+    return [symbols[k : k + PIECE] for symbols in texts for k in range(0, len(symbols), PIECE)]
 
 
-def train(docs: DataFrame, word_counts: DataFrame, passes: int = 2, first_texts: int = 1000, first_passes: int = 15) -> MarkovModel:
+def _numbered(docs: DataFrame, words: dict[bytes, int]) -> DataFrame:
+    """The symbols of each text, as the bytes of 32-bit numbers in a column ``symbols``."""
+    sent = docs.sparkSession.sparkContext.broadcast(words)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = sent.value.__getitem__
+        for _, texts in slices(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([np.fromiter(map(number, tokens(t)), np.int32).tobytes() for t in texts], pa.binary())], ["symbols"])
+
+    return docs.mapInArrow(run, "symbols binary")
+
+
+def train(docs: DataFrame, word_counts: DataFrame, passes: int = 17) -> MarkovModel:
     """Train on every text of ``docs`` (columns ``id`` and ``text``), whose ``count_words`` are ``word_counts``.
 
-    About ``first_texts`` texts (20,000 bytes of each), taken by a hash of their id, give the states a
-    beginning on the driver; each of the ``passes`` then counts over all texts.
+    The states begin as random variations of the corpus-wide word counts; each of the ``passes`` counts over all texts.
     """
     spark = docs.sparkSession
     kind = F.pmod(F.crc32(F.substring("word", -2, 2)), F.lit(ENDINGS)).cast("int")
@@ -177,21 +183,15 @@ def train(docs: DataFrame, word_counts: DataFrame, passes: int = 2, first_texts:
     rng = np.random.default_rng(17)
     start, move = np.full(STATES, 1 / STATES), _shares(np.eye(STATES) * 20, 1.0)
     emit = _shares((overall[:, None] * rng.gamma(2.0, 0.5, (len(overall), STATES))).T, 1e-12).T.copy()
-    n_texts = max(1, int(counts[words[END]]))
-    place = F.pmod(F.xxhash64(F.col("id").cast("string"), F.lit("first")), F.lit(1_000_003)) / 1_000_003
-    sample = sorted(bytes(r.text) for r in docs.where(place < first_texts / n_texts).select(F.substring("text", 1, 20_000).alias("text")).collect())
-    if sample:
-        pieces = _pieces(sample, words)
-        for _ in range(first_passes):
-            start, move, emit = _update(*expected_counts(start, move, emit, pieces), overall)
+    numbered = stored(_numbered(docs, words), "symbols")
     for _ in range(passes):
-        sent = spark.sparkContext.broadcast((start, move, emit.astype(np.float32), words))
+        sent = spark.sparkContext.broadcast((start, move, emit.astype(np.float32)))
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            start, move, emit, words = sent.value
+            start, move, emit = sent.value
             sums = None
-            for _, texts in slices(batches):
-                new = expected_counts(start, move, emit, _pieces(texts, words))
+            for _, texts in slices(batches, "symbols"):
+                new = expected_counts(start, move, emit, _pieces([np.frombuffer(t, np.int32) for t in texts]))
                 sums = new if sums is None else tuple(a + b for a, b in zip(sums, new))
             if sums is not None:
                 rows = np.concatenate([sums[0][None], sums[1], sums[2]])
@@ -199,7 +199,8 @@ def train(docs: DataFrame, word_counts: DataFrame, passes: int = 2, first_texts:
                 yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(x) for x in rows[used].T)], ["row", *(f"s{k}" for k in range(STATES))])
 
         schema = "row long, " + ", ".join(f"s{k} double" for k in range(STATES))
-        found = docs.mapInArrow(run, schema).groupBy("row").agg(*(F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES))).toArrow()
+        found = numbered.mapInArrow(run, schema).groupBy("row").agg(*(F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES))).toArrow()
+        sent.destroy()
         rows = np.zeros((1 + STATES + len(emit), STATES))
         if len(found):
             rows[found["row"].to_numpy()] = np.stack([found[f"s{k}"].to_numpy() for k in range(STATES)], axis=1)

@@ -35,6 +35,20 @@ def test_language_model_on_held_out_documents(spark, small_dir):
     assert math.isclose(rows[rows.doc_id == one.doc_id].base_score.iloc[0], score, rel_tol=1e-9)
 
 
+def test_every_training_pass_counts_all_texts(spark):
+    """Made-up texts, more than a thousand; the same passes over all of them at once must give the same model."""
+    texts = [f"{'a b' if k % 3 else 'c d'} {'e' * (k % 7 + 1)} " * (k % 5) for k in range(3000)]
+    docs = spark.createDataFrame([(k, t.encode()) for k, t in enumerate(texts)], "id long, text binary")
+    counts = hidden_markov.count_words(docs)
+    begun, model = (hidden_markov.train(docs, counts, passes=n) for n in (0, 3))
+    sequences = [np.array([begun.words[w] for w in hidden_markov.tokens(t.encode())], np.int32) for t in texts]
+    overall = (begun.counts + 0.5) / (begun.counts + 0.5).sum()
+    start, move, emit = begun.start, begun.move, begun.emit
+    for _ in range(3):
+        start, move, emit = hidden_markov._update(*hidden_markov.expected_counts(start, move, emit, sequences), overall)
+    assert np.allclose(model.move, move, atol=1e-4) and np.allclose(model.emit, emit, atol=1e-4)
+
+
 def test_language_network_gradients_and_accuracy(spark, small_dir):
     network = language_id.ByteLanguageNetwork(["a", "b"], hidden=3)
     network.weights = {k: v.astype(np.float64) for k, v in network.weights.items()}
