@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import bpe, decontamination, embedding_dedup, hidden_markov, language_id, simhash, substring_dedup, suffix_dedup, token_counts, toxicity
+from tablekit.llm import bpe, decontamination, embedding_dedup, embedding_whitening, hidden_markov, language_id, simhash, source_divergence, substring_dedup, suffix_dedup, token_counts, toxicity
 from tablekit.llm.batches import id_and_bytes
 from tablekit.llm.sampling import fold
 from tablekit.llm.tables import stored
@@ -90,3 +90,18 @@ def document_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take out of every document the strings of 400 bytes that occur elsewhere too."""
     found = suffix_dedup.remove_repeated_strings(load_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.col("strings.n").alias("n_bytes"), "strings.n_removed", "strings.n_spans", F.sha2("strings.kept", 256).alias("kept_sha256"))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the wording of each source is from the other sources of its language, and the terms that set it apart."""
+    return source_divergence.source_divergences(load_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding.
+
+    Entries are read as whole steps of 1/64, so sums are exact and vectors that
+    differ by less count once in the fit; the shift makes all of them positive.
+    """
+    vectors = embedding_whitening.on_grid(load_table(spark, data_dir, "embeddings"), steps=64, shift=1_000_000)
+    return embedding_whitening.whiten(vectors, most=16)
