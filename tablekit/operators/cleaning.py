@@ -69,19 +69,25 @@ def bulk_regex_replace(df: DataFrame, rules: Sequence[tuple[str, str]], trim: bo
     return df.select(*out)
 
 
-def scoped_regex_replace(df: DataFrame, rules: Sequence[tuple[str, str]], include: Sequence[str]) -> DataFrame:
-    """Apply trimmed rules to ``include`` columns only; after every rule, any
-    string value made only of non-word characters (Unicode-aware) becomes
-    ``''`` in all string columns."""
-    symbols_only = r"(?U)^\W+$"
+# No letter, digit or underscore of any script.
+SYMBOLS_ONLY = r"^[^\p{L}\p{N}_]*\z"
+
+
+def scoped_regex_replace(df: DataFrame, rules: Sequence[tuple[str, str]], include: Sequence[str],
+                         blank: Sequence[str] | None = None) -> DataFrame:
+    """Apply ordered ``(pattern, replacement)`` rules to the ``include`` columns,
+    each value trimmed before every rule; after every rule, a value of the
+    ``blank`` columns (default: every text column) without any letter, digit
+    or underscore becomes ``''``. Nulls stay null."""
+    blank = _string_cols(df) if blank is None else blank
     out = []
     for c in df.columns:
         v = F.col(c)
-        if isinstance(df.schema[c].dataType, StringType):
-            for pat, rep in rules:
-                if c in include:
-                    v = F.regexp_replace(F.trim(v), pat, rep)
-                v = F.when(v.rlike(symbols_only), F.lit("")).otherwise(v)
+        for pat, rep in rules:
+            if c in include:
+                v = F.regexp_replace(F.trim(v), pat, rep)
+            if c in blank:
+                v = F.when(v.rlike(SYMBOLS_ONLY), F.lit("")).otherwise(v)
         out.append(v.alias(c))
     return df.select(*out)
 

@@ -12,12 +12,15 @@ the graph size, and no round collects vertices to the driver.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.session import cut_lineage
 
 BROADCAST_MAX_ROWS = 2_000_000
+# Passes along the edges in each round of the influence scores.
+PASSES = 5
 
 
 def adjacency_to_edges(df: DataFrame, col: str) -> DataFrame:
@@ -86,3 +89,46 @@ def degrees_of_separation(edges: DataFrame, source: int, target: int, max_depth:
         "source", "target", F.col("hops").cast("int"),
         F.when(F.col("hops").isNull(), F.lit(0)).otherwise(F.col("n_hits")).cast("bigint").alias("n_hits"),
     )
+
+
+def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, most_rounds: int = 100) -> DataFrame:
+    """Influence scores ``(vertex, score)`` that add up to 1.
+
+    ``edges`` (src, dst) count once each, ``vertices`` (vertex) lists every
+    vertex. A vertex passes ``damping`` of its score on in equal parts along
+    its edges; one that no edge leaves shares it with all vertices. No score is
+    off by more than ``tolerance`` of its value.
+
+    Up to a common factor the scores solve ``score = 1 + passed on score``.
+    Each round passes the remaining error on a few times and adds the mix of
+    the results that leaves the smallest error, which takes far fewer passes
+    than plain repetition. Only sums over all vertices reach the driver.
+    """
+    vertices = cut_lineage(vertices.select("vertex").where("vertex IS NOT NULL").distinct())
+    known = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL").distinct()
+    links = cut_lineage(known.join(known.groupBy("src").agg((F.lit(damping) / F.count("*")).alias("part")), "src"))
+    passes = [f"x{k}" for k in range(PASSES + 1)]
+    state = vertices.select("vertex", F.lit(0.0).alias("score"), F.lit(1.0).alias("x0"))
+    for _ in range(most_rounds):
+        found, last = state, state.select("vertex", F.col("x0").alias("x"))
+        for name in passes[1:]:
+            last = links.join(last, links["src"] == last["vertex"]).groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("part") * F.col("x")).alias("x"))
+            found = found.unionByName(last.withColumnRenamed("x", name), allowMissingColumns=True)
+        state = cut_lineage(found.groupBy("vertex").agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ["score", *passes]]))
+        products = state.agg(*[F.sum(F.col(a) * F.col(b)) for a in passes for b in passes]).first()
+        gram = np.array([p or 0.0 for p in products]).reshape(len(passes), -1)
+        gone = np.eye(len(passes))[:, :-1] - np.eye(len(passes), k=-1)[:, :-1]  # what adding each pass takes off the error
+        mix = np.linalg.lstsq(gone.T @ gram @ gone, gone.T @ gram[:, 0], rcond=None)[0]
+        combine = lambda weights: sum((F.lit(float(w)) * F.col(c) for w, c in zip(weights, passes)), F.lit(0.0))
+        state = state.select("vertex", (F.col("score") + combine(mix)).alias("score"), combine(np.eye(len(passes))[0] - gone @ mix).alias("x0"))
+        reached = state.agg(F.max(F.abs("x0")).alias("error"), F.sum("score").alias("whole")).first()
+        # Before scaling, an error of e in the equations shifts no score by more than the share e.
+        if (reached.error or 0.0) < tolerance / 2:
+            return state.select("vertex", (F.col("score") / F.lit(reached.whole)).alias("score"))
+    raise RuntimeError(f"no scores within {tolerance} after {most_rounds} rounds")
+
+
+def adjacency_vertices(df: DataFrame, col: str) -> DataFrame:
+    """Every numeric id on the lines of an adjacency list, once, those without neighbours included."""
+    ids = F.split(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""), r"\s+")
+    return df.select(F.explode(F.transform(ids, lambda i: i.try_cast("bigint"))).alias("vertex")).where("vertex IS NOT NULL").distinct()

@@ -310,9 +310,39 @@ def percentile_by_rank(df: DataFrame, col: str, by=None, p: float = 0.5, out: st
 
 
 def running_sum(df: DataFrame, col: str, order, by=None, out: str = "running_sum") -> DataFrame:
-    """Cumulative sum in ``order``; tied rows share a total (RANGE frame)."""
-    w = Window.partitionBy(*_cols(by)).orderBy(*_cols(order))
-    return df.withColumn(out, F.sum(col).over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+    """Cumulative sum in ``order``; tied rows share a total.
+
+    Rows that tie are summed first, so the window sees one row per group and
+    order value however many rows a group has; the totals are joined back."""
+    by, order = _cols(by), _cols(order)
+    numbered = df.select("*", F.struct(*[F.col(b) for b in by], F.lit(0).alias("_all")).alias("_by"), F.struct(*[F.col(o) if isinstance(o, str) else o for o in order]).alias("_at"))
+    ties = numbered.groupBy(F.col("_by").alias("_b"), F.col("_at").alias("_a")).agg(F.sum(col).alias("_s"))
+    total = F.sum("_s").over(Window.partitionBy("_b").orderBy("_a").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = ties.select("_b", "_a", total.alias(out))
+    return numbered.join(totals, (F.col("_by") == F.col("_b")) & (F.col("_at") == F.col("_a")), "left").select(*df.columns, out)
+
+
+def running_values(df: DataFrame, group: str | Sequence[str], order: str, segment: Column,
+                   values: dict[str, tuple[str, str]]) -> DataFrame:
+    """Add running sums, minima or maxima of each group, up to and with each row.
+
+    ``values`` names them: ``{"so_far": ("sum", "amount")}``. A name that ends
+    in ``_ahead`` runs from each row to the group's last instead. ``segment``
+    never decreases along ``order`` and cuts a group into parts of bounded
+    size (see module notes), so no task sorts a whole hot group. Null values
+    count for nothing; ``order`` should be a total order. ``df`` is read twice."""
+    seg, keys, _ = _segmented(df, _cols(group), [order], None, segment)
+    combine = {"min": F.least, "max": F.greatest, "sum": lambda a, b: F.coalesce(a + b, a, b)}
+
+    def over(by: list[str], at: str, out: str, before: int):
+        way = F.col(at).desc_nulls_last() if out.endswith("_ahead") else F.col(at).asc_nulls_first()
+        return Window.partitionBy(*by).orderBy(way).rowsBetween(Window.unboundedPreceding, before)
+
+    local = seg.select("*", *[getattr(F, fn)(c).over(over([_SEG, *keys], order, out, 0)).alias(out) for out, (fn, c) in values.items()])
+    parts = seg.groupBy(_SEG, *keys).agg(*[getattr(F, fn)(c).alias(f"_part_{out}") for out, (fn, c) in values.items()])
+    parts = parts.select(_SEG, *keys, *[getattr(F, fn)(f"_part_{out}").over(over(keys, _SEG, out, -1)).alias(f"_rest_{out}") for out, (fn, _) in values.items()])
+    joined = _join_summary(local, parts, [_SEG, *keys])
+    return joined.select(*df.columns, *[combine[fn](F.col(out), F.col(f"_rest_{out}")).alias(out) for out, (fn, _) in values.items()])
 
 
 def running_count(df: DataFrame, col: str, by=None, below: str = "n_at_or_below",

@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.operators.graph import adjacency_to_edges, bfs_distances, degrees_of_separation, most_connected, vertex_degree
+from tablekit.operators.graph import (
+    adjacency_to_edges,
+    adjacency_vertices,
+    bfs_distances,
+    degrees_of_separation,
+    most_connected,
+    pagerank,
+    vertex_degree,
+)
 from tablekit.operators.nested import parse_id_names
 from tablekit.sources.tables import load_table
 
@@ -108,3 +116,9 @@ def most_connected_hero(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.join(names, top["vertex"] == names["hero_id"], "left").select(
         F.col("vertex").alias("hero_id"), "degree", "name"
     )
+
+
+def hero_influence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of every hero: a hero counts for more when influential heroes list it."""
+    lines = hero_files(spark, data_dir).filter(F.col("file") == "graph")
+    return pagerank(adjacency_to_edges(lines, "line"), adjacency_vertices(lines, "line"))

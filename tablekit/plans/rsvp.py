@@ -452,3 +452,27 @@ def rsvp_two_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     both = latest_per_key(read_changelog(spark, counts), keys).unionByName(held, allowMissingColumns=True)
     return both.groupBy(*keys).agg(*[F.max(c).alias(c) for c in ["response_count", "detail_count", "last_kafka_ts"]])
+
+
+RSVP_MEMBER_INTERESTS_SQL = f"""
+WITH m AS (
+  SELECT {_x('$.member.member_id')} AS member_id, {_x('$.group.group_id')} AS group_id,
+         CASE WHEN json_type(js, '$.group.group_topics') = 'ARRAY'
+              THEN json_extract_string(js, '$.group.group_topics[*].topic_name') ELSE [] END AS topics
+  FROM {_MESSAGES} WHERE {_x('$.response')} = 'yes'
+)
+SELECT member_id, coalesce(list_sort(list_distinct(flatten(list(topics)))), []) AS topics, count(DISTINCT group_id) AS n_groups
+FROM m WHERE member_id IS NOT NULL GROUP BY member_id
+"""
+
+
+def rsvp_member_interests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All topics of the groups whose events each member said yes to, in one sorted list.
+
+    Repeated topics are removed before a member's values meet in one task."""
+    yes = decode_messages(rsvp_stream(spark, data_dir), keep=()).where((F.col("m.response") == "yes") & F.col("m.member.member_id").isNotNull())
+    entry = lambda topic, group: F.struct(topic.alias("topic"), group.alias("group_id"))
+    none = F.lit(None).cast("string")
+    topics = F.transform(F.coalesce("m.group.group_topics", F.array()), lambda t: entry(t["topic_name"], none))
+    entries = yes.select(F.col("m.member.member_id").alias("member_id"), F.inline(F.concat(F.array(entry(none, F.col("m.group.group_id"))), topics))).distinct()
+    return entries.groupBy("member_id").agg(F.sort_array(F.collect_list("topic")).alias("topics"), F.count("group_id").alias("n_groups"))

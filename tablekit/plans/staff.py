@@ -202,5 +202,5 @@ def employee_running_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     from tablekit.operators.windows import running_sum
 
     e = employees(spark, data_dir).select("empno", "deptno", hire_date(F.col("hiredate")).alias("hire_date"), "sal")
-    out = running_sum(e, "sal", F.col("hire_date").asc_nulls_first(), "deptno", "running_payroll")
+    out = running_sum(e, "sal", "hire_date", "deptno", "running_payroll")
     return out.withColumn("running_payroll", F.col("running_payroll").cast("bigint"))
