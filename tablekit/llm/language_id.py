@@ -100,13 +100,15 @@ class ByteLanguageNetwork:
                 grads[f"{way}_in"][k] = np.bincount(rows.ravel(), on_inputs[:, k].ravel(), 257)
         return grads
 
-    def train(self, data: np.ndarray, labels: np.ndarray, steps: int, batch: int = 256, rate: float = 0.02) -> None:
-        """Fit to segments (positions, segments) and their labels by Adam, with a falling step size."""
+    def train(self, texts: list[bytes], labels: np.ndarray, steps: int, batch: int = 256, rate: float = 0.02) -> None:
+        """Fit to labelled texts by Adam, with a falling step size. Each step reads one segment, from anywhere in it, of every text it draws."""
         rng = np.random.default_rng(11)
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
         for step in range(1, steps + 1):
-            some = rng.integers(0, data.shape[1], batch)
-            for k, g in self.gradients(data[:, some], labels[some]).items():
+            some = rng.integers(0, len(texts), batch)
+            starts = [int(place * max(1, len(texts[k]) - SEGMENT + 1)) for k, place in zip(some, rng.random(batch))]
+            data = segments([texts[k][start : start + SEGMENT] for k, start in zip(some, starts)])[0]
+            for k, g in self.gradients(data, labels[some]).items():
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.99 * square[k] + 0.01 * g * g
                 size = rate * (1 - 0.9 * step / steps)
@@ -139,28 +141,28 @@ def pooled(network: ByteLanguageNetwork, texts: list[bytes]) -> np.ndarray:
 
 
 def train_languages(labelled: DataFrame, per_language: int = 1500, steps: int = 500, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ByteLanguageNetwork:
-    """A network trained on up to about ``per_language`` texts of each language, four segments of each.
+    """A network trained on the whole texts of up to about ``per_language`` rows of each language.
 
-    Rows with a null text or language are not used. At least one labelled text with letters is needed.
+    Rows with a null or empty text or a null language are not used. Without any
+    labelled text the network knows no language.
     """
-    rows = labelled.select(labelled[id_col].alias("id"), labelled[text_col].alias("text"), labelled[lang_col].cast("string").alias("lang")).where("length(text) > 0")
-    size = F.greatest(F.lit(1), F.length("text") - SEGMENT)
-    starts = [F.pmod(F.xxhash64(F.col("id").cast("string"), F.lit(k)), size).cast("int") + 1 for k in range(4)]
-    sample = labelled_sample(rows, "lang", per_language).select("lang", F.array(*(F.substring("text", s, F.lit(SEGMENT)) for s in starts)).alias("cuts")).collect()
-    languages = sorted({r.lang for r in sample})
-    if not languages:
-        raise ValueError("there are no labelled texts to learn languages from")
-    cuts = [(cut.encode()[:SEGMENT], languages.index(r.lang)) for r in sorted(sample) for cut in r.cuts]
+    rows = labelled.select(labelled[id_col].alias("id"), labelled[text_col].cast("binary").alias("text"), labelled[lang_col].cast("string").alias("lang")).where("length(text) > 0")
+    sample = sorted((r.lang, bytes(r.text)) for r in labelled_sample(rows, "lang", per_language).select("lang", "text").collect())
+    languages = sorted({lang for lang, _ in sample})
     network = ByteLanguageNetwork(languages)
-    network.train(segments([c for c, _ in cuts])[0], np.array([k for _, k in cuts]), steps)
+    if sample:
+        network.train([text for _, text in sample], np.array([languages.index(lang) for lang, _ in sample]), steps)
     return network
 
 
 def identify_languages(docs: DataFrame, network: ByteLanguageNetwork, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row ``(id_col, lang_pred, score)`` per row of ``docs``, from every byte of each text.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0, and so is
+    every text if the network knows no language.
     """
+    if not network.languages:
+        return docs.select(id_col, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     model = docs.sparkSession.sparkContext.broadcast(network)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -85,13 +85,29 @@ def _without_bytes(text: bytes, spans: np.ndarray) -> tuple[int, int, int, bytes
     return len(text), len(text) - len(kept), len(spans), kept
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", result: str = "strings") -> DataFrame:
+def _without_characters(text: bytes, spans: np.ndarray) -> tuple[int, int, int, bytes]:
+    """Like ``_without_bytes``; a character that a cut would split goes with it."""
+    inside = lambda at: at < len(text) and text[at] & 0xC0 == 0x80
+    wide = []
+    for start, end in spans.tolist():
+        while inside(start):
+            start -= 1
+        while inside(end):
+            end += 1
+        if wide and start <= wide[-1][1]:
+            start = wide.pop()[0]
+        wide.append((start, end))
+    return _without_bytes(text, np.array(wide, np.int64).reshape(-1, 2))
+
+
+def remove_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", result: str = "strings", whole_characters: bool = False) -> DataFrame:
     """``docs`` with a struct column ``result`` of (n, n_removed, n_spans, kept).
 
     Every byte inside a string of ``length`` bytes that also starts anywhere
-    else in the corpus is removed; ``kept`` holds the other bytes, which may
-    split a character, and ``n`` counts all bytes. Null and empty texts have
+    else in the corpus is removed; ``kept`` holds the other bytes, and ``n``
+    counts all bytes. A cut may split a character; with ``whole_characters``
+    such a character is removed whole, so ``kept`` is text. Null and empty texts have
     none. Rows with the same id and text are copies of each other. An input
     column named ``result`` is replaced.
     """
-    return with_repeats(docs, ByteReading(length), _without_bytes, result, id_col, text_col)
+    return with_repeats(docs, ByteReading(length), _without_characters if whole_characters else _without_bytes, result, id_col, text_col)

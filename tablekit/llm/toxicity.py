@@ -37,6 +37,10 @@ LETTERS = np.array([ord(chr(c).lower()[0]) if unicodedata.category(chr(c))[0] in
 KINDS = (LETTERS != 0).astype(np.int8)
 for _first, _last in UNSPACED:
     KINDS[_first : _last + 1] *= 2
+#: Standard deviations by which a term must be commoner in texts labelled 1 than chance allows to start with a weight.
+EVIDENCE = 5
+#: Texts of the usual mix of labels that are added to a term's own when its first weight is set.
+PRIOR_TEXTS = 3
 STEP = 0x9E3779B97F4A7C15
 STEP_BACK = pow(STEP, -1, 1 << 64)
 
@@ -100,12 +104,18 @@ class FactorizationMachine:
         """Fit to texts, each an array of slots, by AdaGrad on the log loss.
 
         Slots in few texts take smaller steps, or the machine would learn texts by their rare words.
+        Those that stand almost only in texts labelled 1 start with the weight of this evidence,
+        so insults in a handful of texts count from the outset.
         """
         rng, seen = np.random.default_rng(5), np.full(self.table.shape, 1e-2, np.float32)
         uses = np.bincount(np.concatenate(texts), minlength=len(self.table))
         pace = (rate * uses / (uses + 0.01 * len(texts)))[:, None]
         share = np.clip(labels.mean(), 0.001, 0.999)
         self.bias = float(np.log(share / (1 - share)))
+        toxic = np.bincount(np.concatenate([*(t for t, label in zip(texts, labels) if label), np.empty(0, np.int32)]), minlength=len(self.table))
+        marked = toxic - uses * share > EVIDENCE * np.sqrt(uses * share * (1 - share))
+        odds = (toxic + PRIOR_TEXTS * share) / (uses - toxic + PRIOR_TEXTS * (1 - share))
+        self.table[marked, 0] = np.log(odds[marked]) - self.bias
         for _ in range(epochs):
             order = rng.permutation(len(texts))
             for start in range(0, len(order), batch):
@@ -126,8 +136,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 6000, id
     """A machine fitted to about ``per_label`` texts labelled 1 and as many labelled 0.
 
     The sample is taken from ``labels`` before any text is read, so only its ids, a bounded
-    number, are sent to the tasks that read ``docs``. Null labels are not used; a null text
-    counts as empty. Without labels every text scores one half.
+    number, are sent to the tasks that read ``docs``. It holds the labels in other shares than
+    they have, which the machine's bias makes up for. Null labels are not used, a null text
+    counts as empty, and rows that repeat an id and label count once. Without labels nothing is
+    known to be toxic, and every text scores next to 0.
     """
     known = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("label")).distinct()
     sample = id_and_bytes(docs, id_col, text_col).join(F.broadcast(labelled_sample(known, "label", per_label)), "id").select("id", "text", "label")
@@ -139,8 +151,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 6000, id
 
     found = sample.mapInArrow(run, f"id {sample.schema['id'].dataType.simpleString()}, label int, slots array<int>").toArrow().sort_by("id")
     machine = FactorizationMachine()
-    if len(found):
-        machine.train([x.values.to_numpy() for x in found["slots"]], found["label"].to_numpy().astype(np.float64))
+    if not len(found):
+        machine.table[:], machine.bias = 0, -30.0
+        return machine
+    sampled = found["label"].to_numpy().astype(np.float64)
+    machine.train([x.values.to_numpy() for x in found["slots"]], sampled)
+    everywhere = known.agg(F.count_if(F.col("label") == 1).alias("one"), F.count_if(F.col("label") == 0).alias("zero")).first()
+    if 0 < sampled.sum() < len(sampled):
+        machine.bias += float(np.log(everywhere.one / everywhere.zero) - np.log(sampled.sum() / (len(sampled) - sampled.sum())))
     return machine
 
 
@@ -157,5 +175,5 @@ def toxicity_of(spark: SparkSession, machine: FactorizationMachine, text: Column
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row ``(id_col, score)`` per row of ``docs``."""
+    """One row ``(id_col, score)`` per row of ``docs``, repeated rows included; null and empty texts score alike."""
     return docs.select(id_col, toxicity_of(docs.sparkSession, machine, docs[text_col]).alias("score"))

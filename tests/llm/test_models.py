@@ -30,6 +30,9 @@ def test_language_model_on_held_out_documents(spark, small_dir):
     assert len(held_out) and held_out.score.sum() > held_out.base_score.sum()
     words = [w for r in jobs.load_table(spark, small_dir, "documents").where((F.crc32(F.col("doc_id").cast("string")) % 5) != 1).collect() for w in [*(r.text or "").encode().lower().split(), b""]]
     counts = {w: words.count(w) for w in set(words)}
+    for r in jobs.load_table(spark, small_dir, "documents").collect():
+        known = sum(w in counts for w in [*(r.text or "").encode().lower().split(), b""])
+        assert rows[rows.doc_id == r.doc_id].n_known.iloc[0] == known
     one = jobs.load_table(spark, small_dir, "documents").first()
     score = sum(math.log10((counts.get(w, 0) + 0.5) / (len(words) + 0.5 * (len(counts) + 1))) for w in [*one.text.encode().lower().split(), b""])
     assert math.isclose(rows[rows.doc_id == one.doc_id].base_score.iloc[0], score, rel_tol=1e-9)
@@ -93,6 +96,49 @@ def test_terms_cover_whole_words_of_every_script():
     assert toxicity.term_slots([b"", b"\xff \xe4", b"a"])[1].tolist() == [0, 0, 1]
 
 
+def test_score_is_the_plain_sum_over_all_pairs():
+    machine = toxicity.FactorizationMachine(seed=1)
+    machine.table[:] = np.random.default_rng(2).normal(0, 0.3, machine.table.shape)
+    machine.bias = 0.2
+    texts = [b"one two three four", b"", b"five", b"one one two"]
+    slots, counts = toxicity.term_slots(texts)
+    for some, found in zip(np.split(slots, np.cumsum(counts)[:-1]), machine.probability(slots, counts)):
+        pairs = sum(machine.table[a, 1:] @ machine.table[b, 1:] for a, b in itertools.combinations(some, 2))
+        assert math.isclose(found, 1 / (1 + math.exp(-(0.2 + machine.table[some, 0].sum() + pairs))), rel_tol=1e-5)
+
+
+def test_rare_insults_are_found_in_held_out_documents(spark):
+    """Made-up documents: one in ten holds one of fifteen made-up insults."""
+    rng = np.random.default_rng(4)
+    words = [f"word{k}" for k in range(3000)]
+    toxic = rng.random(3000) < 0.1
+    texts = [" ".join([*rng.choice(words, 60), f"zz{rng.integers(15)}insult" if bad else "end"]) for bad in toxic]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(bad)) for k, bad in enumerate(toxic)], "doc_id long, toxic int")
+    machine = toxicity.train_toxicity(docs.where("doc_id < 2400"), labels.where("doc_id < 2400"), per_label=1000)
+    held_out = toxicity.score_toxicity(docs.where("doc_id >= 2400"), machine).toPandas().set_index("doc_id").score.sort_index() >= 0.5
+    assert held_out[toxic[2400:]].mean() >= 0.9 and held_out[~toxic[2400:]].mean() < 0.01
+
+
+def test_document_language_is_the_mean_over_all_positions():
+    network = language_id.ByteLanguageNetwork(["a", "b", "c"])
+    texts = [b"x" * 200 + b"yz", b"", b"short"]
+    for text, found in zip(texts, language_id.pooled(network, texts)):
+        total = np.zeros(3)
+        for start in range(0, len(text), language_id.SEGMENT):
+            part = text[start : start + language_id.SEGMENT]
+            found_at = list(network.probabilities(language_id.segments([part])[0]))[::-1]
+            total += sum(p[:, 0] for p in found_at[: len(part)])
+        assert np.allclose(found, total / max(1, len(text)), atol=1e-5)
+
+
+def test_no_languages_without_labels(spark):
+    schema = "doc_id long, text string, lang string"
+    assert language_id.identify_languages(spark.createDataFrame([], schema), language_id.train_languages(spark.createDataFrame([], schema))).count() == 0
+    docs = spark.createDataFrame([(1, "letters", None)], schema)
+    assert [(r.lang_pred, r.score) for r in language_id.identify_languages(docs, language_id.train_languages(docs)).collect()] == [("und", 0.0)]
+
+
 def test_toxicity_scores(spark, small_dir):
     found = jobs.document_toxicity(spark, small_dir).join(jobs.load_table(spark, small_dir, "labels"), "doc_id").toPandas()
     assert found.score.between(0, 1).all() and (found.predicted == found.toxic).mean() > 0.9
