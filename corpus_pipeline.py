@@ -1,56 +1,23 @@
 """A training corpus from raw documents: filter, deduplicate, decontaminate, tokenize.
 
-Each stage takes ``(spark, docs, data_dir)`` and works on everything the stage
-before it kept. All but the last return the columns of ``documents``.
+Each stage works on everything the stage before it kept. All but the last
+return the columns of ``documents``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablekit.llm import bpe, decontamination, jobs, simhash, suffix_dedup, toxicity
+from tablekit.llm import corpus
 from tablekit.llm.tables import stored
 from tablekit.sources.tables import load_table
 
-
-def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity model, fitted to the labelled ones, scores below one half."""
-    return docs.where(toxicity.toxicity_of(spark, jobs.learn_toxicity(spark, data_dir), docs["text"]) < 0.5)
-
-
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group whose SimHash fingerprints differ in three bits or fewer."""
-    return simhash.keep_one_of_each(docs, shingle_words=3, max_bits=3)
-
-
-def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without strings of 400 bytes that stand elsewhere too; a character that a cut splits goes with it."""
-    found = suffix_dedup.remove_repeated_strings(docs, result="strings")
-    left = F.translate(F.make_valid_utf8(F.col("strings.kept").cast("string")), "�", "")
-    text = F.when(F.col("strings.n_removed") > 0, left).otherwise(F.col("text"))
-    cut = found.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("strings.n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
-
-
-def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no ten words in a row of a benchmark item."""
-    return decontamination.without_contaminated(docs, load_table(spark, data_dir, "benchmark"))
-
-
-def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, with the text they decode to."""
-    return bpe.encode(docs, jobs.vocabulary_path(), decoded=True)
-
-
 STAGES = [
-    ("toxicity", drop_toxic),
-    ("near_duplicates", drop_near_duplicates),
-    ("repeated_strings", cut_repeated_strings),
-    ("decontamination", drop_contaminated),
-    ("tokens", tokenize),
+    ("toxicity", corpus.drop_toxic),
+    ("near_duplicates", corpus.drop_near_duplicates),
+    ("repeated_strings", corpus.cut_repeated_strings),
+    ("decontamination", corpus.drop_contaminated),
+    ("tokens", corpus.tokenize),
 ]
 
 
