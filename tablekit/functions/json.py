@@ -10,17 +10,34 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 STRICT = {"allowSingleQuotes": "false"}
 LENIENT = {"allowSingleQuotes": "true"}
 
 
+# The parser stops after the first value of a text and never looks at what
+# follows. So a record is parsed as the first element of an array that ends in
+# this one: if anything but one value stands before the end, the end is not
+# where it should be.
+_END = "_end_of_record"
+
+
+def _only_value(c: Column, element: str | StructType, is_end) -> Column:
+    """The JSON value of ``c`` as ``element``, null unless ``c`` holds exactly that."""
+    kind = f"array<{element}>" if isinstance(element, str) else ArrayType(element)
+    whole = F.from_json(F.concat(F.lit("["), c, F.lit(f',{{"{_END}":"1"}}]')), kind, STRICT)
+    # Bound to a name, so that the text is parsed once however often the result is looked at.
+    return F.get(F.transform(F.array(whole), lambda a: F.when((F.size(a) == 2) & is_end(F.get(a, F.lit(1))), F.get(a, F.lit(0)))), F.lit(0))
+
+
 def json_object_map(c: Column, allow_single_quotes: bool = False) -> Column:
     """A JSON object as ``map<string,string>``: scalar values as their text,
     nested objects and arrays as compact JSON text, JSON null as null. Null
-    when the text is not a JSON object."""
-    return F.from_json(c, "map<string,string>", LENIENT if allow_single_quotes else STRICT)
+    when the text is not exactly one JSON object."""
+    if allow_single_quotes:
+        return F.from_json(c, "map<string,string>", LENIENT)
+    return _only_value(c, "map<string,string>", lambda end: F.map_contains_key(end, _END))
 
 
 def is_json_object(c: Column) -> Column:
@@ -35,9 +52,10 @@ def json_path_text(c: Column, path: str) -> Column:
 
 
 def parse_json(c: Column, schema: str, allow_single_quotes: bool = False) -> Column:
-    """``from_json`` with a declared schema; a field of the wrong JSON type
-    becomes null on its own, the rest of the record is kept."""
-    return F.from_json(c, schema, LENIENT if allow_single_quotes else STRICT)
+    """Parse JSON text with a declared schema; a field of the wrong JSON type
+    becomes null on its own, the rest of the record is kept. Unless single
+    quotes are allowed, text after the object makes all of it null."""
+    return F.from_json(c, schema, LENIENT) if allow_single_quotes else parse_json_object(c, schema)
 
 
 # A Python-literal single-quoted string (with backslash escapes).
@@ -71,18 +89,12 @@ def python_literal_to_json(c: Column) -> Column:
     return F.when(c.isNotNull(), F.array_join(F.transform(toks, fix), ""))
 
 
-CORRUPT = "_corrupt_record"
-
-
 def parse_json_object(c: Column, schema: str | StructType) -> Column:
-    """Parse JSON text with a declared struct schema in one pass, plus a
-    ``_corrupt_record`` field that holds the raw text when the value is not
-    a strict JSON object (malformed, single-quoted, an array or a scalar)."""
-    opts = {**STRICT, "columnNameOfCorruptRecord": CORRUPT}
-    whole = StructType([*schema.fields]).add(CORRUPT, "string") if isinstance(schema, StructType) else f"{schema}, {CORRUPT} string"
-    return F.from_json(c, whole, opts)
-
-
-def parsed_ok(parsed: Column) -> Column:
-    """True when :func:`parse_json_object` read a JSON object."""
-    return parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+    """Parse JSON text with a declared struct schema in one pass; null when
+    the text is not exactly one strict JSON object (cut off, single-quoted, an
+    array, a scalar, or followed by anything but white space). A field of
+    another JSON type is null on its own."""
+    fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    whole = StructType([*fields.fields]).add(_END, "string")
+    found = _only_value(c, whole, lambda end: end.getField(_END).isNotNull())
+    return found.dropFields(_END)

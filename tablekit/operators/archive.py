@@ -1,116 +1,91 @@
-"""Hour-partitioned archives that grow batch by batch and never delete a file.
-
-An archive folder holds two tables. ``landed`` has every batch as it came;
-``hourly`` has closed hours written anew as one file each. A row is current in
-the newest ``hourly`` copy of its hour, or in ``landed`` if its batch came
-after that copy. Each write goes to a fresh folder that counts only once its
-rows are checked and a marker is set, so a crash at any step leaves either the
-old state or the new one, and a replay continues from there. All state lies in
-the folder itself: another process can carry on.
-
-Superseded files stay until the archive's owner removes them. One archive has
-one writer at a time.
+"""Hour-partitioned archives that grow batch by batch.
+
+An archive folder holds two tables, both partitioned by hour. ``landed`` keeps
+every batch as it came. ``hourly`` has each closed hour as one file; it is
+written anew from ``landed`` whenever an hour closes or late rows arrive for
+it. Open hours are read from ``landed``. All writes are Spark's dynamic
+partition overwrites, so a batch that is replayed after a crash replaces its own
+output and goes on from there. A small third table, ``open``, says after each
+batch which hours are still open.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-HOUR_COLUMNS = ["year", "month", "day", "hour"]
-_BATCH, _FILE, _MARKER = "landing_batch", "_data_file", "_checked"
-
+from tablekit.session import cut_lineage
+from tablekit.streaming.sinks import read_changelog, write_batch
 
-def _path(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+HOUR_COLUMNS = ["year", "month", "day", "hour"]
+_OPEN = StructType().add("year", "integer").add("month", "integer").add("day", "integer").add("hour", "integer").add("newest", "timestamp").add("closed_before", "boolean")
 
 
-def _checked_folders(spark: SparkSession, root: str, table: str, batch: str = "*") -> list[str]:
-    pattern, fs = _path(spark, f"{root}/{table}/{_BATCH}={batch}/attempt=*/{_MARKER}")
-    return [found.getPath().getParent().toString() for found in fs.globStatus(pattern) or []]
+def _folder(hour: tuple) -> str:
+    return "/".join(f"{name}={value}" for name, value in zip(HOUR_COLUMNS, hour))
 
 
-def _read(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
-    """The checked rows of one table, with their batch and data file."""
-    whole = StructType([*schema.fields]).add(_BATCH, "long")
-    folders = _checked_folders(spark, root, table)
-    if not folders:
-        return spark.createDataFrame([], whole).withColumn(_FILE, F.lit(""))
-    rows = spark.read.schema(whole).option("basePath", f"{root}/{table}").parquet(*folders)
-    return rows.select(*whole.names, F.col("_metadata.file_path").alias(_FILE))
+def _landed(spark: SparkSession, root: str, schema: StructType, hours: list[tuple]) -> DataFrame:
+    """The landed rows of some hours; only their folders are listed."""
+    if not hours:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(StructType([*schema.fields]).add("batch_id", "long")).option("basePath", f"{root}/landed")
+    return rows.parquet(*[f"{root}/landed/{_folder(hour)}" for hour in hours]).select(*schema.names)
 
 
-def _write(rows: DataFrame, root: str, table: str, batch_id: int, expected: int | None = None) -> None:
-    spark = rows.sparkSession
-    folder = f"{root}/{table}/{_BATCH}={batch_id}/attempt=a{uuid.uuid4().hex[:12]}"
-    rows.write.mode("errorifexists").partitionBy(*HOUR_COLUMNS).parquet(folder)
-    if expected is not None:
-        written = spark.read.schema(rows.schema).parquet(folder).count()
-        if written != expected:
-            raise RuntimeError(f"{folder} holds {written} rows, expected {expected}")
-    marker, fs = _path(spark, f"{folder}/{_MARKER}")
-    fs.create(marker, False).close()
+def _state(spark: SparkSession, root: str, before: int | None = None) -> tuple[list[tuple], dt.datetime | None, bool]:
+    """Open hours, newest time and whether any hour is closed, after the last batch (``before`` one)."""
+    log = read_changelog(spark, f"{root}/open", schema=_OPEN)
+    log = log if before is None else log.where(F.col("batch_id") < before)
+    last = log.agg(F.max("batch_id")).first()[0]
+    rows = log.where(F.col("batch_id") == F.lit(last)).select("*", F.unix_micros("newest").alias("micros")).collect()
+    newest = dt.datetime.fromtimestamp(rows[0].micros / 1_000_000, dt.timezone.utc) if rows else None
+    return [tuple(r[c] for c in HOUR_COLUMNS) for r in rows if r.year is not None], newest, any(r.closed_before for r in rows)
 
 
-def land_batch(batch: DataFrame, batch_id: int, root: str) -> bool:
-    """Append a batch with the columns ``year, month, day, hour``, once per ``batch_id``.
+def add_batch(batch: DataFrame, batch_id: int, root: str, time_col: str, grace_minutes: int = 5) -> int:
+    """Add rows with the columns ``year, month, day, hour`` (UTC, of ``time_col``)
+    to the archive; returns how many closed hours were written.
 
-    Batch ids rise. Returns False for a batch that is in already. An hour
-    takes one file, but a very large one is split across tasks.
+    Batch ids rise; a batch may be added again. An hour is closed once the
+    newest time of the whole archive is more than ``grace_minutes`` past its
+    end. An hour takes one landed file, but a very large one is split across tasks.
     """
-    if _checked_folders(batch.sparkSession, root, "landed", str(batch_id)):
-        return False
-    _write(batch.hint("rebalance", *HOUR_COLUMNS), root, "landed", batch_id)
-    return True
-
-
-def _current(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    landed, hourly = (_read(spark, root, table, schema) for table in ("landed", "hourly"))
-    newest = hourly.groupBy(*HOUR_COLUMNS).agg(F.max(_BATCH).alias("_upto"))
-    whole = hourly.join(newest, HOUR_COLUMNS).where(F.col(_BATCH) == F.col("_upto"))
-    since = landed.join(newest, HOUR_COLUMNS, "left").where(F.col("_upto").isNull() | (F.col(_BATCH) > F.col("_upto")))
-    return whole.unionByName(since).drop("_upto")
+    spark = batch.sparkSession
+    batch.persist()
+    try:
+        landed = batch.hint("rebalance", *HOUR_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*HOUR_COLUMNS, "batch_id").parquet(f"{root}/landed")
+        touched = batch.groupBy(*HOUR_COLUMNS).agg(F.max(F.unix_micros(time_col)).alias("newest")).collect()
+    finally:
+        batch.unpersist()
+    still_open, newest, closed_before = _state(spark, root, batch_id)
+    times = [dt.datetime.fromtimestamp(r.newest / 1_000_000, dt.timezone.utc) for r in touched] + [newest] * (newest is not None)
+    if not times:
+        return 0
+    newest = max(times)
+    hours = sorted({*still_open, *(tuple(r[c] for c in HOUR_COLUMNS) for r in touched)})
+    ended = lambda hour: dt.datetime(*hour, tzinfo=dt.timezone.utc) + dt.timedelta(hours=1, minutes=grace_minutes) < newest
+    closed = [hour for hour in hours if ended(hour)]
+    if closed:
+        rows = _landed(spark, root, batch.schema, closed)
+        staged = cut_lineage(rows.repartition(*HOUR_COLUMNS))
+        if staged.count() != (expected := rows.count()):
+            raise RuntimeError(f"{root}: the closed hours have {expected} landed rows, but not as many were staged")
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*HOUR_COLUMNS).parquet(f"{root}/hourly")
+    left = [hour for hour in hours if hour not in set(closed)] or [(None,) * 4]
+    done = closed_before or bool(closed)
+    write_batch(spark.createDataFrame([(*hour, newest, done) for hour in left], _OPEN), batch_id, f"{root}/open")
+    return len(closed)
 
 
 def read_archive(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Every landed row once. ``schema`` is that of the batches."""
-    return _current(spark, root, schema).select(*schema.names)
-
-
-def newest_time(spark: SparkSession, root: str, schema: StructType, time_col: str) -> dt.datetime | None:
-    """The latest ``time_col`` in the whole archive, read from its last hour only."""
-    landed = _read(spark, root, "landed", schema)
-    last = landed.agg(F.max(F.struct(*HOUR_COLUMNS))).first()[0]
-    if last is None:
-        return None
-    for name in HOUR_COLUMNS:
-        landed = landed.where(F.col(name) == last[name])
-    return dt.datetime.fromtimestamp(landed.agg(F.max(F.unix_micros(time_col))).first()[0] / 1_000_000, dt.timezone.utc)
-
-
-def _closed(newest: dt.datetime, grace_minutes: int) -> Column:
-    start = F.make_timestamp(*HOUR_COLUMNS, F.lit(0), F.lit(0), F.lit("UTC"))
-    return F.unix_seconds(start) + 3600 + 60 * grace_minutes < F.lit(newest.timestamp())
-
-
-def compact_closed_hours(spark: SparkSession, root: str, schema: StructType, newest: dt.datetime, grace_minutes: int = 5) -> int:
-    """Write every closed hour that has several current files as one file; returns the number of hours.
-
-    An hour is closed once ``newest`` is more than ``grace_minutes`` past its
-    end. Late rows make an hour's files several again, so the next call
-    writes it anew. One job writes all hours.
-    """
-    current = _current(spark, root, schema).where(_closed(newest, grace_minutes))
-    files = current.groupBy(*HOUR_COLUMNS).agg(F.min(_FILE).alias("a"), F.max(_FILE).alias("b"), F.count("*").alias("n"))
-    hours = files.where("a != b").select(*HOUR_COLUMNS, "n")
-    total = hours.agg(F.count("*").alias("hours"), F.sum("n").alias("rows")).first()
-    if total["hours"]:
-        upto = _read(spark, root, "landed", schema).agg(F.max(_BATCH)).first()[0]
-        rows = current.join(hours, HOUR_COLUMNS, "left_semi").select(*schema.names)
-        _write(rows.repartition(*HOUR_COLUMNS), root, "hourly", upto, total["rows"])
-    return total["hours"]
+    """Every row once. ``schema`` is that of the batches."""
+    still_open, _, any_closed = _state(spark, root)
+    rows = _landed(spark, root, schema, still_open)
+    if any_closed:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(f"{root}/hourly").select(*schema.names))
+    return rows

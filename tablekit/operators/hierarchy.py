@@ -130,3 +130,28 @@ def tree_to_json(nodes: DataFrame, id: str, parent: str, fields: Sequence[str],
         )
         below = cut_lineage(lv.select(id, "_parent", doc.alias("doc")))
     return below.select(F.col(id).alias(f"root_{id}"), "doc")
+
+
+def organisation_totals(nodes: DataFrame, id: str, parent: str, value: str, root_values: Sequence = (0,)) -> DataFrame:
+    """``(id, n_direct, n_below, below)`` for every node with others below it:
+    how many lead to it at once and in any number of steps, and their sum of ``value``.
+
+    Each node climbs to its parents one step a round, until there is none or
+    it would meet itself or a node it has passed, so circles end too. A round
+    moves one row per node, however wide the tree is.
+    """
+    edges = cut_lineage(resolve_parents(nodes, id, parent, root_values).select("id", "parent"))
+    ups = edges.where("parent IS NOT NULL AND parent <> id").select(F.col("id").alias("_at"), "parent")
+    values = nodes.select(F.col(id).alias("id"), F.col(value).alias("value"))
+    climbed = cut_lineage(values.select("id", "value", F.col("id").alias("at"), F.array().cast("array<bigint>").alias("passed")))
+    found = None
+    while True:
+        step = climbed.join(ups, climbed["at"] == ups["_at"]).where("parent <> id AND NOT array_contains(passed, parent)")
+        climbed = cut_lineage(step.select("id", "value", F.col("parent").alias("at"), F.concat("passed", F.array("parent")).alias("passed")))
+        if climbed.isEmpty():
+            break
+        above = climbed.groupBy("at").agg(F.count_if(F.size("passed") == 1).alias("n_direct"), F.count("*").alias("n_below"), F.sum("value").alias("below"))
+        found = above if found is None else found.unionByName(above)
+    if found is None:
+        found = climbed.select("at", F.lit(0).alias("n_direct"), F.lit(0).alias("n_below"), F.col("value").alias("below"))
+    return found.groupBy(F.col("at").alias(id)).agg(F.sum("n_direct").alias("n_direct"), F.sum("n_below").alias("n_below"), F.coalesce(F.sum("below"), F.lit(0)).alias("below"))

@@ -95,15 +95,10 @@ def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], fmt: str =
 
 
 def table_size_bytes(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
-    """Total size of the table's data files, from the file listing Spark
-    already makes to plan a scan (no data is read)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in spark.read.format(fmt).load(path).inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
+    """Total size of the table's data files, from the one file listing Spark
+    makes to plan a scan (no data is read)."""
+    plan = spark.read.format(fmt).load(path)._jdf.queryExecution().analyzed()
+    return int(plan.stats().sizeInBytes())
 
 
 def partitions_for_size(total_bytes: int, target_bytes: int) -> int:

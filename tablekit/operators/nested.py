@@ -149,6 +149,13 @@ def merge_similar_columns(df: DataFrame, join: str = " | ", keep: Sequence[str]
     return df.select(*[F.col(k) for k in keep], *merged)
 
 
+def similar_keys_text(m: Column, name: str, join: str = " | ") -> Column:
+    """The non-null values of a text map under all keys that equal ``name``
+    after replacing ``-`` with ``_``, joined in key order; ``''`` when there are none."""
+    alike = F.filter(F.sort_array(F.map_keys(m)), lambda k: F.replace(k, F.lit("-"), F.lit("_")) == name)
+    return F.coalesce(F.array_join(F.transform(alike, lambda k: m[k]), join), F.lit(""))
+
+
 def add_missing_columns(df: DataFrame, cols: Sequence[str], fill=None, dtype: str = "string") -> DataFrame:
     """Add each absent column as ``fill`` (null by default) cast to ``dtype``."""
     missing = [c for c in cols if c not in df.columns]

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions import compute_once
-from tablekit.functions.json import is_json_object, parse_json
+from tablekit.functions.json import is_json_object, json_object_map, parse_json
 from tablekit.operators.aggregates import value_counts
 from tablekit.operators.nested import (
     explode_array,
     json_text_columns,
-    merge_similar_columns,
     normalize_to_mapping,
     pack_attributes,
+    similar_keys_text,
 )
 from tablekit.sources.tables import load_table
 
@@ -168,9 +168,8 @@ def device_readings_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_merge_similar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge key variants such as battery-level / battery_level into one text column."""
-    flat = json_text_columns(device_feed(spark, data_dir), "json_string", keep=["id"], nested=False)
-    merged = merge_similar_columns(flat, keep=["id"])
-    return merged.select("id", "battery_level", "c02_level")
+    read = compute_once(device_feed(spark, data_dir), ["id"], m=json_object_map(F.col("json_string")))
+    return read.select("id", *[similar_keys_text(F.col("m"), name).alias(name) for name in ["battery_level", "c02_level"]])
 
 
 def device_normalize_to_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

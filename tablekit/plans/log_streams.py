@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tablekit.functions.logs import parse_log_records
 from tablekit.functions.times import format_utc, utc_hour_fields
 from tablekit.operators import archive
-from tablekit.operators.archive import HOUR_COLUMNS
 from tablekit.operators.maintenance import repartition_by_size
 from tablekit.plans.logs import ACCESS_LOG_PARSE_SQL, parsed_logs
 from tablekit.session import work_path
@@ -94,10 +93,19 @@ def run_tumbling_counts(spark: SparkSession, data_dir: str, out_root: str, allow
 def access_log_tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per page per one-minute window, every status, late rows in their own window."""
     log = run_tumbling_counts(spark, data_dir, work_path(spark, "access_log_tumbling_counts"))
-    latest = latest_per_key(read_changelog(spark, log), ["page", "window_start", "window_end"])
+    schema = minute_counts(parsed_log_stream(spark, data_dir)).schema
+    latest = latest_per_key(read_changelog(spark, log, schema=schema), ["page", "window_start", "window_end"])
     return latest.select("page", "window_start", "window_end", F.col("n").alias("n_requests"))
 
 
+def error_counts(errors: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
+    """Rows per page and minute under the row key of the key-value table."""
+    return minute_counts(errors, allowed_lateness).select(
+        F.concat(format_utc(F.col("window_start"), "yyyy-MM-dd HH:mm:ss"), F.col("page")).alias("ddb_partition"),
+        "page", F.col("window_start").alias("occurrence_start_time"), F.col("n").alias("occurrence_count"),
+    )
+
+
 def run_error_monitor(spark: SparkSession, data_dir: str, out_root: str, allowed_lateness: str | None = None,
                       trigger=None) -> tuple[str, str]:
     """Server errors (status 500 and above) per page per minute, keyed by
@@ -107,10 +115,7 @@ def run_error_monitor(spark: SparkSession, data_dir: str, out_root: str, allowed
     second query on the same stream. Returns (table path, quarantine path)."""
     parsed = parsed_log_stream(spark, data_dir)
     errors = parsed.filter(F.col("parse_ok") & (F.col("status_code") >= 500))
-    counts = minute_counts(errors, allowed_lateness).select(
-        F.concat(format_utc(F.col("window_start"), "yyyy-MM-dd HH:mm:ss", spark), F.col("page")).alias("ddb_partition"),
-        "page", F.col("window_start").alias("occurrence_start_time"), F.col("n").alias("occurrence_count"),
-    )
+    counts = error_counts(errors, allowed_lateness)
     table = f"{out_root}/kv_table"
     quarantine = f"{out_root}/quarantine"
     fan_out(counts, {"error_counts": foreach_batch(changelog_writer(table))}, f"{out_root}/checkpoints", "update",
@@ -123,7 +128,8 @@ def run_error_monitor(spark: SparkSession, data_dir: str, out_root: str, allowed
 def access_log_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key-value table of server errors per page per minute."""
     table, _ = run_error_monitor(spark, data_dir, work_path(spark, "access_log_error_monitor"))
-    latest = latest_per_key(read_changelog(spark, table), ["ddb_partition"])
+    schema = error_counts(parsed_log_stream(spark, data_dir)).schema
+    latest = latest_per_key(read_changelog(spark, table, schema=schema), ["ddb_partition"])
     return latest.select("ddb_partition", "page", "occurrence_start_time", "occurrence_count")
 
 
@@ -150,34 +156,25 @@ def archive_rows(parsed: DataFrame) -> DataFrame:
     return parsed.select(*ARCHIVE_COLUMNS, *utc_hour_fields(F.col("time_stamp"), spark))
 
 
-def land_and_compact(rows: DataFrame, batch_id: int, root: str, grace_minutes: int = 5) -> None:
-    """Add a batch to the archive, then write closed hours with several files as one file each."""
-    spark = rows.sparkSession
-    archive.land_batch(rows, batch_id, root)
-    newest = archive.newest_time(spark, root, rows.schema, "time_stamp")
-    if newest is not None:
-        archive.compact_closed_hours(spark, root, rows.schema, newest, grace_minutes)
-
-
 def access_log_hourly_archive(spark: SparkSession, data_dir: str, grace_minutes: int = 5) -> DataFrame:
-    """Land parsed rows in ``year/month/day/hour`` folders and compact every
-    closed hour (older than the newest time by more than the grace) into one
-    file; returns the archive read back."""
+    """Land parsed rows and keep every closed hour (past by more than the
+    grace when the newest row was logged) as one file in its
+    ``year/month/day/hour`` folder; returns the archive read back."""
     root = work_path(spark, "access_log_hourly_archive")
     rows = archive_rows(parsed_logs(spark, data_dir))
-    land_and_compact(rows, 0, root, grace_minutes)
+    archive.add_batch(rows, 0, root, "time_stamp", grace_minutes)
     return archive.read_archive(spark, root, rows.schema)
 
 
 def run_archive_stream(spark: SparkSession, data_dir: str, root: str, grace_minutes: int = 5, trigger=None) -> DataFrame:
-    """Stream parsed rows into hourly folders, compact closed hours from
-    within the running stream, and return the archive read back.
+    """Stream parsed rows into the archive, compact closed hours from within
+    the running stream, and return the archive read back.
 
     Batches are landed through ``foreachBatch`` (not the file sink), so no
-    sink metadata log tracks the folders; each batch lands exactly once even
-    when replayed after a restart."""
+    sink metadata log tracks the folders, and a batch that is replayed after a
+    restart replaces itself."""
     parsed = archive_rows(parsed_log_stream(spark, data_dir).filter("parse_ok"))
-    land = foreach_batch(lambda batch, batch_id: land_and_compact(batch, batch_id, root, grace_minutes))
+    land = foreach_batch(lambda batch, batch_id: archive.add_batch(batch, batch_id, root, "time_stamp", grace_minutes))
     fan_out(parsed, {"hourly_archive": land}, f"{root}/_checkpoints", "append", trigger)
     return archive.read_archive(spark, root, parsed.schema)
 

@@ -22,13 +22,10 @@ def fit_centroids(embeddings: DataFrame, vec: str = "embedding", label: str = "l
     reaches the driver, checked against ``MAX_MODEL_VALUES``)."""
     parts = embeddings.select(label, F.posexplode(vec).alias("pos", "v"))
     means = parts.groupBy(label, "pos").agg(F.avg("v").alias("m"))
-    size = means.count()
-    if size > MAX_MODEL_VALUES:
-        raise ValueError(f"model of {size} values is too large to ship to every task")
-    model: dict[int, dict[int, float]] = {}
-    for r in means.collect():
-        model.setdefault(r[label], {})[r["pos"]] = r["m"]
-    return {k: np.array([v[i] for i in range(len(v))]) for k, v in model.items() if k is not None}
+    values = means.where(F.col(label).isNotNull()).limit(MAX_MODEL_VALUES + 1).toPandas()
+    if len(values) > MAX_MODEL_VALUES:
+        raise ValueError(f"a model of over {MAX_MODEL_VALUES} values is too large to ship to every task")
+    return {k: v.sort_values("pos")["m"].to_numpy() for k, v in values.groupby(label)}
 
 
 def nearest_centroid(model: tuple[np.ndarray, np.ndarray], batch: pd.DataFrame) -> pd.DataFrame:
@@ -50,14 +47,16 @@ def score_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     emb = load_table(spark, data_dir, "embeddings")
     centroids = fit_centroids(emb)
     keys = sorted(centroids)
+    rows = emb.select("vec_id", "label", "embedding").filter(F.col("embedding").isNotNull())
+    if not keys:
+        return rows.select("vec_id", "label", F.lit(None).cast("int").alias("prediction"), F.lit(None).cast("double").alias("distance"))
     shared = spark.sparkContext.broadcast((np.array(keys), np.stack([centroids[k] for k in keys])))
 
     def load():
         return shared.value
 
     return score_by_partition(
-        emb.select("vec_id", "label", "embedding").filter(F.col("embedding").isNotNull()),
-        load, nearest_centroid, "vec_id bigint, label int, prediction int, distance double",
+        rows, load, nearest_centroid, "vec_id bigint, label int, prediction int, distance double",
     )
 
 

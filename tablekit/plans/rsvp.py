@@ -10,12 +10,12 @@ so per-group counts rely on map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablekit.functions import compute_once
-from tablekit.functions.json import parse_json_object, parsed_ok
+from tablekit.functions.json import parse_json_object
 from tablekit.operators.aggregates import pivot_counts
 from tablekit.operators.nested import flatten_structs, flatten_to_text, project_json_paths
 from tablekit.session import work_path
@@ -154,7 +154,7 @@ def decode_messages(df: DataFrame, keep=("kafka_partition", "kafka_offset", "kaf
     """Parse ``value`` with the all-text message schema into column ``m``;
     values that are not JSON objects are dropped."""
     parsed = compute_once(df, [*keep, "value"], m=parse_json_object(F.col("value"), RSVP_MESSAGE_SCHEMA))
-    return parsed.filter(parsed_ok(F.col("m")))
+    return parsed.filter(F.col("m").isNotNull())
 
 
 def topic_names(m: str = "m") -> F.Column:
@@ -281,7 +281,7 @@ def rsvp_json_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = infer_json_schema(msgs, "value", work_path(spark, "rsvp_json_infer"))
     fields = [f for f in schema.fields if f.name != "_corrupt_record"]
     parsed = msgs.select("kafka_partition", "kafka_offset", parse_json_object(F.col("value"), StructType(fields)).alias("m"))
-    parsed = parsed.filter(parsed_ok(F.col("m")))
+    parsed = parsed.filter(F.col("m").isNotNull())
     return flatten_structs(parsed.select("kafka_partition", "kafka_offset", *[F.col(f"m.`{f.name}`").alias(f.name) for f in fields]), sep="_")
 
 
@@ -476,3 +476,37 @@ def rsvp_member_interests(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = F.transform(F.coalesce("m.group.group_topics", F.array()), lambda t: entry(t["topic_name"], none))
     entries = yes.select(F.col("m.member.member_id").alias("member_id"), F.inline(F.concat(F.array(entry(none, F.col("m.group.group_id"))), topics))).distinct()
     return entries.groupBy("member_id").agg(F.sort_array(F.collect_list("topic")).alias("topics"), F.count("group_id").alias("n_groups"))
+
+
+RSVP_RESPONSE_HISTORY_SQL = f"""
+WITH m AS (
+  SELECT {_x('$.rsvp_id')} AS rsvp_id, TRY_CAST({_x('$.mtime')} AS BIGINT) AS mt, {_x('$.event.event_id')} AS event_id,
+         {_x('$.response')} AS response, TRY_CAST({_x('$.guests')} AS BIGINT) AS guests
+  FROM {_MESSAGES}
+), o AS (
+  SELECT *, row_number() OVER (PARTITION BY rsvp_id, mt ORDER BY response DESC NULLS LAST, guests DESC NULLS LAST, event_id DESC NULLS LAST) AS r
+  FROM m WHERE rsvp_id IS NOT NULL AND mt IS NOT NULL
+), c AS (
+  SELECT *, lag(mt) OVER w IS NULL OR lag(response) OVER w IS DISTINCT FROM response OR lag(guests) OVER w IS DISTINCT FROM guests
+            OR lag(event_id) OVER w IS DISTINCT FROM event_id AS changed
+  FROM o WHERE r = 1 WINDOW w AS (PARTITION BY rsvp_id ORDER BY mt)
+)
+SELECT rsvp_id, make_timestamptz(mt * 1000) AS valid_from, make_timestamptz(lead(mt) OVER w * 1000) AS valid_to, event_id, response, guests,
+       lead(mt) OVER w IS NULL AS is_current
+FROM c WHERE changed WINDOW w AS (PARTITION BY rsvp_id ORDER BY mt)
+"""
+
+
+def rsvp_response_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each answer to an RSVP was valid; equal states in a row are one.
+
+    States are reduced to one per RSVP and time before they are put in order."""
+    messages = decode_messages(rsvp_stream(spark, data_dir), keep=())
+    state = F.struct(F.col("m.response").alias("response"), F.col("m.guests").try_cast("bigint").alias("guests"), F.col("m.event.event_id").alias("event_id"))
+    states = messages.select(F.col("m.rsvp_id").alias("rsvp_id"), F.col("m.mtime").try_cast("bigint").alias("at"), state.alias("state")).where("rsvp_id IS NOT NULL AND at IS NOT NULL")
+    ordered = Window.partitionBy("rsvp_id").orderBy("at")
+    known = states.groupBy("rsvp_id", "at").agg(F.max("state").alias("state")).withColumn("before", F.lag("state").over(ordered))
+    changes = known.where(~F.col("state").eqNullSafe(F.col("before"))).withColumn("next", F.lead("at").over(ordered))
+    return changes.select(
+        "rsvp_id", F.timestamp_millis("at").alias("valid_from"), F.timestamp_millis("next").alias("valid_to"), "state.event_id", "state.response", "state.guests", F.col("next").isNull().alias("is_current")
+    )

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators.cleaning import assign_surrogate_key, band_values, blank_null, parse_money, snake_case_columns, title_case
-from tablekit.operators.joins import distinct_count_after_join
+from tablekit.operators.joins import distinct_count_after_join, join_right
 from tablekit.operators.maintenance import delete_where, upsert
 from tablekit.operators.nested import explode_delimited, nest_children
 from tablekit.operators.quality import column_diff, quality_report, table_diff
 from tablekit.operators.setops import except_rows, union_tagged
-from tablekit.session import work_path
-from tablekit.sources.files import NULL_TOKEN, csv_read, external_text_table, lines_to_table, partitioned_table
+from tablekit.operators.windows import bucket, global_row_number, running_values
+from tablekit.session import cut_lineage, work_path
+from tablekit.sources.files import NULL_TOKEN, csv_read, external_text_table, from_local, lines_to_table, partitioned_table
 from tablekit.sources.tables import load_table
 
 SHOPPER_COLUMNS = ["id", "email", "language", "location"]
@@ -350,3 +351,74 @@ def shop_sales_by_country(spark: SparkSession, data_dir: str, table: str | None
         F.count_distinct("user_id").alias("n_buyers"),
         F.coalesce(F.sum("amount_value"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
     )
+
+
+PRODUCT_REVENUE_CLASSES_SQL = f"""
+WITH r AS (
+  SELECT product_id, CAST(coalesce(sum(amount_value), 0) AS DECIMAL(28, 2)) AS revenue
+  FROM purchases JOIN ({PURCHASE_AMOUNT_BANDS_SQL}) USING (transaction_id) GROUP BY 1
+), k AS (
+  SELECT *, row_number() OVER w AS revenue_rank, CAST(sum(revenue) OVER (w ROWS UNBOUNDED PRECEDING) AS DECIMAL(28, 2)) AS running_revenue
+  FROM r WINDOW w AS (ORDER BY revenue DESC, product_id)
+)
+SELECT *, CASE WHEN (running_revenue - revenue) * 100 < (SELECT sum(revenue) FROM r) * 80 THEN 'A'
+               WHEN (running_revenue - revenue) * 100 < (SELECT sum(revenue) FROM r) * 95 THEN 'B' ELSE 'C' END AS revenue_class
+FROM k
+"""
+
+
+def product_revenue_classes(spark: SparkSession, data_dir: str, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+    """Products ranked by revenue, in class A until ``a_percent`` of all revenue is reached, then B until ``b_percent``, then C.
+
+    Ranks and running sums are taken over parts of the ranking, so no task holds all products."""
+    amounts = purchases(spark, data_dir).select("product_id", parse_money(F.col("amount")).alias("amount"))
+    revenue = amounts.groupBy("product_id").agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+    ranked = cut_lineage(global_row_number(cut_lineage(revenue), [F.desc("revenue"), F.asc("product_id")], out="revenue_rank"))
+    total = ranked.agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)")).first()[0]
+    running = running_values(ranked, [], "revenue_rank", bucket(F.col("revenue_rank"), 100_000), {"running": ("sum", "revenue")})
+    before = (F.col("running") - F.col("revenue")).cast("decimal(30,2)") * 100
+    below = lambda percent: before < F.lit(total * percent)
+    return running.select(
+        "product_id", "revenue", "revenue_rank", F.col("running").cast("decimal(28,2)").alias("running_revenue"),
+        F.when(below(a_percent), "A").when(below(b_percent), "B").otherwise("C").alias("revenue_class"),
+    )
+
+
+PURCHASES_QUALITY_GATE_SQL = f"""
+SELECT transaction_id, failed_rules FROM (
+  SELECT p.transaction_id, list_filter([
+    CASE WHEN b.amount_value IS NULL THEN 'no_amount' END,
+    CASE WHEN p.description IS NULL OR regexp_full_match(p.description, '[ \\t\\r\\n]*') THEN 'no_description' END,
+    CASE WHEN p.user_id NOT IN (SELECT id FROM shoppers) THEN 'unknown_buyer' END], lambda x: x IS NOT NULL) AS failed_rules
+  FROM purchases p JOIN ({PURCHASE_AMOUNT_BANDS_SQL}) b USING (transaction_id)
+) WHERE len(failed_rules) > 0
+"""
+
+PURCHASE_RULES = ["no_amount", "no_description", "unknown_buyer"]
+
+
+def gate_purchases(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Check every purchase and write ``accepted`` (rows as received),
+    ``quarantine`` (with ``failed_rules``) and ``report`` (failures per rule,
+    0 included) under ``out_dir``."""
+    buyers = shoppers(spark, data_dir).select(F.col("id").alias("_buyer")).distinct()
+    rows = purchases(spark, data_dir)
+    fails = {
+        "no_amount": parse_money(F.col("amount")).isNull(),
+        "no_description": F.coalesce(F.col("description").rlike(r"^[ \t\r\n]*\z"), F.lit(True)),
+        "unknown_buyer": F.col("_buyer").isNull(),
+    }
+    failed = F.array_compact(F.array(*[F.when(fails[rule], rule) for rule in PURCHASE_RULES]))
+    checked = cut_lineage(rows.join(buyers, rows["user_id"] == buyers["_buyer"], "left").select(*rows.columns, failed.alias("failed_rules")))
+    checked.where(F.size("failed_rules") == 0).drop("failed_rules").write.parquet(f"{out_dir}/accepted")
+    checked.where(F.size("failed_rules") > 0).write.parquet(f"{out_dir}/quarantine")
+    failures = checked.select(F.explode("failed_rules").alias("rule")).groupBy("rule").agg(F.count("*").alias("n"))
+    rules = from_local(spark, [(rule,) for rule in PURCHASE_RULES], "rule string")
+    join_right(failures, rules, "rule").select("rule", F.coalesce("n", F.lit(0)).alias("n_failed")).write.parquet(f"{out_dir}/report")
+
+
+def purchases_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The purchases that fail a rule, with the rules they fail; the others go to the accepted table."""
+    out_dir = out_dir or work_path(spark, "purchases_gate")
+    gate_purchases(spark, data_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/quarantine").select("transaction_id", "failed_rules")

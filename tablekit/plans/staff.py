@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators.aggregates import group_agg
-from tablekit.operators.hierarchy import ancestor_paths, children_of_reachable, leaf_nodes, tree_to_json
+from tablekit.operators.hierarchy import ancestor_paths, children_of_reachable, leaf_nodes, organisation_totals, tree_to_json
 from tablekit.operators.maintenance import update_where
 from tablekit.operators.windows import group_stats_on_rows, top_k_per_group
 from tablekit.session import work_path
@@ -204,3 +204,24 @@ def employee_running_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     e = employees(spark, data_dir).select("empno", "deptno", hire_date(F.col("hiredate")).alias("hire_date"), "sal")
     out = running_sum(e, "sal", "hire_date", "deptno", "running_payroll")
     return out.withColumn("running_payroll", F.col("running_payroll").cast("bigint"))
+
+
+EMPLOYEE_ORGANISATION_COSTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT empno, sal, CASE WHEN mgr IN (SELECT empno FROM employees) AND mgr <> 0 AND mgr <> empno THEN mgr END AS p FROM employees
+), up AS (
+  SELECT empno, sal, p AS boss, 1 AS steps FROM e WHERE p IS NOT NULL
+  UNION
+  SELECT up.empno, up.sal, e.p, up.steps + 1 FROM up JOIN e ON e.empno = up.boss WHERE e.p IS NOT NULL AND up.steps < 100
+), once AS (SELECT boss, empno, any_value(sal) AS sal, min(steps) AS steps FROM up WHERE boss <> empno GROUP BY 1, 2)
+SELECT m.empno, CAST(count_if(steps = 1) AS BIGINT) AS n_direct, count(*) AS n_below, CAST(sum(once.sal) AS BIGINT) AS payroll_below,
+       CAST(sum(once.sal) + any_value(m.sal) AS BIGINT) AS payroll_total
+FROM once JOIN employees m ON m.empno = once.boss GROUP BY m.empno
+"""
+
+
+def employee_organisation_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People and salaries below every manager, at all levels."""
+    staff = employees(spark, data_dir).select("empno", "mgr", "sal")
+    totals = organisation_totals(staff, "empno", "mgr", "sal").join(staff.select("empno", "sal"), "empno")
+    return totals.select("empno", "n_direct", "n_below", F.col("below").alias("payroll_below"), (F.col("below") + F.col("sal")).alias("payroll_total"))

@@ -7,11 +7,11 @@ per-row Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.times import format_date, utc_date
-from tablekit.operators.aggregates import conditional_agg
+from tablekit.operators.aggregates import conditional_agg, unpivot
 from tablekit.operators.cleaning import canonicalize
 from tablekit.operators.joins import broadcast_lookup
 from tablekit.operators.quality import validate_schema
@@ -178,3 +178,40 @@ def survey_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
         survey_answers(spark, data_dir),
         {"Timestamp": ("timestamp", SURVEY_TIME_FORMAT), "Age": "int"},
     )
+
+
+DRIVER_QUESTIONS = ["Gender", "Country", "state", "self_employed", "family_history", "work_interfere", "no_employees", "remote_work"]
+
+_GENDER_CASE = "CASE " + " ".join(
+    f"WHEN lower(Gender) IN ({', '.join(repr(v) for v in variants)}) THEN '{label}'" for label, variants in GENDER_SYNONYMS.items()
+) + f" WHEN Gender IS NOT NULL THEN '{GENDER_OTHER}' END"
+
+SURVEY_TREATMENT_DRIVERS_SQL = f"""
+WITH a AS (
+  SELECT * FROM ({" UNION ALL ".join(f"SELECT '{q}' AS question, {_GENDER_CASE if q == 'Gender' else q} AS answer, treatment = 'Yes' AS yes FROM survey_answers WHERE treatment IN ('Yes', 'No')" for q in DRIVER_QUESTIONS)})
+  WHERE answer IS NOT NULL
+), g AS (SELECT question, answer, count(*) AS n, count_if(yes) AS y FROM a GROUP BY 1, 2),
+q AS (SELECT question, sum(n) AS total, sum(y) AS ty, count(*) AS answers FROM g GROUP BY 1),
+x AS (
+  SELECT question, sum(power(y - n * ty / total, 2) / (n * ty / total) + power(n - y - n * (total - ty) / total, 2) / (n * (total - ty) / total)) AS x
+  FROM g JOIN q USING (question) WHERE answers > 1 AND ty > 0 AND ty < total GROUP BY 1
+)
+SELECT question, answer, n AS n_answers, CAST(y AS BIGINT) AS n_treated, y / n AS treated_share, round(sqrt(x / total), 6) AS association
+FROM g JOIN q USING (question) LEFT JOIN x USING (question)
+"""
+
+
+def survey_treatment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treatment rate per answer of each question, and how strongly the question goes with treatment (Cramer's V)."""
+    answers = survey_answers(spark, data_dir).where(F.col("treatment").isin("Yes", "No"))
+    gender = F.when(F.col("Gender").isNotNull(), canonicalize(F.col("Gender"), GENDER_SYNONYMS, GENDER_OTHER))
+    long = unpivot(answers.withColumn("Gender", gender), "treatment", DRIVER_QUESTIONS, "question", "answer")
+    counts = long.groupBy("question", "answer").agg(F.count("*").alias("n_answers"), F.count_if(F.col("treatment") == "Yes").alias("n_treated"))
+    all_answers = Window.partitionBy("question")
+    n, yes = F.sum("n_answers").over(all_answers), F.sum("n_treated").over(all_answers)
+    counts = counts.select("*", n.alias("n"), yes.alias("yes"), F.count("*").over(all_answers).alias("answers"))
+    off = lambda seen, all_seen: F.try_divide(F.pow(seen - F.col("n_answers") * all_seen / F.col("n"), F.lit(2)), F.col("n_answers") * all_seen / F.col("n"))
+    part = off(F.col("n_treated"), F.col("yes")) + off(F.col("n_answers") - F.col("n_treated"), F.col("n") - F.col("yes"))
+    related = (F.col("answers") > 1) & (F.col("yes") > 0) & (F.col("yes") < F.col("n"))
+    v = F.when(related, F.round(F.sqrt(F.sum("part").over(all_answers) / F.col("n")), 6))
+    return counts.withColumn("part", part).select("question", "answer", "n_answers", "n_treated", (F.col("n_treated") / F.col("n_answers")).alias("treated_share"), v.alias("association"))

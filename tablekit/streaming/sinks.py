@@ -10,11 +10,14 @@ instead of adding duplicates.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+from tablekit.session import path_exists
 
 
 def _trigger(writer: DataStreamWriter, trigger: Mapping | None) -> DataStreamWriter:
@@ -51,11 +54,15 @@ def write_batch(batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet"
     )
 
 
+def _print_rows(rows: Iterator[Row]) -> None:
+    for row in rows:
+        print(row[0])
+
+
 def changelog_writer(path: str, fmt: str = "parquet", echo: bool = False) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function appending each batch's changed rows with its
-    ``batch_id``; with ``echo`` every changed row is also printed, as JSON.
-
-    Printed rows reach the console one partition at a time."""
+    ``batch_id``; with ``echo`` every changed row is also printed, as JSON, by
+    the task that holds it, so no rows pass through the driver."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if not echo:
@@ -64,8 +71,7 @@ def changelog_writer(path: str, fmt: str = "parquet", echo: bool = False) -> Cal
         batch.persist()
         try:
             write_batch(batch, batch_id, path, fmt)
-            for row in batch.select(F.to_json(F.struct("*"))).toLocalIterator():
-                print(row[0])
+            batch.select(F.to_json(F.struct("*"))).foreachPartition(_print_rows)
         finally:
             batch.unpersist()
 
@@ -86,9 +92,14 @@ def jdbc_changelog_writer(url: str, table: str, properties: Mapping[str, str] |
     return write
 
 
-def read_changelog(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
+def read_changelog(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
+    """All batches of a changelog with their ``batch_id``. Given the rows'
+    ``schema``, a stream that has written no batch yet gives an empty table."""
     r = spark.read.format(fmt).option("timestampFormat", JSON_TIMESTAMP_FORMAT)
     if schema is not None:
+        schema = StructType([*schema.fields]).add("batch_id", "long")
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], schema)
         r = r.schema(schema)
     return r.load(path)
 
@@ -137,8 +148,8 @@ def files(path: str, fmt: str = "json", **opts) -> Callable[[DataStreamWriter],
     return lambda w: w.format(fmt).options(**opts).option("path", path)
 
 
-def latest_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def latest_snapshot(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
     """The last batch of a snapshot log (complete-mode output written per batch)."""
-    log = read_changelog(spark, path, fmt)
+    log = read_changelog(spark, path, fmt, schema)
     last = log.agg(F.max("batch_id")).first()[0]
-    return log.filter(F.col("batch_id") == last).drop("batch_id")
+    return log.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import pathlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablekit.operators import archive, maintenance
@@ -15,9 +16,10 @@ def data_files(folder: str) -> list[pathlib.Path]:
     return [p for p in pathlib.Path(folder).rglob("*.parquet") if not any(part.startswith("_") for part in p.parts)]
 
 
-def hour_rows(spark, start: int, n: int, hour: int):
+def hour_rows(spark, start: int, n: int, hour: int, minute: int = 0):
+    time = dt.datetime(2026, 3, 2, hour, minute, tzinfo=dt.timezone.utc)
     return spark.createDataFrame(
-        [(i, 2026, 3, 2, hour) for i in range(start, start + n)], "id bigint, year int, month int, day int, hour int"
+        [(i, time, 2026, 3, 2, hour) for i in range(start, start + n)], "id bigint, time timestamp, year int, month int, day int, hour int"
     )
 
 
@@ -25,62 +27,48 @@ def ids(spark, root: str, schema) -> list[int]:
     return sorted(r.id for r in archive.read_archive(spark, root, schema).collect())
 
 
-def current_files(spark, root: str, schema, hour: int) -> int:
-    return archive._current(spark, root, schema).where(F.col("hour") == hour).select("_data_file").distinct().count()
+def hour_files(root: str, hour: int) -> int:
+    return len(data_files(f"{root}/hourly/year=2026/month=3/day=2/hour={hour}"))
 
 
-def at(hour: int, minute: int) -> dt.datetime:
-    return dt.datetime(2026, 3, 2, hour, minute, tzinfo=dt.timezone.utc)
-
-
-def test_landing_is_exactly_once_and_closed_hours_compact(spark, scratch):
+def test_closed_hours_are_one_file_also_after_late_rows_and_replays(spark, scratch):
     root, first = f"{scratch}/archive", hour_rows(spark, 0, 10, 1)
-    assert archive.land_batch(first, 0, root)
-    assert archive.land_batch(hour_rows(spark, 10, 5, 1).unionByName(hour_rows(spark, 15, 3, 2)), 1, root)
-    assert not archive.land_batch(hour_rows(spark, 10, 5, 1), 1, root)
-    assert current_files(spark, root, first.schema, 1) == 2
-    assert archive.compact_closed_hours(spark, root, first.schema, at(2, 30)) == 1
-    assert current_files(spark, root, first.schema, 1) == 1
-    assert archive.compact_closed_hours(spark, root, first.schema, at(2, 30)) == 0
-    assert ids(spark, root, first.schema) == list(range(18))
-
-
-def test_late_rows_of_a_closed_hour_are_compacted_by_another_session(spark, scratch):
-    root, first = f"{scratch}/archive", hour_rows(spark, 0, 4, 1)
-    archive.land_batch(first, 0, root)
-    archive.land_batch(hour_rows(spark, 4, 4, 1), 1, root)
-    archive.compact_closed_hours(spark, root, first.schema, at(5, 0))
-    archive.land_batch(hour_rows(spark, 8, 2, 1), 2, root)
-    assert current_files(spark, root, first.schema, 1) == 2
-    assert archive.compact_closed_hours(spark.newSession(), root, first.schema, at(5, 0)) == 1
-    assert current_files(spark, root, first.schema, 1) == 1
-    assert ids(spark, root, first.schema) == list(range(10))
-
-
-def test_a_crash_between_steps_neither_loses_nor_repeats_rows(spark, scratch):
+    assert archive.add_batch(first.repartition(3), 0, root, "time") == 0
+    assert ids(spark, root, first.schema) == list(range(10)) and hour_files(root, 1) == 0
+    second = hour_rows(spark, 10, 5, 1).unionByName(hour_rows(spark, 15, 3, 3, 30))
+    for _ in range(2):
+        assert archive.add_batch(second, 1, root, "time") == 1
+        assert ids(spark, root, first.schema) == list(range(18)) and hour_files(root, 1) == 1
+    late = hour_rows(spark, 18, 2, 1).unionByName(hour_rows(spark, 20, 1, 2))
+    assert archive.add_batch(late, 2, root, "time") == 2
+    assert ids(spark.newSession(), root, first.schema) == list(range(21)) and hour_files(root, 1) == hour_files(root, 2) == 1
+
+
+def test_a_crash_between_steps_neither_loses_nor_repeats_rows(spark, scratch, monkeypatch):
     root, first = f"{scratch}/archive", hour_rows(spark, 0, 4, 1)
-    archive.land_batch(first, 0, root)
-    archive.land_batch(hour_rows(spark, 4, 4, 1), 1, root)
-    # Files as a crash leaves them: written, but not yet marked as checked.
-    for table, batch in (("landed", 2), ("hourly", 1)):
-        hour_rows(spark, 0, 3, 1).write.partitionBy(*archive.HOUR_COLUMNS).parquet(f"{root}/{table}/landing_batch={batch}/attempt=acrashed")
-    assert ids(spark, root, first.schema) == list(range(8))
-    assert archive.land_batch(hour_rows(spark, 8, 2, 1), 2, root)
-    assert archive.compact_closed_hours(spark, root, first.schema, at(5, 0)) == 1
-    assert ids(spark, root, first.schema) == list(range(10))
-
-
-def test_open_hour_is_left_alone(spark, scratch):
+    archive.add_batch(first, 0, root, "time")
+    second = hour_rows(spark, 4, 4, 1).unionByName(hour_rows(spark, 8, 2, 3))
+    for step in ("_state", "cut_lineage", "write_batch"):
+        with monkeypatch.context() as crash:
+            crash.setattr(archive, step, lambda *a: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                archive.add_batch(second, 1, root, "time")
+    archive.add_batch(second, 1, root, "time")
+    assert ids(spark, root, first.schema) == list(range(10)) and hour_files(root, 1) == 1
+
+
+def test_an_hour_stays_open_through_its_grace(spark, scratch):
     root, first = f"{scratch}/archive", hour_rows(spark, 0, 2, 3)
-    archive.land_batch(first, 0, root)
-    archive.land_batch(hour_rows(spark, 2, 2, 3), 1, root)
-    assert archive.compact_closed_hours(spark, root, first.schema, at(4, 5)) == 0
+    archive.add_batch(first, 0, root, "time")
+    assert archive.add_batch(hour_rows(spark, 2, 2, 4, 5), 1, root, "time") == 0
+    assert archive.add_batch(hour_rows(spark, 4, 2, 4, 6), 2, root, "time") == 1
+    assert ids(spark, root, first.schema) == list(range(6))
 
 
 def test_empty_archive_and_empty_batch(spark, scratch):
     root, none = f"{scratch}/archive", hour_rows(spark, 0, 2, 3).limit(0)
     assert ids(spark, root, none.schema) == []
-    archive.land_batch(none, 0, root)
+    archive.add_batch(none, 0, root, "time")
     assert ids(spark, root, none.schema) == []
 
 

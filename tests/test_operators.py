@@ -111,3 +111,29 @@ def test_batch_and_cogroup_functions(spark):
     got = sorted(tuples(udfs.cogrouped_map(df, other, ["k"], sizes, "k int, n_left long, n_right long")))
     assert got == [(1, 2, 1), (2, 1, 0), (3, 0, 1)]
     assert [r[0] for r in udfs.scalar_udf(df, "v", lambda x: x + 1, "double", "w").select("w").collect()] == [3.0, 5.0, 6.0]
+
+
+def test_organisation_totals_end_in_circles(spark):
+    """Made-up staff: 1 leads 2 and 3, 3 leads 4; 5 and 6 lead each other and 7 hangs below them; 8 leads itself."""
+    from tablekit.operators.hierarchy import organisation_totals
+
+    rows = [(1, 0, 10), (2, 1, 20), (3, 1, 30), (4, 3, 40), (5, 6, 50), (6, 5, 60), (7, 6, 70), (8, 8, 80), (9, 99, 90), (10, None, None)]
+    found = organisation_totals(spark.createDataFrame(rows, "empno long, mgr long, sal int"), "empno", "mgr", "sal")
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 3, 90), (3, 1, 1, 40), (5, 1, 2, 130), (6, 2, 2, 120)]
+
+
+def test_strict_json_takes_exactly_one_object(spark):
+    from tablekit.functions.json import json_object_map, parse_json_object
+
+    good = ['{"a": "1"}', ' {"a": "1"}\n', '{}', '{"a": {"b": 2}}']
+    bad = ['{"a": "1"} junk', '{"a": "1"} {}', '{"a": "1"}] x', '{"a": "1"}, {"a": "2"}', '[{"a": "1"}]', "{'a': '1'}", '{"a": "1"', "5", "null", "", None]
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    found = df.select(parse_json_object(F.col("t"), "a string").isNotNull(), json_object_map(F.col("t")).isNotNull()).collect()
+    assert [tuple(r) for r in found] == [(True, True)] * len(good) + [(False, False)] * len(bad)
+
+
+def test_keys_that_differ_in_hyphens_are_merged_but_not_in_case(spark):
+    from tablekit.operators.nested import similar_keys_text
+
+    df = spark.createDataFrame([({"b-c": "1", "b_c": "2", "B_c": "3"},), ({"b-c": None},), ({},), (None,)], "m map<string,string>")
+    assert [r[0] for r in df.select(similar_keys_text(F.col("m"), "b_c")).collect()] == ["1 | 2", "", "", ""]
