@@ -110,7 +110,7 @@ class BytePairEncoder:
         self.endings.make_automaton()
         self.fits = _Cache(self._fits, CACHED_PAIRS)
         self.words = _Cache(self._encode_word, CACHED_WORDS)
-        self.chunks = _Cache(self._encode_chunk, CACHED_WORDS // 2)
+        self.chunks = _Cache(self._encode_chunk, CACHED_WORDS)
 
     def _fits(self, pair: int) -> bool:
         """Whether two tokens (the upper and lower 32 bits) stay apart when their joined bytes are encoded.
@@ -149,6 +149,8 @@ class BytePairEncoder:
 
     def _encode_chunk(self, chunk: str) -> bytes | None:
         """The ids of a space and what stands up to the next space; None if pre-tokens can cross that space."""
+        if chunk.isascii() and chunk.isalpha():
+            return self._encode_word(" " + chunk)
         if not chunk or chunk[0].isspace():
             return None
         return b"".join(map(self.words.__getitem__, self.split(" " + chunk)))

@@ -79,9 +79,9 @@ def _by_time(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _forward(start: np.ndarray, move: np.ndarray, emit: np.ndarray, laid: np.ndarray, starts: np.ndarray, keep: list | None = None) -> np.ndarray:
-    """Natural log-likelihood of each sequence, in the order of the layout."""
+    """Natural log-likelihood of each sequence, in the order of the layout. ``start`` may differ by sequence."""
     total = np.zeros(starts[1])
-    state = np.broadcast_to(start, (starts[1], len(start)))
+    state = np.broadcast_to(start, (starts[1], len(move)))
     for t in range(len(starts) - 1):
         seen = emit[laid[starts[t] : starts[t + 1]]]
         n = len(seen)
@@ -94,23 +94,29 @@ def _forward(start: np.ndarray, move: np.ndarray, emit: np.ndarray, laid: np.nda
     return total
 
 
-def expected_counts(start: np.ndarray, move: np.ndarray, emit: np.ndarray, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, transitions and emissions of sequences (the Baum-Welch counts)."""
-    laid, starts, _ = _by_time(sequences)
+def expected_counts(start: np.ndarray, move: np.ndarray, emit: np.ndarray, sequences: list[np.ndarray], begins: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Expected starts, transitions and emissions of sequences (the Baum-Welch counts), and their log-likelihood.
+
+    ``begins`` tells which sequences begin a document (default: all). The others
+    enter in the states that documents are in on average, and count no start.
+    """
+    laid, starts, order = _by_time(sequences)
+    begins = np.ones(len(sequences), bool) if begins is None else begins[order]
+    usual = np.linalg.matrix_power(move, 64)[0]
     tape: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    _forward(start, move, emit, laid, starts, tape)
-    moves, back = np.zeros_like(move), np.ones((0, len(start)))
-    present = np.empty((len(laid), len(start)))
+    total = _forward(np.where(begins[:, None], start, usual), move, emit, laid, starts, tape).sum()
+    moves, back = np.zeros(move.shape), np.ones((0, len(start)), move.dtype)
+    present = np.empty((len(laid), len(start)), move.dtype)
     for t in range(len(tape) - 1, -1, -1):
         state, seen, scale = tape[t]
-        back = np.concatenate([back, np.ones((len(state) - len(back), len(start)))])
+        back = np.concatenate([back, np.ones((len(state) - len(back), len(start)), move.dtype)])
         present[starts[t] : starts[t + 1]] = state * back
         if t:
             ahead = seen * back / scale[:, None]
             moves += tape[t - 1][0][: len(state)].T @ ahead
             back = ahead @ move.T
     emissions = np.stack([np.bincount(laid, present[:, k], len(emit)) for k in range(len(start))], axis=1)
-    return present[: starts[1]].sum(axis=0), move * moves, emissions
+    return present[: starts[1]][begins].sum(axis=0, dtype=np.float64), move * moves, emissions, float(total)
 
 
 def _shares(counts: np.ndarray, least: np.ndarray | float) -> np.ndarray:
@@ -143,9 +149,10 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _pieces(texts: list[np.ndarray]) -> list[np.ndarray]:
-    """Symbol sequences cut into pieces of at most ``PIECE`` tokens."""
-    return [symbols[k : k + PIECE] for symbols in texts for k in range(0, len(symbols), PIECE)]
+def _pieces(texts: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Symbol sequences cut into pieces of at most ``PIECE`` tokens, and which of these begin a text."""
+    cuts = [(symbols[k : k + PIECE], k == 0) for symbols in texts for k in range(0, len(symbols), PIECE)]
+    return [piece for piece, _ in cuts], np.array([begins for _, begins in cuts], bool)
 
 
 def _numbered(docs: DataFrame, words: dict[bytes, int]) -> DataFrame:
@@ -160,10 +167,11 @@ def _numbered(docs: DataFrame, words: dict[bytes, int]) -> DataFrame:
     return docs.mapInArrow(run, "symbols binary")
 
 
-def train(docs: DataFrame, word_counts: DataFrame, passes: int = 17) -> MarkovModel:
+def train(docs: DataFrame, word_counts: DataFrame, passes: int = 17, least_gain: float = 0.0) -> MarkovModel:
     """Train on every text of ``docs`` (columns ``id`` and ``text``), whose ``count_words`` are ``word_counts``.
 
     The states begin as random variations of the corpus-wide word counts; each of the ``passes`` counts over all texts.
+    They end early once a pass finds the texts likelier by less than ``least_gain`` (natural log per token) than the one before.
     """
     spark = docs.sparkSession
     kind = F.pmod(F.crc32(F.substring("word", -2, 2)), F.lit(ENDINGS)).cast("int")
@@ -184,27 +192,31 @@ def train(docs: DataFrame, word_counts: DataFrame, passes: int = 17) -> MarkovMo
     start, move = np.full(STATES, 1 / STATES), _shares(np.eye(STATES) * 20, 1.0)
     emit = _shares((overall[:, None] * rng.gamma(2.0, 0.5, (len(overall), STATES))).T, 1e-12).T.copy()
     numbered = stored(_numbered(docs, words), "symbols")
+    likelihood = -np.inf
     for _ in range(passes):
-        sent = spark.sparkContext.broadcast((start, move, emit.astype(np.float32)))
+        sent = spark.sparkContext.broadcast(tuple(x.astype(np.float32) for x in (start, move, emit)))
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             start, move, emit = sent.value
             sums = None
             for _, texts in slices(batches, "symbols"):
-                new = expected_counts(start, move, emit, _pieces([np.frombuffer(t, np.int32) for t in texts]))
+                new = expected_counts(start, move, emit, *_pieces([np.frombuffer(t, np.int32) for t in texts]))
                 sums = new if sums is None else tuple(a + b for a, b in zip(sums, new))
             if sums is not None:
-                rows = np.concatenate([sums[0][None], sums[1], sums[2]])
+                rows = np.concatenate([sums[0][None], sums[1], sums[2], np.full((1, STATES), sums[3])])
                 used = np.flatnonzero(rows.any(axis=1))
                 yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(x) for x in rows[used].T)], ["row", *(f"s{k}" for k in range(STATES))])
 
         schema = "row long, " + ", ".join(f"s{k} double" for k in range(STATES))
         found = numbered.mapInArrow(run, schema).groupBy("row").agg(*(F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES))).toArrow()
         sent.destroy()
-        rows = np.zeros((1 + STATES + len(emit), STATES))
+        rows = np.zeros((2 + STATES + len(emit), STATES))
         if len(found):
             rows[found["row"].to_numpy()] = np.stack([found[f"s{k}"].to_numpy() for k in range(STATES)], axis=1)
-        start, move, emit = _update(rows[0], rows[1 : 1 + STATES], rows[1 + STATES :], overall)
+        start, move, emit = _update(rows[0], rows[1 : 1 + STATES], rows[1 + STATES : -1], overall)
+        before, likelihood = likelihood, rows[-1, 0]
+        if likelihood - before < least_gain * n_tokens:
+            break
     return MarkovModel(start, move, emit, words, counts, class_total, n_tokens, n_distinct)
 
 

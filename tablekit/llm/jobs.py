@@ -35,7 +35,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     training = id_and_bytes(docs.where(fold("doc_id") != 1), "doc_id", "text")
     counts = stored(hidden_markov.count_words(training), "word-counts")
-    found = hidden_markov.score(docs, hidden_markov.train(training, counts), counts)
+    found = hidden_markov.score(docs, hidden_markov.train(training, counts, least_gain=0.01), counts)
     return found.withColumn("held_out", fold("doc_id") == 1)
 
 

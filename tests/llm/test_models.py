@@ -20,7 +20,7 @@ def test_forward_recursion_sums_over_all_paths():
         paths = itertools.product(range(3), repeat=len(s))
         total = sum(start[p[0]] * math.prod(move[a, b] for a, b in itertools.pairwise(p)) * math.prod(emit[x, k] for x, k in zip(s, p)) for p in paths)
         assert math.isclose(math.log(total), f)
-    starts_seen, moves, emissions = hidden_markov.expected_counts(start, move, emit, sequences)
+    starts_seen, moves, emissions, likelihood = hidden_markov.expected_counts(start, move, emit, sequences)
     assert np.allclose([starts_seen.sum(), moves.sum(), emissions.sum()], [4, 10, 14])
 
 
@@ -48,7 +48,7 @@ def test_every_training_pass_counts_all_texts(spark):
     overall = (begun.counts + 0.5) / (begun.counts + 0.5).sum()
     start, move, emit = begun.start, begun.move, begun.emit
     for _ in range(3):
-        start, move, emit = hidden_markov._update(*hidden_markov.expected_counts(start, move, emit, sequences), overall)
+        start, move, emit = hidden_markov._update(*hidden_markov.expected_counts(start, move, emit, sequences)[:3], overall)
     assert np.allclose(model.move, move, atol=1e-4) and np.allclose(model.emit, emit, atol=1e-4)
 
 
