@@ -100,12 +100,11 @@ def distinct_count_after_join(
 
 
 def _asof(both: DataFrame, by: list[str], left_cols: Sequence[str], right_cols: Sequence[str], prefix: str,
-          n_ranges: int | None, segment_width: int | None) -> DataFrame:
+          n_ranges: int | None, segment_width: int | None, segment: Column | None = None) -> DataFrame:
     """As-of matching over one frame of left rows (``_side`` 1) and right rows
     (``_side`` 0) with time ``_t``, tiebreak ``_tb`` and structs ``_l``/``_r``."""
     order = [F.col("_t"), F.col("_side"), F.col("_tb")]
-    segment = None
-    if segment_width:
+    if segment is None and segment_width:
         is_time = isinstance(both.schema["_t"].dataType, (TimestampType, TimestampNTZType))
         segment = bucket(F.unix_seconds("_t") if is_time else F.col("_t"), segment_width)
     seg, keys, materialise = _segmented(both, by, order, n_ranges, segment)
@@ -185,10 +184,12 @@ def asof_join_within(
     prefix: str = "right_",
     n_ranges: int | None = None,
     segment_width: int | None = 3600,
+    segment: str | None = None,
 ) -> DataFrame:
     """The as-of join of one table's rows with its own rows: where
     ``is_left`` is true a row is a left row, where false a right row, where
-    null neither. Reading one table once instead of twice."""
+    null neither. Reading one table once instead of twice. ``segment`` names a
+    column of segment ids (see ``windows.sized_segments``)."""
     by = [by] if isinstance(by, str) else list(by)
     side = F.when(is_left, F.lit(1)).when(~is_left, F.lit(0))
     both = df.select(
@@ -198,5 +199,6 @@ def asof_join_within(
         F.when(side == 0, F.col(right_order) if right_order else F.lit(None).cast("string")).alias("_tb"),
         F.when(side == 1, F.struct(*[F.col(c) for c in left_cols])).alias("_l"),
         F.when(side == 0, F.struct(*[F.col(c).alias(c) for c in right_cols])).alias("_r"),
+        *[F.col(s) for s in [segment] if s],
     ).filter(F.col("_side").isNotNull())
-    return _asof(both, by, left_cols, right_cols, prefix, n_ranges, segment_width)
+    return _asof(both, by, left_cols, right_cols, prefix, n_ranges, segment_width, F.col(segment) if segment else None)

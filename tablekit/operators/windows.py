@@ -59,6 +59,24 @@ def time_bucket(c: Column, width_seconds: int) -> Column:
     return bucket(F.unix_seconds(c), width_seconds)
 
 
+def sized_segments(df: DataFrame, by: str | Sequence[str], seconds: Column, width: int = 3600, most_rows: int = 1_000_000,
+                   out: str = "_segment") -> DataFrame:
+    """Add segment ids whose size is measured: buckets of ``width`` seconds,
+    and where one key has more than ``most_rows`` rows in a bucket, as many
+    equal parts of it as bring each under that (down to single seconds).
+
+    Ids never decrease along the time, so they fit every ``segment`` argument
+    here. ``df`` is read twice. There are at most (rows / ``most_rows``) full
+    buckets; adaptive execution broadcasts them if they are few."""
+    by = _cols(by)
+    keyed = df.select("*", F.struct(*[_proxy(F.col(b)) for b in by], bucket(seconds, width)).alias("_full"), seconds.alias("_s"))
+    full = keyed.groupBy("_full").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most_rows)
+    part = F.greatest(F.floor(F.lit(width) * most_rows / F.col("_n")), F.lit(1))
+    start = bucket(F.col("_s"), width) * width
+    within = F.coalesce(F.floor((F.col("_s") - start) / part) * part, F.lit(0))
+    return keyed.join(full.withColumnRenamed("_full", "_f"), F.col("_full") == F.col("_f"), "left").select(*df.columns, (start + within).cast("bigint").alias(out))
+
+
 def _proxy(c: Column) -> Column:
     """A non-null stand-in for a key value (null has its own stand-in), so
     joins on segments use plain equality and keep the existing partitioning."""
@@ -179,6 +197,7 @@ def sessionize(
     out: str = "session_id",
     n_ranges: int | None = None,
     segment_seconds: int | None = 3600,
+    segment: Column | None = None,
 ) -> DataFrame:
     """Number the sessions of each key: a row starts a new session when the
     gap from the previous row of the same key is strictly more than
@@ -186,14 +205,16 @@ def sessionize(
 
     Adds ``out`` and ``<ts>_s`` (the time cut to seconds, as a timestamp).
     Skew-safe: a key's rows are cut into segments of ``segment_seconds`` of
-    time (or, with ``segment_seconds=None``, into sampled ranges), sessions
+    time (or by ``segment``, see :func:`sized_segments`, or, with
+    ``segment_seconds=None``, into sampled ranges), sessions
     are numbered inside each segment, and the counter is carried between a
     key's segments through a one-row-per-segment summary.
     """
     by = _cols(by)
     base = df.withColumn("_t", F.unix_seconds(F.col(ts)))
     order = [F.col("_t"), *[F.col(c) for c in _cols(tiebreak)]]
-    segment = bucket(F.col("_t"), segment_seconds) if segment_seconds else None
+    if segment is None and segment_seconds:
+        segment = bucket(F.col("_t"), segment_seconds)
     seg, keys, materialise = _segmented(base, by, order, n_ranges, segment)
     local = Window.partitionBy(_SEG, *keys).orderBy(*order)
     prev = F.lag("_t").over(local)
@@ -235,11 +256,12 @@ def session_summary(
     gap_seconds: int = 1800,
     count_col: str = "n_events",
     segment_seconds: int | None = 3600,
+    segment: str | None = None,
 ) -> DataFrame:
     """One row per (key, session): start, end (whole seconds) and row count."""
     by = _cols(by)
-    s = sessionize(df.select(*by, ts, *_cols(tiebreak)), by, ts, tiebreak, gap_seconds,
-                   segment_seconds=segment_seconds)
+    s = sessionize(df.select(*by, ts, *_cols(tiebreak), *_cols(segment)), by, ts, tiebreak, gap_seconds,
+                   segment_seconds=segment_seconds, segment=F.col(segment) if segment else None)
     return s.groupBy(*by, "session_id").agg(
         F.min(f"{ts}_s").alias("session_start"),
         F.max(f"{ts}_s").alias("session_end"),

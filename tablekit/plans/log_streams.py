@@ -26,7 +26,7 @@ from tablekit.plans.logs import ACCESS_LOG_PARSE_SQL, parsed_logs
 from tablekit.session import work_path
 from tablekit.sources.tables import table_path
 from tablekit.streaming.aggregates import tumbling_counts
-from tablekit.streaming.sinks import changelog_writer, fan_out, files, foreach_batch, latest_per_key, read_changelog
+from tablekit.streaming.sinks import changelog_writer, fan_out, files, foreach_batch, latest_per_key, read_changelog, read_files
 from tablekit.streaming.sources import table_stream
 
 ARCHIVE_COLUMNS = ["sequence_number", "ip_address", "time_stamp", "page", "status_code", "bytes_transferred"]
@@ -142,7 +142,7 @@ def access_log_keyword_filter(spark: SparkSession, data_dir: str, word: str = "P
         "sequence_number", "arrival_ts", "data"
     )
     fan_out(hits, {"keyword_hits": files(f"{root}/hits", "parquet")}, f"{root}/checkpoints", "append")
-    return spark.read.parquet(f"{root}/hits")
+    return read_files(spark, f"{root}/hits", hits.schema)
 
 
 # ---------------------------------------------------------------------------

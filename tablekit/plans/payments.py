@@ -154,7 +154,7 @@ def payment_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path = work_path(spark, "payment_csv_quarantine")
     out.write.mode("errorifexists").partitionBy("is_bad").parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(out.schema).parquet(path)
     return back.select(
         "file_name", "line_no", F.col("is_bad").cast("boolean").alias("is_bad"), "sender", "receiver", "amount",
         "bad_line",

@@ -278,6 +278,8 @@ def infer_json_schema(values: DataFrame, col: str, scratch: str):
 def rsvp_json_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every message with a schema inferred from all messages, flattened."""
     msgs = rsvp_stream(spark, data_dir)
+    if msgs.where(F.col("value").isNotNull()).isEmpty():
+        return msgs.select("kafka_partition", "kafka_offset").limit(0)
     schema = infer_json_schema(msgs, "value", work_path(spark, "rsvp_json_infer"))
     fields = [f for f in schema.fields if f.name != "_corrupt_record"]
     parsed = msgs.select("kafka_partition", "kafka_offset", parse_json_object(F.col("value"), StructType(fields)).alias("m"))
@@ -325,7 +327,8 @@ def rsvp_group_response_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running RSVP counts per group location and response, read back as the
     latest value per key of the published changelog."""
     log = run_group_response_counts(spark, data_dir, work_path(spark, "rsvp_group_response_counts"), echo=True)
-    return latest_per_key(read_changelog(spark, log), GROUP_LOCATION_KEYS).select(
+    schema = group_response_counts(decode_messages(rsvp_stream(spark, data_dir))).schema
+    return latest_per_key(read_changelog(spark, log, schema=schema), GROUP_LOCATION_KEYS).select(
         *GROUP_LOCATION_KEYS, "response_count"
     )
 
@@ -421,6 +424,14 @@ FROM {_MESSAGES} GROUP BY 1, 2
 """
 
 
+def details_and_counts(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the two stores hold of a stream of messages."""
+    decoded = decode_messages(messages)
+    details = decoded.select(F.col("m.group.group_id").alias("group_id"), "kafka_partition", "kafka_offset", "kafka_ts", F.col("m").alias("message"))
+    answers = decoded.select(F.col("m.group.group_id").alias("group_id"), F.col("m.response").alias("response"))
+    return details, running_counts(answers, ["group_id", "response"], "response", "response_count")
+
+
 def run_two_store_stream(spark: SparkSession, data_dir: str, out_root: str, trigger=None) -> tuple[str, str]:
     """Feed a store of message details and a store of running counts from the
     same stream; returns both folders.
@@ -428,11 +439,7 @@ def run_two_store_stream(spark: SparkSession, data_dir: str, out_root: str, trig
     Each store has its own checkpoint and replaces a batch that is replayed,
     so one may fail or restart without losing or repeating rows in the other.
     """
-    decoded = decode_messages(table_stream(spark, data_dir, "rsvp_stream"))
-    details = decoded.select(F.col("m.group.group_id").alias("group_id"), "kafka_partition", "kafka_offset", "kafka_ts", F.col("m").alias("message"))
-    counts = running_counts(
-        decoded.select(F.col("m.group.group_id").alias("group_id"), F.col("m.response").alias("response")), ["group_id", "response"], "response", "response_count"
-    )
+    details, counts = details_and_counts(table_stream(spark, data_dir, "rsvp_stream"))
     stores = f"{out_root}/details", f"{out_root}/counts"
     started = fan_out(details, {"rsvp_detail_store": foreach_batch(changelog_writer(stores[0]))}, f"{out_root}/checkpoints", "append", trigger, wait=False)
     started += fan_out(counts, {"rsvp_count_store": foreach_batch(changelog_writer(stores[1], echo=True))}, f"{out_root}/checkpoints", "update", trigger, wait=False)
@@ -447,10 +454,11 @@ def rsvp_two_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     after one stream has fed both."""
     details, counts = run_two_store_stream(spark, data_dir, work_path(spark, "rsvp_two_store_stream"))
     keys = ["group_id", "response"]
-    held = read_changelog(spark, details).groupBy("group_id", F.col("message.response").alias("response")).agg(
+    kinds = [df.schema for df in details_and_counts(rsvp_stream(spark, data_dir))]
+    held = read_changelog(spark, details, schema=kinds[0]).groupBy("group_id", F.col("message.response").alias("response")).agg(
         F.count("*").alias("detail_count"), F.max("kafka_ts").alias("last_kafka_ts")
     )
-    both = latest_per_key(read_changelog(spark, counts), keys).unionByName(held, allowMissingColumns=True)
+    both = latest_per_key(read_changelog(spark, counts, schema=kinds[1]), keys).unionByName(held, allowMissingColumns=True)
     return both.groupBy(*keys).agg(*[F.max(c).alias(c) for c in ["response_count", "detail_count", "last_kafka_ts"]])
 
 

@@ -148,6 +148,13 @@ def files(path: str, fmt: str = "json", **opts) -> Callable[[DataStreamWriter],
     return lambda w: w.format(fmt).options(**opts).option("path", path)
 
 
+def read_files(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """What a file sink has written; an empty table if that is nothing yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).schema(schema).load(path)
+
+
 def latest_snapshot(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
     """The last batch of a snapshot log (complete-mode output written per batch)."""
     log = read_changelog(spark, path, fmt, schema)

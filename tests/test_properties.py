@@ -107,3 +107,16 @@ def test_results_do_not_depend_on_partition_count(spark, events):
     a = as_dict(windows.later_in_group(events.repartition(1), "key", ["ts", "id"], "later"), "id", "later")
     b = as_dict(windows.later_in_group(events.repartition(13), "key", ["ts", "id"], "later"), "id", "later")
     assert a == b
+
+
+def test_a_key_that_fills_an_hour_is_split_by_its_size(spark):
+    """Made-up events: one key has nine tenths of all rows, most of them within one hour."""
+    rows = [(k, "hot" if k % 10 else f"k{k % 7}", dt.datetime(2026, 3, 2, 10) + dt.timedelta(seconds=k % 3000 if k % 20 else k * 9)) for k in range(8000)]
+    events = spark.createDataFrame(rows, "id bigint, key string, ts timestamp")
+    sized = windows.sized_segments(events, "key", F.unix_seconds("ts"), most_rows=500)
+    largest = sized.groupBy("key", "_segment").count().agg(F.max("count")).first()[0]
+    assert largest <= 1100 and events.where("key = 'hot'").count() == 7200
+    got = as_dict(windows.sessionize(sized, "key", "ts", "id", 20, segment=F.col("_segment")), "id", "session_id")
+    assert got == as_dict(windows.sessionize(events, "key", "ts", "id", 20, segment_seconds=10**9), "id", "session_id")
+    later = as_dict(windows.later_in_group(sized, "key", ["ts", "id"], segment=F.col("_segment")), "id", "later_count")
+    assert later == as_dict(windows.later_in_group(events, "key", ["ts", "id"], n_ranges=1), "id", "later_count")
