@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablekit.plans import log_streams, payments
 from tablekit.streaming.sinks import changelog_writer, latest_per_key, read_changelog
+from tests.oracle import duck_rows
 
 
 def write_file(folder: str, name: str, text: str, mtime: float) -> None:
@@ -105,3 +106,21 @@ def test_rsvp_counts_restart_without_losing_or_double_counting(spark, scratch, s
     got = sorted(map(tuple, latest.select(*rsvp.GROUP_LOCATION_KEYS, "response_count").collect()), key=str)
     assert got == sorted(map(tuple, expected.collect()), key=str)
     assert read_changelog(spark, log).select("batch_id").distinct().count() == 2
+
+
+def test_live_attendance_restarts_with_late_and_repeated_messages(spark, scratch, small_dir):
+    from tablekit.plans import attendance
+
+    landing, root = f"{scratch}/landing", f"{scratch}/out"
+    os.makedirs(landing)
+    messages = spark.read.parquet(f"{small_dir}/rsvp_stream.parquet")
+    # Newer messages first, then all of them again, so that the second file holds late and repeated ones.
+    for name, part in [("rsvp_stream.parquet", messages.filter("kafka_offset % 3 = 2")), ("rsvp_stream-2.parquet", messages)]:
+        staged = f"{scratch}/staged_{name}"
+        part.coalesce(1).write.parquet(staged)
+        src = [f for f in os.listdir(staged) if f.endswith(".parquet")][0]
+        os.rename(f"{staged}/{src}", f"{landing}/{name}")
+        events = attendance.run_live_attendance(spark, landing, root)
+    _, expected = duck_rows(attendance.RSVP_LIVE_ATTENDANCE_SQL, small_dir)
+    assert sorted(map(tuple, attendance.read_attendance(spark, events).collect())) == sorted(expected)
+    assert read_changelog(spark, events).select("batch_id").distinct().count() == 2
