@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tablekit.operators import joins, maintenance, quality, windows
+from tablekit.operators import joins, maintenance, quality, similarity, windows
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +120,19 @@ def test_a_key_that_fills_an_hour_is_split_by_its_size(spark):
     assert got == as_dict(windows.sessionize(events, "key", "ts", "id", 20, segment_seconds=10**9), "id", "session_id")
     later = as_dict(windows.later_in_group(sized, "key", ["ts", "id"], segment=F.col("_segment")), "id", "later_count")
     assert later == as_dict(windows.later_in_group(events, "key", ["ts", "id"], n_ranges=1), "id", "later_count")
+
+
+def test_similar_and_recommended_items_do_not_depend_on_blocks(spark, monkeypatch):
+    """Made-up ratings: one user rated everything, others a few items, some with nulls."""
+    rng = random.Random(9)
+    rows = [(0, k, float(k % 5 + 1)) for k in range(40)] + [(u, k, rng.choice([0.0, 1.0, 3.5, 5.0])) for u in range(1, 30) for k in rng.sample(range(40), 12)]
+    ratings = spark.createDataFrame([*rows, (None, 1, 2.0), (5, None, 2.0), (6, 41, None)], "u long, i long, x double")
+    pairs, best = [], []
+    for blocks, supports in ((2, 7), (200, 2048)):
+        monkeypatch.setattr(similarity, "SUPPORTS_AT_ONCE", supports)
+        similar = similarity.similar_items(ratings, "u", "i", "x", 3, block_items=blocks)
+        pairs.append({(r.item_a, r.item_b): (r.n_common, round(r.similarity, 9) if r.similarity is not None else None) for r in similar.collect()})
+        found = similarity.recommend_items(ratings, similar, "u", "i", "x", most=4, in_block=5 * blocks)
+        best.append(sorted(map(tuple, found.collect())))
+    assert pairs[0] == pairs[1] and len(pairs[0]) > 300 and all(a < b for a, b in pairs[0])
+    assert best[0] == best[1] and {row[0] for row in best[0]} == set(range(1, 30))
