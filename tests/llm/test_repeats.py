@@ -47,7 +47,7 @@ def test_words(spark, seed):
         assert (rows[k].n, rows[k].n_removed, rows[k].n_spans, bytes(rows[k].kept)) == (len(words[k]), len(words[k]) - len(kept), runs, b" ".join(kept)), texts[k]
 
 
-@pytest.mark.parametrize("length", [16, 37, 50])
+@pytest.mark.parametrize("length", [16, 37, 50, 400])
 def test_bytes(spark, length):
     texts = texts_with_copies(length)[:-1]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
