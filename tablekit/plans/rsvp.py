@@ -362,7 +362,8 @@ def rsvp_counts_to_topic(spark: SparkSession, data_dir: str, servers: str | None
         return _decode_counts(latest_per_key(log, ["key"]))
     fan_out(records, {"rsvp_counts_topic": foreach_batch(changelog_writer(f"{root}/topic", fmt="json"))},
             f"{root}/checkpoints", "update")
-    return _decode_counts(latest_per_key(read_changelog(spark, f"{root}/topic", fmt="json"), ["key"]))
+    schema = keyed_count_records(decode_messages(rsvp_stream(spark, data_dir))).schema
+    return _decode_counts(latest_per_key(read_changelog(spark, f"{root}/topic", fmt="json", schema=schema), ["key"]))
 
 
 def _decode_counts(latest: DataFrame) -> DataFrame:
