@@ -56,7 +56,7 @@ def write_batch(batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet"
 
 def _print_rows(rows: Iterator[Row]) -> None:
     for row in rows:
-        print(row[0])
+        print(f"{row[0]}\n", end="")
 
 
 def changelog_writer(path: str, fmt: str = "parquet", echo: bool = False) -> Callable[[DataFrame, int], None]:
