@@ -54,13 +54,17 @@ def _share(state: tuple, sign: int) -> tuple:
 def state_changes(key: tuple, batches: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
     """Keep an RSVP's latest state; put out the shares of the old and the new one if it changed."""
     before = held.get if held.exists else None
-    seen = [tuple(None if pd.isna(value) else value for value in row) for batch in batches for row in batch[["mtime", "response", "guests", "event_id"]].itertuples(index=False)]
-    latest = max([*seen, *([before] if before else [])], key=_order)
+    seen = [before] if before else []
+    for batch in batches:
+        for row in zip(*(batch[c].tolist() for c in ("mtime", "response", "guests", "event_id"))):
+            mtime, response, guests, event = (None if value is None or value != value else value for value in row)
+            seen.append((int(mtime), response, None if guests is None else int(guests), event))
+    latest = max(seen, key=_order)
     if latest != before:
-        held.update(tuple(int(v) if k in (0, 2) and v is not None else v for k, v in enumerate(latest)))
-        shares = [_share(latest, 1), *([_share(before, -1)] if before else [])]
-        changes = pd.DataFrame([s for s in shares if s[0] is not None], columns=["event_id", "states", "yes", "no", "people"])
-        yield changes.astype({c: "int64" for c in ["states", "yes", "no", "people"]})
+        held.update(latest)
+        shares = [share for share in (_share(latest, 1), *([_share(before, -1)] if before else [])) if share[0] is not None]
+        if shares:
+            yield pd.DataFrame(dict(zip(["event_id", "states", "yes", "no", "people"], map(list, zip(*shares)))))
 
 
 def run_live_attendance(spark: SparkSession, data_dir: str, out_root: str, trigger=None) -> str:
