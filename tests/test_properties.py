@@ -136,3 +136,11 @@ def test_similar_and_recommended_items_do_not_depend_on_blocks(spark, monkeypatc
         best.append(sorted(map(tuple, found.collect())))
     assert pairs[0] == pairs[1] and len(pairs[0]) > 300 and all(a < b for a, b in pairs[0])
     assert best[0] == best[1] and {row[0] for row in best[0]} == set(range(1, 30))
+
+
+def test_similar_and_recommended_items_shuffle_no_pairs(spark):
+    """Made-up ratings, by users who rated everything: what is shuffled must not grow with the pairs."""
+    ratings = spark.createDataFrame([(u, k, float((u + k) % 5 + 1)) for u in range(12) for k in range(30 - u % 2)], "u long, i long, x double")
+    similar = similarity.similar_items(ratings, "u", "i", "x", 3)
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert similar.count() == 30 * 29 // 2 and "Exchange" not in plan(similar)
