@@ -144,3 +144,6 @@ def test_similar_and_recommended_items_shuffle_no_pairs(spark):
     similar = similarity.similar_items(ratings, "u", "i", "x", 3)
     plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
     assert similar.count() == 30 * 29 // 2 and "Exchange" not in plan(similar)
+    found = similarity.recommend_items(ratings, similar, "u", "i", "x", most=2)
+    assert [(r.user, r["rank"], r.item) for r in found.orderBy("user").collect()] == [(u, 1, 29) for u in range(1, 12, 2)]
+    assert plan(found).count("Exchange hashpartitioning(user") == plan(found).count("Exchange ") == 1  # each user's best items
