@@ -91,6 +91,22 @@ def degrees_of_separation(edges: DataFrame, source: int, target: int, max_depth:
     )
 
 
+def weighted_links(edges: DataFrame, damping: float) -> DataFrame:
+    """Each edge once as ``(src, dst, part)``: the part of its score that a vertex passes on along it."""
+    known = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL").distinct()
+    parts = known.groupBy("src").agg((F.lit(damping) / F.count("*")).alias("part"))
+    return cut_lineage(known.join(parts.hint("merge"), "src"))
+
+
+def pass_on(links: DataFrame, scores: DataFrame) -> DataFrame:
+    """What each vertex gets when all pass on their ``scores`` (vertex, x) along the links.
+
+    Both are shuffled: a broadcast would take all scores through the driver
+    in every pass."""
+    met = links.join(scores.hint("merge"), links["src"] == scores["vertex"])
+    return met.groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("part") * F.col("x")).alias("x"))
+
+
 def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, most_rounds: int = 100) -> DataFrame:
     """Influence scores ``(vertex, score)`` that add up to 1.
 
@@ -105,14 +121,13 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, toler
     than plain repetition. Only sums over all vertices reach the driver.
     """
     vertices = cut_lineage(vertices.select("vertex").where("vertex IS NOT NULL").distinct())
-    known = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL").distinct()
-    links = cut_lineage(known.join(known.groupBy("src").agg((F.lit(damping) / F.count("*")).alias("part")), "src"))
+    links = weighted_links(edges, damping)
     passes = [f"x{k}" for k in range(PASSES + 1)]
     state = vertices.select("vertex", F.lit(0.0).alias("score"), F.lit(1.0).alias("x0"))
     for _ in range(most_rounds):
         found, last = state, state.select("vertex", F.col("x0").alias("x"))
         for name in passes[1:]:
-            last = links.join(last, links["src"] == last["vertex"]).groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("part") * F.col("x")).alias("x"))
+            last = pass_on(links, last)
             found = found.unionByName(last.withColumnRenamed("x", name), allowMissingColumns=True)
         state = cut_lineage(found.groupBy("vertex").agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ["score", *passes]]))
         products = state.agg(*[F.sum(F.col(a) * F.col(b)) for a in passes for b in passes]).first()

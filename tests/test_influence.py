@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tablekit.operators.graph import pagerank
+from tablekit.operators.graph import pagerank, pass_on, weighted_links
 from tablekit.plans import heroes
 
 
@@ -45,3 +45,11 @@ def test_hero_scores(spark, scale, request):
 
 def test_no_vertices(spark):
     assert pagerank(spark.createDataFrame([], "src long, dst long"), spark.createDataFrame([], "vertex long")).count() == 0
+
+
+def test_passes_do_not_send_scores_through_the_driver(spark):
+    """Scores are joined without a broadcast, however few they are."""
+    links = weighted_links(spark.createDataFrame([(1, 2), (1, 3), (2, 3), (2, 3)], "src long, dst long"), 0.5)
+    twice = pass_on(links, pass_on(links, spark.createDataFrame([(1, 8.0), (2, 4.0)], "vertex long, x double")))
+    assert [tuple(r) for r in twice.collect()] == [(3, 1.0)]
+    assert "Broadcast" not in twice._jdf.queryExecution().executedPlan().toString()
