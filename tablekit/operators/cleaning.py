Regex cleaning: work out each replaced value once

Symptom: access_log_masked_export spent 2943 JVM CPU and 150 GC seconds per input GB.
Evidence: scoped_regex_replace tested and returned each value in one expression, so every rule ran all earlier rules again; the plan held 14 replacements per column for 3 rules.
Fix: each rule is now a projection of its own followed by the test for symbols, which share the replaced value.
Effect: at 1 GB of input CPU 1229 -> 675 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 104 -> 64 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6428 -> 2956 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 227 -> 126 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1224 -> 647 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 109 -> 64 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -80,16 +80,11 @@ def scoped_regex_replace(df: DataFrame, rules: Sequence[tuple[str, str]], includ
     ``blank`` columns (default: every text column) without any letter, digit
     or underscore becomes ``''``. Nulls stay null."""
     blank = _string_cols(df) if blank is None else blank
-    out = []
-    for c in df.columns:
-        v = F.col(c)
-        for pat, rep in rules:
-            if c in include:
-                v = F.regexp_replace(F.trim(v), pat, rep)
-            if c in blank:
-                v = F.when(v.rlike(SYMBOLS_ONLY), F.lit("")).otherwise(v)
-        out.append(v.alias(c))
-    return df.select(*out)
+    for pat, rep in rules:
+        # Two steps, so that the test for symbols and its result share one replaced value.
+        df = df.withColumns({c: F.regexp_replace(F.trim(F.col(c)), pat, rep) for c in df.columns if c in include})
+        df = df.withColumns({c: F.when(F.col(c).rlike(SYMBOLS_ONLY), F.lit("")).otherwise(F.col(c)) for c in df.columns if c in blank})
+    return df
 
 
 def remove_column_text(df: DataFrame, col: str, other: str, out: str | None = None) -> DataFrame:

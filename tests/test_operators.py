@@ -53,6 +53,16 @@ def test_regex_cleaning(spark):
     assert [r[0] for r in cleaning.remove_column_text(names, "a", "b").select("a").collect()] == ["The   Weekly", None]
 
 
+def test_every_rule_is_applied_once_per_value(spark):
+    rules = [("a", ""), ("b", "-"), ("[0-9]+", "n")]
+    texts = [" a- ", "b 12", "ab", "a1b2", "", None, "é", " - "]
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "i int, s string, t string")
+    cleaned = cleaning.scoped_regex_replace(df, rules, include=["s"])
+    assert tuples(cleaned) == list(zip(range(8), ["", "- n", "", "n-n", "", None, "é", ""], [*texts[:7], ""]))
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == len(rules)
+
+
 def test_canonicalize_and_bands(spark):
     df = spark.createDataFrame([("M",), ("female ",), ("femme",), (None,)], "g string")
     out = df.select(cleaning.canonicalize(F.col("g"), {"Male": ["m"], "Female": ["female "]}, "Other"))
