Latest RSVP responses: read the messages once and drop old revisions first

Symptom: rsvp_latest_response spent 739 JVM CPU and 19 GC seconds per input GB and shuffled 131 MB for a 16 MB table.
Evidence: the messages were read and parsed twice, for the latest times and for the join with them; the rows were then shuffled again to drop redeliveries.
Fix: the latest revision is a ranked top one per RSVP, which each task limits before the only shuffle; redeliveries are dropped where the rows then lie.
Effect: at 1 GB of input CPU 1061 -> 652 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.22 GB, longest task 44 -> 48 s, peak JVM execution memory of a task 478 -> 562 MB; at 6 GB of input CPU 5517 -> 2903 s, shuffle 8.79 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 1.29 GB, longest task 110 -> 113 s, peak JVM execution memory of a task 348 -> 596 MB; with hot keys, at 1 GB of input CPU 1093 -> 659 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.22 GB, longest task 49 -> 61 s, peak JVM execution memory of a task 478 -> 562 MB.

@@ -18,6 +18,7 @@ from tablekit.functions import compute_once
 from tablekit.functions.json import parse_json_object
 from tablekit.operators.aggregates import pivot_counts
 from tablekit.operators.nested import flatten_structs, flatten_to_text, project_json_paths
+from tablekit.operators.windows import top_k_per_group
 from tablekit.session import work_path
 from tablekit.sources.files import json_read, text_write
 from tablekit.sources.tables import load_table
@@ -202,7 +203,9 @@ def rsvp_topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rsvp_latest_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of each RSVP: its messages at the latest ``mtime``
-    (exact redeliveries collapsed, ties kept)."""
+    (exact redeliveries collapsed, ties kept).
+
+    Messages are read once; each task drops revisions it knows to be outdated before they are shuffled."""
     d = decode_messages(rsvp_stream(spark, data_dir), keep=())
     rows = d.select(
         "value",
@@ -214,9 +217,8 @@ def rsvp_latest_response(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("m.event.event_id").alias("event_id"),
         F.col("m.group.group_id").alias("group_id"),
     ).filter(F.col("rsvp_id").isNotNull() & F.col("_mt").isNotNull())
-    latest = rows.groupBy(F.col("rsvp_id").alias("_rid")).agg(F.max("_mt").alias("_max"))
-    kept = rows.join(latest, (rows["rsvp_id"] == latest["_rid"]) & (rows["_mt"] == latest["_max"]), "left_semi")
-    return kept.dropDuplicates(["rsvp_id", "value"]).select(
+    latest = top_k_per_group(rows, "rsvp_id", F.desc("_mt"), 1).drop("rank")
+    return latest.distinct().select(
         "rsvp_id", F.timestamp_millis("_mt").alias("mtime"), "response", "guests", "member_id", "event_id",
         "group_id",
     )

@@ -85,3 +85,14 @@ def test_two_stores_hold_each_message_once_after_a_restart(spark, small_dir, scr
     assert read_changelog(spark, details).count() == n
     stored = latest_per_key(read_changelog(spark, counts), ["group_id", "response"])
     assert stored.filter("response is not null").agg({"response_count": "sum"}).first()[0] == read_changelog(spark, details).filter("message.response is not null").count()
+
+
+def test_latest_responses_are_found_in_one_read(spark, tmp_path):
+    """Made-up messages: a revision, one delivered twice, a tie, and some without an id, a time or an end."""
+    latest = ['{"rsvp_id": 1, "mtime": 9, "response": "no", "guests": 2}', '{"rsvp_id": 2, "mtime": 5, "response": "yes"}', '{"rsvp_id": 2, "mtime": 5, "response": "no", "guests": "x"}',
+              '{"rsvp_id": 2, "mtime": 5,  "response": "no"}']
+    others = ['{"rsvp_id": 1, "mtime": 8, "response": "yes"}', '{"mtime": 99}', '{"rsvp_id": 1, "mtime": "late"}', '{"rsvp_id": 1, "mtime": 10', "", None]
+    spark.createDataFrame([(t,) for t in [*latest, *others, latest[0], latest[1]]], "value string").repartition(3).write.parquet(f"{tmp_path}/rsvp_stream.parquet")
+    found = rsvp.rsvp_latest_response(spark, str(tmp_path))
+    assert sorted((r.rsvp_id, r.mtime.microsecond, r.response, r.guests) for r in found.collect()) == [("1", 9000, "no", 2), ("2", 5000, "no", None), ("2", 5000, "no", None), ("2", 5000, "yes", None)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
